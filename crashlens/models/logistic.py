@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.literals import constant
 from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding
 from crashlens.models.persistence import load_document, save_document
+from crashlens.models.scorecard import add_linear_scores
 from crashlens.operators.evaluation import apply_threshold
 from crashlens.operators.sampling import MAX_CLASSES
 from crashlens.runtime import cached, collect_bounded, run_together
@@ -46,66 +45,23 @@ class LogisticModel:
         """Add the ``probability`` of class 1, and the ``prediction`` at ``threshold``."""
         return apply_threshold(self.probabilities(rows, {1: "probability"}), threshold)
 
-    def probabilities(self, rows: DataFrame, names: dict[int, str]) -> DataFrame:
-        """Add each class's probability under its name; a class not trained on gets 0.
-
-        Works on streams too. No vector is built: a row's levels select its coefficients from
-        small constant tables.
-        """
-        positions = {
-            f"_position_{i}": self.encoding.indicator_position(column)
-            for i, column in enumerate(self.encoding.levels)
-        }
-        log_odds = {f"_odds_{self.classes[0]}": F.lit(0.0)}
-        for label, intercept, slopes in zip(self.classes[1:], self.intercepts, self.coefficients):
-            log_odds[f"_odds_{label}"] = self._weighted_terms(slopes) + intercept
+    def probabilities(self, rows: DataFrame, names: Mapping[int, str]) -> DataFrame:
+        """Add each class's probability under its name; a class not trained on gets 0."""
+        slopes = {f"_score_{c}": by_slot for c, by_slot in zip(self.classes[1:], self.coefficients)}
+        log_odds = [F.lit(0.0), *(F.col(name) + b for name, b in zip(slopes, self.intercepts))]
 
         def probability(label: int) -> Column:
             if label not in self.classes:
                 return F.lit(0.0)
-            return 1 / sum(F.exp(F.col(other) - F.col(f"_odds_{label}")) for other in log_odds)
+            own = log_odds[self.classes.index(label)]
+            return 1 / sum((F.exp(odds - own) for odds in log_odds if odds is not own), F.lit(1.0))
 
         return (
-            rows.withColumns(positions)
-            .withColumns(log_odds)
+            add_linear_scores(rows, self.encoding, self.degree, slopes)
             .withColumns({name: probability(label) for label, name in names.items()})
-            .drop(*positions, *log_odds)
+            .drop(*slopes)
         )
 
-    def _weighted_terms(self, slopes: Sequence[float]) -> Column:
-        """The sum of slope times term, as one table lookup per kind of term."""
-        summands = []
-        for (axes, numbers), table in self._slope_tables(slopes).items():
-            strides = (stride // table.itemsize for stride in table.strides)
-            index = " + ".join(f"_position_{axis} * {n}" for axis, n in zip(axes, strides))
-            slope = constant(table.ravel().tolist(), "array<double>")[F.expr(index or "0")]
-            summands.append(slope * F.expr(" * ".join(["1D", *(f"`{n}`" for n in numbers)])))
-        return sum(summands, F.lit(0.0))
-
-    def _slope_tables(self, slopes: Sequence[float]) -> dict[tuple, np.ndarray]:
-        """Slopes by the categorical and numeric columns of their terms, indexed by level.
-
-        Of all terms on the same columns, at most one is non-zero in a row, apart from repeats of
-        it, whose slopes add up. Position 0 stands for no indicator and keeps slope 0.
-        """
-        columns = list(self.encoding.levels)
-        position = {
-            (column, level): i
-            for column in columns
-            for i, level in enumerate(self.encoding.levels[column], start=1)
-        }
-        tables = {}
-        for term, slope in zip(polynomial.terms(self.encoding, self.degree), slopes):
-            levels = polynomial.required_levels(term)
-            if slope == 0 or levels is None:
-                continue
-            numbers = tuple(column for column, level in term if level is None)
-            kind = (tuple(map(columns.index, levels)), numbers)
-            if kind not in tables:
-                tables[kind] = np.zeros([self.encoding.indicator_count(c) + 1 for c in levels])
-            tables[kind][tuple(position[item] for item in levels.items())] += slope
-        return tables
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model together with its encoding, replacing an earlier one."""
         save_document(spark, folder, asdict(self))

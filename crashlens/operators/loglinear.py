@@ -10,7 +10,7 @@ proportional fitting, this stays fast when empty cells push the solution to the
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,8 +22,6 @@ from crashlens.runtime import collect_bounded, materialize
 
 MAX_CELLS_PER_STRATUM = 100
 
-# A vanishing ridge keeps effects finite where the fitted value of a cell is 0.
-_RIDGE = 1e-8
 _MAX_STEPS = 200
 
 # Tasks receive this module's functions by value, so executors need not have the package.
@@ -81,14 +79,16 @@ def _fit_group_effects(tables: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     return solve_group_effects(summed_over_strata, shape)
 
 
-def solve_group_effects(summed_over_strata, shape: tuple[int, int]) -> np.ndarray:
+def solve_group_effects(
+    summed_over_strata: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
     """Newton's method, given a function that adds up ``newton_sums`` over all strata."""
     effects = np.zeros(shape)
     for _ in range(_MAX_STEPS):
-        total, gradient, hessian = np.split(summed_over_strata(effects), [1, 1 + effects.size])
-        if np.abs(gradient).max() <= _tolerance(total[0]):
+        rows, gradient, hessian = np.split(summed_over_strata(effects), [1, 1 + effects.size])
+        if np.abs(gradient).max() <= 1e-4 + 1e-12 * rows[0]:
             return effects
-        hessian = hessian.reshape(effects.size, effects.size)
+        hessian = _with_ridge(hessian.reshape(effects.size, effects.size), rows)
         effects = effects + _newton_step(hessian, gradient).reshape(shape)
     raise ArithmeticError("The group effects of the log-linear fit did not converge.")
 
@@ -97,7 +97,8 @@ def newton_sums(observed: np.ndarray, group_effects: np.ndarray) -> np.ndarray:
     """These strata's rows, and their share in the group effects' gradient and Hessian."""
     expected = fit_strata(observed, group_effects)
     curvature = _curvature(expected)
-    response = np.linalg.solve(_with_ridge(curvature.sum(axis=1, keepdims=True)), curvature)
+    own_hessian = _with_ridge(curvature.sum(axis=1), observed.sum(axis=(1, 2), keepdims=True))
+    response = np.linalg.solve(own_hessian[:, None], curvature)
     direct = np.einsum("gh,sgij->gihj", np.eye(len(group_effects)), curvature)
     absorbed = np.einsum("sgik,shkj->gihj", curvature, response)
     gradient = (observed - expected).sum(axis=0)
@@ -106,39 +107,35 @@ def newton_sums(observed: np.ndarray, group_effects: np.ndarray) -> np.ndarray:
 
 def fit_strata(observed: np.ndarray, group_effects: np.ndarray) -> np.ndarray:
     """The expected counts that meet each stratum's own totals under the given group effects."""
-    group_totals = observed.sum(axis=2, keepdims=True)
-    outcome_totals = observed.sum(axis=1)
+    rows = observed.sum(axis=(1, 2), keepdims=True)
+    group_totals, outcome_totals = observed.sum(axis=2, keepdims=True), observed.sum(axis=1)
     with np.errstate(divide="ignore"):
         effects = np.log(outcome_totals)
-    tolerance = 1e-12 * outcome_totals.sum(axis=1, keepdims=True)
     for _ in range(_MAX_STEPS):
         logits = effects[:, None, :] + group_effects
         odds = np.exp(logits - logits.max(axis=2, keepdims=True))
         expected = group_totals * odds / odds.sum(axis=2, keepdims=True)
         gradient = outcome_totals - expected.sum(axis=1)
-        if (np.abs(gradient) <= tolerance).all():
+        if (np.abs(gradient) <= 1e-14 * rows[:, 0]).all():
             break
-        effects = effects + _newton_step(_curvature(expected).sum(axis=1), gradient)
+        hessian = _with_ridge(_curvature(expected).sum(axis=1), rows)
+        effects = effects + _newton_step(hessian, gradient)
     return expected
 
 
-def _tolerance(total: float) -> float:
-    return 1e-4 + 1e-11 * total
-
-
 def _curvature(expected: np.ndarray) -> np.ndarray:
     """The multinomial covariance of the outcomes in every stratum and group."""
     shares = expected / np.maximum(expected.sum(axis=2, keepdims=True), 0.5)
     return expected[..., :, None] * (np.eye(expected.shape[2]) - shares[..., None, :])
 
 
-def _with_ridge(hessian: np.ndarray) -> np.ndarray:
-    scale = np.trace(hessian, axis1=-2, axis2=-1)[..., None, None]
-    return hessian + (_RIDGE + 1e-13 * scale) * np.eye(hessian.shape[-1])
+def _with_ridge(hessian: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Effects are fixed only up to a constant; a ridge just above rounding error picks one."""
+    return hessian + 1e-13 * rows * np.eye(hessian.shape[-1])
 
 
 def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """A Newton step, shortened so that it cannot overshoot a softmax likelihood."""
-    step = np.linalg.solve(_with_ridge(hessian), gradient[..., None])[..., 0]
+    """A Newton step, shortened so that it does not overshoot a softmax likelihood."""
+    step = np.linalg.solve(hessian, gradient[..., None])[..., 0]
     reach = np.maximum(np.ptp(step, axis=-1, keepdims=True), 1e-300)
     return step * np.log1p(reach) / reach

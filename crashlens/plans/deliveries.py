@@ -9,27 +9,17 @@ from crashlens.operators import cleaning, csv_records
 from crashlens.plans.reports import all_severity_reports
 from crashlens.rules import FACTOR_GROUPS, STUDY_YEAR, VEHICLE_RULES, FactorGroups, VehicleRules
 from crashlens.runtime import scratch_folder
-from crashlens.sources.csv_files import head_numbered_lines, read_headed_lines
+from crashlens.sources.csv_files import head_numbered_lines, read_collisions
 from crashlens.sources.stored import publish
 from crashlens.sources.tables import read_table
 
 
-def read_year(spark: SparkSession, path: str, year: int = STUDY_YEAR) -> DataFrame:
-    """The records of the CSV files at ``path`` that have a valid date in ``year``.
-
-    Lines that do not mention the year are skipped before they are split into fields.
-    """
-    lines = read_headed_lines(spark, path).where(F.col("line_text").contains(f"/{year:04d}"))
-    scoped = cleaning.scope(csv_records.collision_records(lines), year)
-    return scoped.select("file_name", "date_text", *cleaning.ANALYSIS_COLUMNS)
-
-
 def load_delivery(spark: SparkSession, path: str, year: int = STUDY_YEAR) -> DataFrame:
     """Read CSV files by their header names into the year's seven typed analysis columns.
 
     A malformed line does not stop the load: what cannot be read of it is null.
     """
-    return read_year(spark, path, year).drop("date_text")
+    return read_collisions(spark, path, year).drop("date_text")
 
 
 def report_delivery(
@@ -40,7 +30,7 @@ def report_delivery(
     vehicle_rules: VehicleRules = VEHICLE_RULES,
 ) -> DataFrame:
     """From CSV files straight to the six ranked severity reports."""
-    clean = cleaning.clean(read_year(spark, path, year), factor_groups, year)
+    clean = cleaning.clean(read_collisions(spark, path, year), factor_groups, year)
     return all_severity_reports(cleaning.classify_vehicles(clean, vehicle_rules))
 
 

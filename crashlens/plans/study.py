@@ -14,11 +14,11 @@ from crashlens.operators import cleaning, profiling
 from crashlens.operators.counting import ranked_counts
 from crashlens.operators.evaluation import compare_models
 from crashlens.operators.sampling import holdout
-from crashlens.plans.deliveries import read_year
 from crashlens.plans.profiles import TOP_DAY_PARTS, TOP_RAW_VALUES
 from crashlens.plans.reports import all_severity_reports
 from crashlens.rules import FACTOR_GROUPS, STUDY_YEAR, VEHICLE_RULES, FactorGroups, VehicleRules
 from crashlens.runtime import run_together, scratch_folder
+from crashlens.sources.csv_files import read_collisions
 from crashlens.sources.stored import publish
 
 
@@ -36,7 +36,7 @@ def run_study(
     table ``records``, and cleaned once, into ``clean``; all results read one of those two.
     """
     folder = folder or scratch_folder(spark, "study")
-    records = publish(read_year(spark, path, year), f"{folder}/records")
+    records = publish(read_collisions(spark, path, year), f"{folder}/records")
     classified = cleaning.classify_vehicles(records, vehicle_rules)
     categorized = cleaning.categorize(classified, factor_groups)
     # Delivered records have no id to hash, so their split is drawn at random and stored with them.

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens.functions.csv_fields import INFERRED_TYPES, field_value, split_fields
-from crashlens.operators.csv_records import bind_fields, infer_types, is_record
+from crashlens.operators.cleaning import ANALYSIS_COLUMNS, scope
+from crashlens.operators.csv_records import bind_fields, collision_records, infer_types, is_record
 from crashlens.operators.joins import lookup_join
+from crashlens.rules import STUDY_YEAR
 from crashlens.runtime import collect_bounded, materialize
 from crashlens.sources.paths import folder_depth
 
@@ -93,6 +95,16 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_collisions(spark: SparkSession, path: str, year: int = STUDY_YEAR) -> DataFrame:
+    """The records of the CSV files at ``path`` that have a valid date in ``year``.
+
+    Lines that do not mention the year are skipped before they are split into fields.
+    """
+    lines = read_headed_lines(spark, path).where(F.col("line_text").contains(f"/{year:04d}"))
+    scoped = scope(collision_records(lines), year)
+    return scoped.select("file_name", "date_text", *ANALYSIS_COLUMNS)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ","
 ) -> DataFrame:
@@ -116,11 +128,12 @@ def read_csv(
 
 def _types_over_all_files(lines: DataFrame, sep: str) -> dict[str, str]:
     has_values = F.col("null_count") < F.col("record_count")
-    width = F.when(has_values, F.array_position(F.lit(list(INFERRED_TYPES)), F.col("inferred_type")))
+    width = F.array_position(F.lit(list(INFERRED_TYPES)), F.col("inferred_type"))
+    widest = F.max_by("inferred_type", F.when(has_values, width))
     columns = (
         infer_types(lines, sep)
         .groupBy("column_name")
-        .agg(F.min("position").alias("position"), F.max_by("inferred_type", width).alias("type"))
+        .agg(F.min("position").alias("position"), widest.alias("type"))
     )
     found = collect_bounded(columns, MAX_COLUMNS, "CSV columns")
     found.sort(key=lambda column: (column.position, column.column_name))
