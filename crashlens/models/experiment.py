@@ -46,9 +46,9 @@ class Experiment:
         """Fit the unweighted decision tree."""
         return fit_tree(self.train, self.encoding)
 
-    def regression(self) -> LogisticModel:
+    def regression(self, multinomial: bool = False) -> LogisticModel:
         """Fit the class-weighted logistic regression."""
-        return fit_logistic(self.train, self.encoding)
+        return fit_logistic(self.train, self.encoding, multinomial=multinomial)
 
     def scored_test_cells(self) -> dict[str, DataFrame]:
         """Fit tree and regression side by side, and score the held-out cells with each."""

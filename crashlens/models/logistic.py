@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -19,13 +18,14 @@ from crashlens.models.persistence import load_document, save_document
 from crashlens.models.scorecard import add_linear_scores
 from crashlens.operators.evaluation import apply_threshold
 from crashlens.operators.sampling import MAX_CLASSES
-from crashlens.runtime import cached, collect_bounded, run_together
+from crashlens.runtime import cached, collect_bounded, run_together, task_count
 
 PENALTY = 1.0
 THRESHOLD = 0.48
 MAX_ITERATIONS = 150
 
-_CELLS_PER_TASK = 20_000
+# The fewest cells worth a task, and the most: at 1 KB of terms each, these fill 200 MB.
+_CELLS_PER_TASK = (10_000, 200_000)
 
 
 @dataclass(frozen=True)
@@ -74,19 +74,28 @@ class LogisticModel:
 
 
 def fit_logistic(
-    cells: DataFrame, encoding: Encoding, degree: int = polynomial.DEGREE, penalty: float = PENALTY
+    cells: DataFrame,
+    encoding: Encoding,
+    degree: int = polynomial.DEGREE,
+    penalty: float = PENALTY,
+    multinomial: bool = False,
 ) -> LogisticModel:
     """Fit to cells that each stand for ``count`` rows of one ``weight`` and integer ``label``.
 
     The model minimises sum(weight * log loss) / sum(weight) + penalty / 2 * sum((sd * slope)²)
-    over the single rows, sd being a term's weighted standard deviation. With more than two
-    classes it is multinomial. A single class gets probability 1, as does class 0 without rows.
+    over the single rows, sd being a term's weighted standard deviation. A ``multinomial`` model
+    has slopes for each of any number of classes. A single class gets probability 1, as does class
+    0 without rows.
     """
-    return fit_logistic_path(cells, encoding, degree, [penalty])[0]
+    return fit_logistic_path(cells, encoding, degree, [penalty], multinomial)[0]
 
 
 def fit_logistic_path(
-    cells: DataFrame, encoding: Encoding, degree: int, penalties: Sequence[float]
+    cells: DataFrame,
+    encoding: Encoding,
+    degree: int,
+    penalties: Sequence[float],
+    multinomial: bool = False,
 ) -> list[LogisticModel]:
     """``fit_logistic`` for each of ``penalties``, sharing the expanded terms."""
     summary = _TrainingSummary.of(cells, encoding)
@@ -95,11 +104,10 @@ def fit_logistic_path(
         return [LogisticModel(encoding, degree, classes or [0], [], []) for _ in penalties]
 
     class_index = F.array_position(F.lit(classes), F.col("label")) - 1
-    examples = polynomial.expand(
-        cells.repartition(math.ceil(summary.cells / _CELLS_PER_TASK), *encoding.columns),
-        encoding,
-        degree,
-    ).select("terms", class_index.alias("label"), (F.col("count") * F.col("weight")).alias("mass"))
+    tasks = task_count(cells.sparkSession, summary.cells, *_CELLS_PER_TASK)
+    examples = polynomial.expand(cells.repartition(tasks, *encoding.columns), encoding, degree)
+    mass = F.col("count") * F.col("weight")
+    examples = examples.select("terms", class_index.alias("label"), mass.alias("mass"))
     examples = _without_constant_terms(examples, encoding, degree, summary.constant_columns)
 
     def fit(penalty: float) -> LogisticModel:
@@ -108,13 +116,16 @@ def fit_logistic_path(
             weightCol="mass",
             regParam=penalty * summary.penalty_correction,
             maxIter=MAX_ITERATIONS,
+            family="multinomial" if multinomial else "binomial",
         ).fit(examples)
         intercepts = fitted.interceptVector.toArray()
         slopes = fitted.coefficientMatrix.toArray()
-        if len(classes) > 2:
+        if multinomial:
             intercepts, slopes = intercepts[1:] - intercepts[0], slopes[1:] - slopes[0]
         return LogisticModel(encoding, degree, classes, intercepts.tolist(), slopes.tolist())
 
+    if len(penalties) == 1:
+        return [fit(*penalties)]
     with cached(examples):
         return run_together(cells.sparkSession, (partial(fit, penalty) for penalty in penalties))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -31,8 +32,8 @@ ROOT = 1
 # Numeric features are clock times, of which a day has 1,440.
 MAX_NUMERIC_VALUES = 100_000
 
-# MLlib holds each training row as one integer per term; this many make some 32 MB per task.
-_VALUES_PER_TASK = 8_000_000
+# MLlib holds a cell as one integer per term. The fewest worth a task, and the most: 128 MB.
+_VALUES_PER_TASK = (4_000_000, 32_000_000)
 
 
 class Split(NamedTuple):
@@ -151,13 +152,15 @@ def fit_tree(
     )
     candidates = candidate_terms(encoding, degree)
     splits = {}
-    if (size := binned.count()) > 1:
-        # A layout that depends on the data alone gives the same tree on every cluster.
-        tasks = math.ceil(size * len(candidates) / _VALUES_PER_TASK)
+    if candidates and (size := binned.count()) > 1:
+        tasks = task_count(cells.sparkSession, size * len(candidates), *_VALUES_PER_TASK)
         keys = [*encoding.columns, "label"]
         ordered = binned.repartition(tasks, *keys).sortWithinPartitions(*keys)
+        # MLlib looks for thresholds in a sample of maxBins² rows. Allowing it enough bins makes it
+        # read all cells, so it finds every cut point whatever the partitioning.
+        enough_bins = max(max_bins, math.isqrt(size) + 1)
         fitted = DecisionTreeClassifier(
-            weightCol="mass", maxDepth=max_depth, maxBins=max_bins, seed=SEED
+            weightCol="mass", maxDepth=max_depth, maxBins=enough_bins, seed=SEED
         ).fit(_examples(ordered, encoding, degree, candidates))
         splits = _read_splits(fitted._java_obj.rootNode(), list(candidates.values()), cuts)
     return Tree(_count_nodes(cells, splits), splits)
@@ -178,6 +181,8 @@ def candidate_terms(encoding: Encoding, degree: int) -> dict[int, Term]:
 
 def _cut_points(cells: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """For each column, up to ``bins - 1`` midpoints that part its rows about equally."""
+    if not columns:
+        return {}
     histogram = level_sums(cells, columns, ["count"])
     found = collect_bounded(histogram, MAX_NUMERIC_VALUES, "values of numeric features")
     cuts = {}
@@ -200,8 +205,8 @@ def _bin_of(column: str, cuts: Sequence[float]) -> Column:
 def _examples(
     binned: DataFrame, encoding: Encoding, degree: int, candidates: Mapping[int, Term]
 ) -> DataFrame:
-    """MLlib's input. Indicator products are declared binary, or a rare one could go unsampled."""
-    attributes = {"binary": [], "numeric": []}
+    """MLlib's input. Indicator products are declared binary, so it seeks no thresholds there."""
+    attributes = defaultdict(list)
     for index, term in enumerate(candidates.values()):
         attributes["binary" if _number_in(term) is None else "numeric"].append({"idx": index})
     layout = {"ml_attr": {"attrs": attributes, "num_attrs": len(candidates)}}

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from crashlens.functions.literals import constant
 from crashlens.runtime import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
-# A key is hot from one row in this many, so there are at most this many hot keys.
-_HOT_ONE_IN = 500
+# Any key beyond the most frequent 200 holds under half a percent of the rows.
+_MAX_HOT_KEYS = 200
+
+# Slices are hashed to partitions, and fill them evenly only if each partition gets many.
+_SLICES_PER_PARTITION = 256
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
@@ -32,7 +37,7 @@ def measure_bytes(table: DataFrame) -> int:
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute ``table`` once, and mark it for broadcast if it measures within the limit."""
     table = materialize(table)
-    return F.broadcast(table) if measure_bytes(table) <= limit_bytes else table
+    return F.broadcast(table) if measure_bytes(table) <= limit_bytes else table.hint("merge")
 
 
 def lookup_join(
@@ -49,24 +54,24 @@ def lookup_join(
     table = materialize(table)
     if measure_bytes(table) <= limit_bytes:
         return rows.join(F.broadcast(table), list(keys), "left")
-    return _salted_join(rows, table.hint("merge"), list(keys))
+    return _salted_join(rows, table, list(keys))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Cut each hot key's rows into slices, and give every slice a copy of the key's table row."""
     key_hash = F.xxhash64(*keys)
     total, frequent = (
         rows.select(key_hash.alias("key_hash"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {_HOT_ONE_IN})"))
+        .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {_MAX_HOT_KEYS})"))
         .first()
     )
-    is_hot = key_hash.isin([key for key, count in frequent if count * _HOT_ONE_IN >= total])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = total / (partitions * _SLICES_PER_PARTITION)
+    hot = {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
+    slices_by_key = constant(hot, "map<string, int>").cast("map<bigint, int>")
+    slices = F.coalesce(F.try_element_at(slices_by_key, key_hash), F.lit(1))
 
     # The salt comes from the row's content, so a retried task sends each row to the same place.
-    row_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", row_salt)
-        .join(table.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], "left")
-        .drop("_salt")
-    )
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")

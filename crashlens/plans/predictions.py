@@ -94,7 +94,8 @@ def three_level_severity_model(
     label = first_match((F.col("severity") == s, i) for i, s in enumerate(SEVERITIES.values()))
     experiment = Experiment(Register(spark, data_dir).split(year).withColumn("label", label))
     chances = {f"p_{name}": level for name, level in SEVERITIES.items()}
-    scored = experiment.regression().probabilities(experiment.test_rows, dict(enumerate(chances)))
+    model = experiment.regression(multinomial=True)
+    scored = model.probabilities(experiment.test_rows, dict(enumerate(chances)))
     likeliest = first_match((F.col(p) == F.greatest(*chances), s) for p, s in chances.items())
     return scored.select(
         "collision_id", "severity", *chances, likeliest.alias("predicted_severity")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -72,6 +73,12 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """One task per core of the cluster, unless tasks would then be too small or too large."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / least_per_task))
+    return max(worthwhile, math.ceil(work / most_per_task), 1)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], width: int = 4) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order.
 
