@@ -93,12 +93,12 @@ class Encoding:
 
     def indicator_position(self, column: str) -> Column:
         """Which of a column's indicators a row sets, counted from 1; 0 for none."""
-        return _position(self.levels[column][:-1], column)
+        return level_position(column, self.levels[column][:-1])
 
     def unseen_levels(self) -> Column:
         """How many of a row's categorical columns hold a level that fitting did not see."""
-        flags = ((_position(seen, column) == 0).cast("int") for column, seen in self.levels.items())
-        return sum(flags, F.lit(0))
+        unseen = (level_position(column, seen) == 0 for column, seen in self.levels.items())
+        return sum((flag.cast("int") for flag in unseen), F.lit(0))
 
     def features(self) -> Column:
         """A row's inputs as ``array<double>``."""
@@ -122,7 +122,8 @@ class Encoding:
         return cls(**load_document(spark, folder))
 
 
-def _position(levels: Sequence[str], column: str) -> Column:
+def level_position(column: str, levels: Sequence[str]) -> Column:
+    """Where a row's value, as text, stands in ``levels``, counted from 1; 0 if nowhere."""
     found = F.array_position(constant(list(levels), "array<string>"), F.col(column).cast("string"))
     return F.coalesce(found.cast("int"), F.lit(0))
 

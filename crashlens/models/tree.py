@@ -7,7 +7,6 @@ import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +17,12 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.literals import constant
 from crashlens.models import polynomial
-from crashlens.models.encoding import Encoding
+from crashlens.models.encoding import Encoding, level_position
 from crashlens.models.polynomial import Term
 from crashlens.operators.counting import level_sums
 from crashlens.operators.evaluation import apply_threshold
 from crashlens.operators.sampling import SEED
-from crashlens.runtime import collect_bounded, materialize
+from crashlens.runtime import collect_bounded, materialize, task_count
 
 MAX_DEPTH = 5
 MAX_BINS = 32
@@ -42,16 +41,6 @@ class Split(NamedTuple):
     term: Term
     threshold: float
 
-    def goes_right(self) -> Column:
-        """Whether a row's term exceeds the threshold, given that it has one number at most."""
-        conditions = (
-            F.col(column) > self.threshold
-            if level is None
-            else F.col(column).cast("string") == level
-            for column, level in self.term
-        )
-        return reduce(operator.and_, conditions)
-
 
 class Node(NamedTuple):
     """The training rows that reach a node, by number and by weight."""
@@ -91,9 +80,9 @@ class Tree:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``leaf``, and that leaf's ``probability`` and ``prediction``."""
-        shares = {str(leaf): self.nodes[leaf].probability for leaf in self.leaves}
+        shares = {leaf: self.nodes[leaf].probability for leaf in self.leaves}
         by_leaf = constant(shares, "map<string, double>").cast("map<int, double>")
-        scored = rows.withColumn("leaf", _leaf_of(self.splits)).withColumn(
+        scored = _with_leaf(rows, self.splits).withColumn(
             "probability", F.coalesce(F.try_element_at(by_leaf, "leaf"), F.lit(0.0))
         )
         return apply_threshold(scored, 0.5)
@@ -121,11 +110,31 @@ class Tree:
         return shares
 
 
-def _leaf_of(splits: Mapping[int, Split], node: int = ROOT) -> Column:
-    if node not in splits:
-        return F.lit(node)
-    right = F.when(splits[node].goes_right(), _leaf_of(splits, 2 * node + 1))
-    return right.otherwise(_leaf_of(splits, 2 * node))
+def _with_leaf(rows: DataFrame, splits: Mapping[int, Split]) -> DataFrame:
+    """Add ``leaf``, by the whole tree as one nested condition on numbered levels.
+
+    A term holds at most one number, so it exceeds its threshold if all its levels hold and that
+    number does.
+    """
+    used = sorted({factor for split in splits.values() for factor in split.term})
+    levels = defaultdict(list)
+    for column, level in used:
+        if level is not None:
+            levels[column].append(level)
+
+    def descend(node: int) -> str:
+        if node not in splits:
+            return str(node)
+        exceeds = " AND ".join(
+            f"`{column}` > {splits[node].threshold!r}D"
+            if level is None
+            else f"`_at_{column}` = {levels[column].index(level) + 1}"
+            for column, level in splits[node].term
+        )
+        return f"if({exceeds}, {descend(2 * node + 1)}, {descend(2 * node)})"
+
+    positions = {f"_at_{column}": level_position(column, levels[column]) for column in levels}
+    return rows.withColumns(positions).withColumn("leaf", F.expr(descend(ROOT))).drop(*positions)
 
 
 def fit_tree(
@@ -199,7 +208,8 @@ def _cut_points(cells: DataFrame, columns: Sequence[str], bins: int) -> dict[str
 
 
 def _bin_of(column: str, cuts: Sequence[float]) -> Column:
-    return F.expr(" + ".join(["0", *(f"int(`{column}` > {cut!r}D)" for cut in cuts)]))
+    below = F.filter(constant(list(cuts), "array<double>"), lambda cut: cut < F.col(column))
+    return F.array_size(below)
 
 
 def _examples(
@@ -245,10 +255,9 @@ def _read_splits(
 
 
 def _count_nodes(cells: DataFrame, splits: Mapping[int, Split]) -> dict[int, Node]:
-    label = F.col("label")
-    by_leaf = cells.groupBy(_leaf_of(splits).alias("leaf")).agg(
-        F.sum("count"), F.sum(F.col("count") * label), F.sum("mass"), F.sum(F.col("mass") * label)
-    )
+    count, mass, label = F.col("count"), F.col("mass"), F.col("label")
+    totals = map(F.sum, (count, count * label, mass, mass * label))
+    by_leaf = _with_leaf(cells, splits).groupBy("leaf").agg(*totals)
     nodes = {}
     for node, *sums in sorted(collect_bounded(by_leaf, len(splits) + 1, "leaves")):
         while node >= ROOT:

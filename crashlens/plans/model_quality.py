@@ -39,7 +39,7 @@ def baseline_metrics(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR)
 def logistic_threshold_sweep(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
 ) -> DataFrame:
-    """The regression's errors at every whole-percent threshold, to judge the chosen one."""
+    """The regression's errors at every whole-percent threshold, to check the chosen one."""
     experiment = Experiment(Register(spark, data_dir).split(year))
     return evaluation.threshold_sweep(experiment.regression().score(experiment.test))
 
@@ -71,7 +71,7 @@ def logistic_calibration(spark: SparkSession, data_dir: str, year: int = STUDY_Y
 def model_errors_by_segment(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
 ) -> DataFrame:
-    """Where each model misses injuries or raises false alarms, by each level of each circumstance."""
+    """Where each model misses injuries or raises false alarms, by circumstance and level."""
     experiment = Experiment(Register(spark, data_dir).split(year), keep=["day_part"])
     matrices = {
         name: evaluation.confusion(cells, DIMENSIONS)

@@ -87,7 +87,8 @@ def test_opposite_empty_corners_leave_only_the_observed_table():
 def test_sparse_tables_keep_their_totals(scale):
     draw = np.random.default_rng(0)
     for _ in range(20):
-        observed = draw.poisson(scale * draw.random((5, 4, 3)) ** 4) * draw.integers(0, 2, (5, 4, 3))
+        observed = draw.poisson(scale * draw.random((5, 4, 3)) ** 4)
+        observed *= draw.integers(0, 2, observed.shape)
         observed = observed[observed.any(axis=(1, 2))]
         gaps = fit_locally(observed) - observed
         assert max(np.abs(gaps.sum(axis)).max() for axis in range(3)) < 1e-3 + 1e-10 * scale

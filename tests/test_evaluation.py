@@ -75,8 +75,8 @@ def test_model_report(spark, medium_dir, held_out):
 def test_model_ranking_quality(spark, medium_dir, held_out):
     baseline = predictions.baseline_risk_scores(spark, medium_dir).toPandas()
     expected = [
-        (name, len(rows), sum(rows.label), *brute_force.ranking_quality(rows.label, rows.probability))
-        for name, rows in (held_out | {"cell_rate": baseline}).items()
+        (name, len(t), sum(t.label), *brute_force.ranking_quality(t.label, t.probability))
+        for name, t in (held_out | {"cell_rate": baseline}).items()
     ]
     assert_same_rows(model_quality.model_ranking_quality(spark, medium_dir), expected, 1e-6)
     assert min(area for *_, area, _ in expected) > 0.58

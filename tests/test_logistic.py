@@ -30,7 +30,8 @@ def expected_scores(model, rows, *columns):
 
 def assert_predictions_are_exact(spark, data_dir):
     expected = expected_scores(*exact(data_dir), "collision_id", "label")
-    assert_same_rows(predictions.weighted_logistic_predictions(spark, data_dir), expected, TOLERANCE)
+    scored = predictions.weighted_logistic_predictions(spark, data_dir)
+    assert_same_rows(scored, expected, TOLERANCE)
 
 
 @pytest.mark.parametrize("data_dir", ["small", "odd"], indirect=True)
@@ -73,7 +74,8 @@ def test_three_levels(spark, odd_dir):
 
 
 def test_an_absent_severity_gets_no_probability(spark, tmp_path):
-    collisions = [row | {"injured": 0, "killed": i % 3 // 2} for i, row in enumerate(odd_records(99, 9))]
+    records = enumerate(odd_records(99, seed=9))
+    collisions = [row | {"injured": 0, "killed": int(i % 3 == 2)} for i, row in records]
     data_dir = write_tables(tmp_path, collisions=collisions)
     train, test = brute_force.sides(brute_force.stage(data_dir))
     # Two classes with coefficients of their own share the difference, which halves its penalty.

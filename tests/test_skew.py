@@ -63,7 +63,8 @@ def test_running_totals_cross_range_boundaries(spark):
         sums = list(itertools.accumulate((row[2] for row in members), initial=0))
         expected += [(*row, before, sums[-1]) for row, before in zip(members, sums)]
     amounts = constant_table(spark, rows, "group string, id int, amount bigint")
-    assert_same_rows(ranking.running_totals(amounts, [F.desc("id")], ["amount"], ["group"]), expected)
+    totals = ranking.running_totals(amounts, [F.desc("id")], ["amount"], ["group"])
+    assert_same_rows(totals, expected)
 
 
 def test_tied_counts_share_a_rank(spark):

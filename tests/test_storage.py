@@ -43,8 +43,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_files_without_a_marker_do_not_count(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(1))
-    unmarked = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "0000000001-full-stopped"))
+    writer = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(str(tmp_path / "0000000001-full-stopped"))
     assert_same_rows(table.read(), [(0,)])
 
 
