@@ -18,14 +18,14 @@ from crashlens.models.persistence import load_document, save_document
 from crashlens.models.scorecard import add_linear_scores
 from crashlens.operators.evaluation import apply_threshold
 from crashlens.operators.sampling import MAX_CLASSES
-from crashlens.runtime import cached, collect_bounded, run_together, task_count
+from crashlens.runtime import cached, collect_bounded, materialize, run_together, task_count
 
 PENALTY = 1.0
 THRESHOLD = 0.48
 MAX_ITERATIONS = 150
 
 # The fewest cells worth a task, and the most: at 1 KB of terms each, these fill 200 MB.
-_CELLS_PER_TASK = (10_000, 200_000)
+_CELLS_PER_TASK = (16_000, 200_000)
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,9 @@ def fit_logistic_path(
 
     class_index = F.array_position(F.lit(classes), F.col("label")) - 1
     tasks = task_count(cells.sparkSession, summary.cells, *_CELLS_PER_TASK)
-    examples = polynomial.expand(cells.repartition(tasks, *encoding.columns), encoding, degree)
+    # MLlib plans its input several times over, and would repeat the shuffle each time.
+    spread = materialize(cells.repartition(tasks, *encoding.columns))
+    examples = polynomial.expand(spread, encoding, degree)
     mass = F.col("count") * F.col("weight")
     examples = examples.select("terms", class_index.alias("label"), mass.alias("mass"))
     examples = _without_constant_terms(examples, encoding, degree, summary.constant_columns)

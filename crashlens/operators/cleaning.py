@@ -90,13 +90,15 @@ def categorize(scoped: DataFrame, factor_groups: FactorGroups) -> DataFrame:
     return _with_categories(scoped, factor_groups, hour)
 
 
-def classify_vehicles(records: DataFrame, rules: VehicleRules) -> DataFrame:
-    """Add ``vehicle_class``, from the lowest-numbered rule that matches the vehicle text."""
+def classify_vehicles(
+    records: DataFrame, rules: VehicleRules, column: str = "vehicle"
+) -> DataFrame:
+    """Add ``<column>_class``, from the lowest-numbered rule that matches the vehicle text."""
     patterns = [(rule.fragment, rule.vehicle_class) for rule in sorted(rules)]
     # As a column of its own, the text is lower-cased once per row instead of once per rule.
     return (
-        records.withColumn("_lowered", F.lower("vehicle"))
-        .withColumn("vehicle_class", categories.classify_patterns(F.col("_lowered"), patterns))
+        records.withColumn("_lowered", F.lower(column))
+        .withColumn(f"{column}_class", categories.classify_patterns(F.col("_lowered"), patterns))
         .drop("_lowered")
     )
 

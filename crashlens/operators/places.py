@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.categories import first_match
@@ -19,26 +19,36 @@ from crashlens.runtime import materialize
 CROSSING = ("street", "cross_street")
 
 
-def impute_boroughs(records: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Each record's ``collision_id``, its ``borough``, and that borough's ``origin``.
+def impute_boroughs(register: DataFrame, wanted: Column) -> DataFrame:
+    """Each ``wanted`` record's ``collision_id``, its ``borough``, and that borough's ``origin``.
 
-    A missing borough becomes the one that ``evidence`` names most often at the same crossing,
-    else on the same street, else the filler. Only records without a borough enter the joins.
+    A missing borough becomes the one that the whole register names most often at the same crossing,
+    else on the same street, else the filler. The choice is made once per crossing, so the records
+    without a borough need a single join and the others none.
     """
-    votes = materialize(
-        evidence.where(has_known_borough() & F.isnotnull("street"))
-        .groupBy(*CROSSING, "borough")
-        .count()
-    )
+    # Structs that hold nulls still compare equal, so records without a cross street find theirs.
+    site = F.struct(*CROSSING).alias("site")
+    sightings = register.where(has_known_borough() | (wanted & F.isnull("borough")))
+    votes = materialize(sightings.where(F.isnotnull("street")).groupBy(site, "borough").count())
     winner = most_frequent(F.col("borough"), F.col("count"))
-    crossings = votes.where(F.isnotnull("cross_street")).groupBy(*CROSSING)
-    streets = sum_by(votes, ["street", "borough"], ["count"]).groupBy("street")
+    streets = sum_by(votes, ["site.street", "borough"], ["count"])
+    streets = streets.groupBy("street").agg(winner.alias("by_street"))
+    crossings = (
+        votes.groupBy("site")
+        .agg(winner.alias("winner"), F.bool_or(F.isnull("borough")).alias("is_needed"))
+        .where("is_needed")
+        .select(
+            "site",
+            "site.street",
+            F.when(F.isnotnull("site.cross_street"), F.col("winner")).alias("by_crossing"),
+        )
+    )
+    choices = lookup_join(crossings, streets, ["street"]).drop("street")
 
-    missing = records.where(F.isnull("borough")).select("collision_id", *CROSSING)
-    missing = lookup_join(missing, streets.agg(winner.alias("by_street")), ["street"])
-    missing = lookup_join(missing, crossings.agg(winner.alias("by_crossing")), CROSSING)
+    records = register.where(wanted)
+    missing = records.where(F.isnull("borough")).select("collision_id", site)
     origins = [(F.isnotnull("by_crossing"), "crossing"), (F.isnotnull("by_street"), "street")]
-    filled = missing.select(
+    filled = lookup_join(missing, choices, ["site"]).select(
         "collision_id",
         F.coalesce("by_crossing", "by_street", F.lit(OTHER)).alias("borough"),
         first_match(origins, "default").alias("origin"),

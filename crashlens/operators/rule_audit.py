@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.categories import contains_fragment
+from crashlens.functions.categories import contains_fragment, first_match, injury_label
 from crashlens.functions.literals import constant
 from crashlens.functions.statistics import most_frequent, tally
-from crashlens.operators.counting import with_all_keys
+from crashlens.operators.counting import injury_measures, with_all_keys
 from crashlens.rules import FactorGroups, VehicleRules
 
 
@@ -72,3 +72,16 @@ def rule_coverage(records: DataFrame, rules: VehicleRules) -> DataFrame:
         "rule_no bigint, fragment string, vehicle_class string",
         {"matched_rows": 0, "won_rows": 0, "won_texts": 0},
     )
+
+
+def unmatched_vehicles(records: DataFrame, rules: VehicleRules) -> DataFrame:
+    """Each lower-cased ``vehicle_text`` that no rule matches, with its crashes and injury rate."""
+    text = F.col("vehicle_text")
+    matches = first_match(((contains_fragment(text, rule.fragment), True) for rule in rules), False)
+    return (
+        records.withColumn("label", injury_label(F.col("injured"), F.col("killed")))
+        .groupBy(F.lower("vehicle").alias("vehicle_text"))
+        .agg(*injury_measures())
+        .where(text.isNotNull() & ~matches)
+        .withColumn("injury_rate", F.col("injury_crashes") / F.col("crashes"))
+    )

@@ -14,11 +14,11 @@ from crashlens.operators.counting import (
     grand_total,
     injury_measures,
     level_sums,
-    stack_levels,
     sum_by,
     with_all_keys,
 )
 from crashlens.operators.independence import EMPTY_TEST, chi_square_tests
+from crashlens.operators.joins import lookup_join
 from crashlens.operators.loglinear import fit_without_interaction
 from crashlens.operators.ranking import top_k
 from crashlens.plans.register import Register
@@ -52,15 +52,47 @@ def injury_risk_by_level(spark: SparkSession, data_dir: str, year: int = STUDY_Y
     )
 
 
+def adjusted_injury_odds(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+    """Each level's odds ratio of injury among crashes that are alike in all other circumstances.
+
+    This is the Mantel-Haenszel estimate. Where it differs from the plain odds ratio, the plain
+    one owes something to the company a level keeps, as when bikes are mostly out by day.
+    """
+    cells = _injury_cells(spark, data_dir, year)
+
+    def view(column: str) -> Column:
+        others = (F.col(name).cast("string") for name in DIMENSIONS if name != column)
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.col(column).cast("string").alias("level"),
+            F.array(*others).alias("stratum"),
+        )
+
+    keys = ["column_name", "stratum"]
+    views = cells.select(F.inline(F.array(*map(view, DIMENSIONS))), *_INJURY_MEASURES)
+    strata = sum_by(views, keys, _INJURY_MEASURES).toDF(*keys, "all_crashes", "all_hurt")
+    hurt, unhurt = F.col("injury_crashes"), F.col("crashes") - F.col("injury_crashes")
+    rest_hurt = F.col("all_hurt") - hurt
+    rest_unhurt = F.col("all_crashes") - F.col("all_hurt") - unhurt
+    ratio = F.try_divide(
+        F.sum(hurt / F.col("all_crashes") * rest_unhurt),
+        F.sum(unhurt / F.col("all_crashes") * rest_hurt),
+    )
+    return (
+        lookup_join(views, strata, keys)
+        .groupBy("column_name", "level")
+        .agg(F.sum("crashes").alias("crashes"), ratio.alias("adjusted_odds_ratio"))
+    )
+
+
 def chi_square_by_column(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """Test each circumstance, the hour and the street for independence from severity."""
     columns = (*DIMENSIONS, "hour", "street")
-    cells = (
-        stack_levels(Register(spark, data_dir).clean(year), columns, ["severity"])
-        .where(F.isnotnull("level"))
-        .groupBy("column_name", "level", "severity")
-        .count()
-    )
+    # The columns with few levels are counted jointly, so a row is hashed twice, not seven times.
+    subsets = [[*DIMENSIONS, "hour", "severity"], ["street", "severity"]]
+    clean = Register(spark, data_dir).clean(year)
+    counts = clean.groupingSets(subsets, *columns, "severity").count()
+    cells = level_sums(counts, columns, ["count"], by=["severity"]).where(F.isnotnull("level"))
     tests = chi_square_tests(cells, ["column_name"], "level", "severity")
     return with_all_keys(tests, zip(columns), "column_name string", EMPTY_TEST)
 

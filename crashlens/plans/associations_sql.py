@@ -76,3 +76,17 @@ shares AS (
 )
 SELECT *, (later_share - base_share) * ln(nullif(later_share, 0) / nullif(base_share, 0)) AS drift
 FROM shares"""
+
+ADJUSTED_INJURY_ODDS = WITH_STAGES + " UNION ALL ".join(
+    f"""
+SELECT '{column}' AS column_name, level, sum(a + b)::BIGINT AS crashes,
+    sum(a * d / (a + b + c + d)) / nullif(sum(b * c / (a + b + c + d)), 0) AS adjusted_odds_ratio
+FROM (
+    SELECT {column}::VARCHAR AS level, sum(label) AS a, sum(1 - label) AS b,
+        sum(sum(label)) OVER alike - sum(label) AS c,
+        sum(sum(1 - label)) OVER alike - sum(1 - label) AS d
+    FROM clean GROUP BY {", ".join(DIMENSIONS)}
+    WINDOW alike AS (PARTITION BY {", ".join(name for name in DIMENSIONS if name != column)})
+) GROUP BY level"""
+    for column in DIMENSIONS
+)

@@ -11,13 +11,19 @@ from crashlens.operators.counting import level_sums
 from crashlens.operators.sampling import attach_class_weights, class_counts, holdout
 from crashlens.plans.register import Register
 from crashlens.rules import STUDY_YEAR
-from crashlens.runtime import materialize, scratch_folder
+from crashlens.runtime import constant_table, materialize, scratch_folder
 
 
 def _category_cells(clean: DataFrame) -> DataFrame:
     return clean.groupBy(*CATEGORICAL_FEATURES).count()
 
 
+def class_weights(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+    """The size of each label's class, and the weight that makes up for the imbalance."""
+    counts = class_counts(Register(spark, data_dir).graded(year), "label")
+    return attach_class_weights(constant_table(spark, zip(counts), "label int"), "label", counts)
+
+
 def class_weighted_rows(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """Weigh each collision by its class's rarity, so injury crashes count as much as the rest."""
     labelled = Register(spark, data_dir).graded(year).select("collision_id", "label")

@@ -73,3 +73,5 @@ SELECT slot, feature, threshold,
     n_left AS left_rows, p_left::BIGINT AS left_injury_rows
 FROM sides WHERE n_left < n
 QUALIFY row_number() OVER (PARTITION BY slot ORDER BY round(gain, 14) DESC, threshold) = 1"""
+
+CLASS_WEIGHTS = f"SELECT DISTINCT label, class_count, weight FROM ({CLASS_WEIGHTED_ROWS})"

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from crashlens.functions.categories import injury_label
 from crashlens.operators import cleaning, rule_audit
 from crashlens.operators.counting import with_all_keys
+from crashlens.operators.joins import lookup_join
 from crashlens.operators.places import impute_boroughs
+from crashlens.operators.ranking import by_falling_count, top_k
 from crashlens.plans.register import Register
 from crashlens.rules import STUDY_YEAR
-from crashlens.runtime import scratch_folder
-from crashlens.sources.stored import publish
+from crashlens.runtime import materialize, scratch_folder
+from crashlens.sources.tables import RECORD_COLUMNS
+
+
+def scope_collisions(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+    """The year's records narrowed to the seven analysis columns, with only the date parsed."""
+    scoped = Register(spark, data_dir).scoped(year)
+    return scoped.select("collision_id", *cleaning.ANALYSIS_COLUMNS)
 
 
 def categorize_collisions(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
@@ -26,10 +34,12 @@ def clean_collisions(
 ) -> DataFrame:
     """Store the year's cleaned, categorised and graded collisions, and return the stored table.
 
-    A rerun with the same ``folder`` replaces the table.
+    A rerun with the same ``folder`` replaces the table. Stored as ``<data_dir>/clean_<year>``, it
+    is what all reports and models of that year read from then on.
     """
-    clean = Register(spark, data_dir).clean(year).select("collision_id", *cleaning.CLEAN_COLUMNS)
-    return publish(clean, folder or scratch_folder(spark, "clean_collisions"))
+    folder = folder or scratch_folder(spark, "clean_collisions")
+    stored = Register(spark, data_dir).store_clean(year, folder)
+    return stored.select("collision_id", *cleaning.CLEAN_COLUMNS)
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
@@ -68,9 +78,33 @@ def vehicle_rule_coverage(spark: SparkSession, data_dir: str, year: int = STUDY_
     return rule_audit.rule_coverage(register.scoped(year), register.vehicle_rules)
 
 
+def unclassified_vehicles(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+    """The 100 commonest vehicle texts that no rule matches, to show which rules are missing.
+
+    A text whose injury rate stands out is the most worth a class of its own.
+    """
+    register = Register(spark, data_dir)
+    unmatched = rule_audit.unmatched_vehicles(register.scoped(year), register.vehicle_rules)
+    return top_k(unmatched, by_falling_count(["vehicle_text"], "crashes"), 100)
+
+
 def fill_borough_from_street(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
 ) -> DataFrame:
     """Recover the year's missing boroughs from collisions of any date at the same place."""
-    register = Register(spark, data_dir)
-    return impute_boroughs(register.scoped(year), evidence=register.raw())
+    return impute_boroughs(Register(spark, data_dir).raw(), cleaning.in_scope(year))
+
+
+def repeated_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that repeat an earlier one under a new id, and so inflate every report.
+
+    Each comes with the lowest id of its group and the group's size. Records are compared in all
+    columns but the id, by a SHA-256 digest, so only 40 bytes of each are shuffled.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*RECORD_COLUMNS)), 256)).alias("digest")
+    entries = materialize(Register(spark, data_dir).raw().select("collision_id", digest))
+    groups = entries.groupBy("digest").agg(
+        F.min("collision_id").alias("first_collision_id"), F.count("*").alias("entries")
+    )
+    grouped = lookup_join(entries, groups.where(F.col("entries") > 1), ["digest"])
+    return grouped.where(F.col("collision_id") > F.col("first_collision_id")).drop("digest")

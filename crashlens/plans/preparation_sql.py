@@ -2,6 +2,7 @@
 
 from crashlens.plans.register_sql import WITH_STAGES
 from crashlens.rules import STUDY_YEAR
+from crashlens.sources.tables import RECORD_COLUMNS
 
 CATEGORIZE_COLLISIONS = f"""{WITH_STAGES}
 SELECT collision_id, borough, factor_group, vehicle_class, month, hour, day_part
@@ -77,3 +78,19 @@ SELECT collision_id, coalesce(scoped.borough, by_crossing, by_street, 'other') A
          WHEN by_street IS NOT NULL THEN 'street'
          ELSE 'default' END AS origin
 FROM scoped LEFT JOIN crossings USING (street, cross_street) LEFT JOIN streets USING (street)"""
+
+SCOPE_COLLISIONS = f"""{WITH_STAGES}
+SELECT collision_id, crash_date, time_text, borough, injured, killed, factor, vehicle FROM scoped"""
+
+UNCLASSIFIED_VEHICLES = f"""{WITH_STAGES}
+SELECT row_number() OVER (ORDER BY count(*) DESC, lower(vehicle))::INT AS position,
+    lower(vehicle) AS vehicle_text, count(*) AS crashes, sum(label)::BIGINT AS injury_crashes,
+    avg(label) AS injury_rate
+FROM scoped ANTI JOIN vehicle_rules ON contains(lower(vehicle), lower(fragment))
+WHERE vehicle IS NOT NULL GROUP BY lower(vehicle) QUALIFY position <= 100"""
+
+REPEATED_COLLISIONS = f"""
+SELECT collision_id, min(collision_id) OVER alike AS first_collision_id,
+    count(*) OVER alike AS entries
+FROM collisions WINDOW alike AS (PARTITION BY {", ".join(RECORD_COLUMNS)})
+QUALIFY collision_id > first_collision_id"""

@@ -7,9 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators import cleaning
+from crashlens.operators.places import CROSSING
 from crashlens.operators.sampling import holdout
 from crashlens.rules import STUDY_YEAR, FactorGroups, VehicleRules
 from crashlens.sources import tables
+from crashlens.sources.stored import StoredTable, publish
 
 
 class Register:
@@ -17,6 +19,9 @@ class Register:
 
     Each view is a filter and projection of the scan, so a job reads and derives only the columns
     it uses. A lookup table is read when first needed. A ``year`` of ``None`` means every year.
+
+    If ``data_dir`` holds a stored table ``clean_<year>``, that year's clean collisions are read
+    from it instead of being derived again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -47,13 +52,30 @@ class Register:
         return cleaning.classify_vehicles(records, self.vehicle_rules)
 
     def graded(self, year: int | None = STUDY_YEAR) -> DataFrame:
-        """The clean collisions without vehicle class, for jobs that need no vehicle rules."""
-        return cleaning.clean(self.raw(), self.factor_groups, year)
+        """The clean collisions, for jobs that use no vehicle class and so need no vehicle rules."""
+        stored = self._stored_clean(year)
+        return self._complete(year) if stored is None else stored
 
     def clean(self, year: int | None = STUDY_YEAR) -> DataFrame:
         """The complete records with all categories, severity and label."""
-        return cleaning.classify_vehicles(self.graded(year), self.vehicle_rules)
+        stored = self._stored_clean(year)
+        return self._classified(year) if stored is None else stored
 
     def split(self, year: int | None = STUDY_YEAR) -> DataFrame:
         """The clean collisions with their side of the holdout split."""
         return holdout(self.clean(year), "collision_id")
+
+    def store_clean(self, year: int, folder: str) -> DataFrame:
+        """Clean the year afresh into ``folder``, with every column that a job reads."""
+        columns = ["collision_id", *cleaning.CLEAN_COLUMNS, "label", *CROSSING, "vehicle_2"]
+        return publish(self._classified(year).select(columns), folder)
+
+    def _stored_clean(self, year: int | None) -> DataFrame | None:
+        table = StoredTable(self.spark, f"{self.data_dir}/clean_{year}")
+        return table.read() if year is not None and table.exists() else None
+
+    def _complete(self, year: int | None) -> DataFrame:
+        return cleaning.clean(self.raw(), self.factor_groups, year)
+
+    def _classified(self, year: int | None) -> DataFrame:
+        return cleaning.classify_vehicles(self._complete(year), self.vehicle_rules)

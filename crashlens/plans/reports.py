@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.parsing import year_of
 from crashlens.operators import places
-from crashlens.operators.cleaning import has_known_borough
+from crashlens.operators.cleaning import classify_vehicles, has_known_borough
 from crashlens.operators.counting import ranked_counts, severity_measures, sum_by
 from crashlens.operators.ranking import by_falling_count, top_k_per_group
 from crashlens.plans.register import Register
@@ -110,6 +110,30 @@ def severity_by_vehicle(spark: SparkSession, data_dir: str, year: int = STUDY_YE
     return BY_VEHICLE.run(Register(spark, data_dir).clean(year))
 
 
+def severity_by_vehicle_pair(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+) -> DataFrame:
+    """Severity counts by the classes of both vehicles, as harm depends on what hits what.
+
+    The second class is null where no second vehicle is on record.
+    """
+    register = Register(spark, data_dir)
+    pairs = classify_vehicles(register.clean(year), register.vehicle_rules, "vehicle_2")
+    second = F.when(F.isnotnull("vehicle_2"), F.col("vehicle_2_class")).alias("vehicle_2_class")
+    return pairs.groupBy("vehicle_class", second).agg(*severity_measures())
+
+
+def severity_by_weekday_hour(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+) -> DataFrame:
+    """Severity counts for each hour of the week, with weekdays from 1 for Monday to 7.
+
+    Shows what day parts blur, such as rush hours against weekend nights.
+    """
+    weekday = (F.weekday("crash_date") + 1).alias("weekday")
+    return Register(spark, data_dir).graded(year).groupBy(weekday, "hour").agg(*severity_measures())
+
+
 def severity_cube(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """Severity counts for every combination of circumstances, with all subtotals under null.
 

@@ -69,3 +69,15 @@ SELECT borough, day_part,
         ORDER BY injury_crashes DESC, crashes DESC, street, cross_street)::INT AS position,
     street, cross_street, crashes, injury_crashes
 FROM crossings WHERE injury_crashes > 0 QUALIFY position <= 10"""
+
+SEVERITY_BY_VEHICLE_PAIR = f"""{WITH_STAGES},
+pairs AS (
+    SELECT *, CASE WHEN vehicle_2 IS NOT NULL THEN coalesce(
+        (SELECT arg_min(rule.vehicle_class, rule_no) FROM vehicle_rules rule
+         WHERE contains(lower(vehicle_2), lower(fragment))), 'other') END AS vehicle_2_class
+    FROM clean
+)
+SELECT vehicle_class, vehicle_2_class, {SEVERITY_MEASURES} FROM pairs GROUP BY ALL"""
+
+SEVERITY_BY_WEEKDAY_HOUR = f"""{WITH_STAGES}
+SELECT isodow(crash_date)::INT AS weekday, hour, {SEVERITY_MEASURES} FROM clean GROUP BY ALL"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashlens.operators.amendments import LiveCounts, MergedRegister
+from crashlens.functions.categories import grade_severity
+from crashlens.operators.amendments import KEY, VERSION, LiveCounts, MergedRegister
 from crashlens.operators.cleaning import place_in_cell
 from crashlens.plans.register import Register
 from crashlens.rules import STUDY_YEAR
@@ -44,3 +46,23 @@ def refresh_severity_counts(
     counts = LiveCounts(spark, folder, place, register.raw())
     counts.update(read_table(spark, data_dir, "collision_feed"))
     return counts.read()
+
+
+def severity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collisions by the severity of their first and of their latest message.
+
+    Shows how far counts of fresh reports understate the final ones. A severity is null where the
+    message lacks a casualty count.
+    """
+    injured, killed, version = F.col("injured"), F.col("killed"), F.struct(*VERSION)
+    severity = F.when(injured.isNotNull() & killed.isNotNull(), grade_severity(injured, killed))
+    return (
+        read_table(spark, data_dir, "collision_feed")
+        .groupBy(KEY)
+        .agg(
+            F.min_by(severity, version).alias("first_severity"),
+            F.max_by(severity, version).alias("latest_severity"),
+        )
+        .groupBy("first_severity", "latest_severity")
+        .count()
+    )

@@ -23,3 +23,17 @@ SELECT month, borough, severity, count(*) - count(message_id) AS old_count,
     count(*) FILTER (amended) AS removed, count(message_id) AS added,
     old_count - removed + added AS new_count
 FROM clean GROUP BY month, borough, severity"""
+
+SEVERITY_REVISIONS = """
+WITH graded AS (
+    SELECT *, CASE WHEN injured IS NULL OR killed IS NULL THEN NULL
+        WHEN killed > 0 OR injured > 4 THEN 'serious crash'
+        WHEN injured > 0 THEN 'moderate crash' ELSE 'no injury crash' END AS severity
+    FROM collision_feed
+)
+SELECT first_severity, latest_severity, count(*) AS count
+FROM (
+    SELECT first(severity ORDER BY published_at, message_id) AS first_severity,
+        last(severity ORDER BY published_at, message_id) AS latest_severity
+    FROM graded GROUP BY collision_id
+) GROUP BY ALL"""

@@ -3,11 +3,19 @@
 from pyspark.sql import functions as F
 
 from crashlens.operators import cleaning, sampling
-from crashlens.plans import preparation, reports
+from crashlens.plans import (
+    features,
+    features_sql,
+    predictions,
+    predictions_sql,
+    preparation,
+    reports,
+    reports_sql,
+)
 from crashlens.rules import FACTOR_GROUPS, VEHICLE_RULES
 from crashlens.sources.stored import StoredTable
-from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.datasets import frame, record, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.datasets import frame, record, write_odd_tables, write_tables
 
 
 def test_the_first_matching_vehicle_rule_wins(spark):
@@ -53,10 +61,26 @@ def test_a_rerun_replaces_the_cleaned_table(spark, tmp_path):
         assert_same_rows(StoredTable(spark, folder).read().select("collision_id"), zip(ids))
 
 
-def test_reports_run_on_the_stored_table(spark, small_dir):
-    stored = preparation.clean_collisions(spark, small_dir)
-    direct = reports.severity_by_vehicle(spark, small_dir)
-    assert rows_of(reports.BY_VEHICLE.run(stored)) == rows_of(direct)
+def test_jobs_read_the_stored_table_instead_of_the_register(spark, odd_dir, tmp_path):
+    data_dir = write_odd_tables(tmp_path)
+    preparation.clean_collisions(spark, data_dir, folder=f"{data_dir}/clean_2022")
+    write_tables(tmp_path, collisions=[])
+    for job, sql in [
+        (reports.severity_cube, reports_sql.SEVERITY_CUBE),
+        (reports.severity_by_street, reports_sql.SEVERITY_BY_STREET),
+        (reports.severity_by_vehicle_pair, reports_sql.SEVERITY_BY_VEHICLE_PAIR),
+        (reports.severity_by_weekday_hour, reports_sql.SEVERITY_BY_WEEKDAY_HOUR),
+        (features.feature_vectors, features_sql.FEATURE_VECTORS),
+        (predictions.baseline_risk_scores, predictions_sql.BASELINE_RISK_SCORES),
+    ]:
+        assert_matches_sql(job(spark, data_dir), odd_dir, sql)
+    assert preparation.clean_collisions(spark, data_dir, folder=f"{data_dir}/clean_2022").isEmpty()
+
+
+def test_only_records_equal_in_every_column_are_repeats(spark, tmp_path):
+    lookalikes = [record(1, street=""), record(2, street="A"), record(3, cross_street="A")]
+    data_dir = write_tables(tmp_path, collisions=[*lookalikes, record(9), record(4), record(7)])
+    assert_same_rows(preparation.repeated_collisions(spark, data_dir), [(7, 4, 3), (9, 4, 3)])
 
 
 def test_a_report_prunes_the_scan_and_shuffles_once(spark, small_dir):

@@ -20,7 +20,7 @@ JOBS = {name: job for name, job in find_jobs().items() if _statement(job)}
 
 
 def test_statements_are_found():
-    assert len(JOBS) >= 47
+    assert len(JOBS) >= 55
 
 
 @pytest.mark.parametrize("data_dir", ["medium", "odd", "empty"], indirect=True)
