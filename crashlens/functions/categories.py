@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crashlens.functions.literals import constant
+from crashlens.functions.literals import constant_map
 from crashlens.rules import DAY_PARTS, MODERATE, NIGHT, NO_INJURY, OTHER, SERIOUS
 
 
@@ -21,7 +21,7 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
 
 def recode(text: Column, mapping: Mapping[str, str]) -> Column:
     """Look ``text`` up exactly, case and spaces included; unmapped text gives null."""
-    return F.try_element_at(constant(dict(mapping), "map<string, string>"), text)
+    return F.try_element_at(constant_map(mapping, "string", "string"), text)
 
 
 def contains_fragment(lowered_text: Column, fragment: str) -> Column:

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(value: list | dict, data_type: str) -> Column:
-    """A Python list or dict as one literal of ``data_type``.
+def constant(value: list, data_type: str) -> Column:
+    """A Python list as one literal of ``data_type``.
 
     ``F.lit`` makes one call to the JVM per element, which takes seconds for a model's
     coefficients. JSON text takes one call, and Catalyst folds it before any row is read.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_map(mapping: Mapping, key_type: str, value_type: str) -> Column:
+    """A Python mapping as one map literal."""
+    return F.map_from_arrays(
+        constant(list(mapping), f"array<{key_type}>"),
+        constant(list(mapping.values()), f"array<{value_type}>"),
+    )

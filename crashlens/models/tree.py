@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.literals import constant
+from crashlens.functions.literals import constant, constant_map
 from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding, level_position
 from crashlens.models.polynomial import Term
@@ -81,7 +81,7 @@ class Tree:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``leaf``, and that leaf's ``probability`` and ``prediction``."""
         shares = {leaf: self.nodes[leaf].probability for leaf in self.leaves}
-        by_leaf = constant(shares, "map<string, double>").cast("map<int, double>")
+        by_leaf = constant_map(shares, "int", "double")
         scored = _with_leaf(rows, self.splits).withColumn(
             "probability", F.coalesce(F.try_element_at(by_leaf, "leaf"), F.lit(0.0))
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from crashlens.functions.literals import constant
+from crashlens.functions.literals import constant_map
 from crashlens.runtime import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -68,8 +68,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFram
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = total / (partitions * _SLICES_PER_PARTITION)
     hot = {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
-    slices_by_key = constant(hot, "map<string, int>").cast("map<bigint, int>")
-    slices = F.coalesce(F.try_element_at(slices_by_key, key_hash), F.lit(1))
+    slices = F.coalesce(F.try_element_at(constant_map(hot, "bigint", "int"), key_hash), F.lit(1))
 
     # The salt comes from the row's content, so a retried task sends each row to the same place.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))

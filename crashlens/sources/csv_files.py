@@ -22,6 +22,9 @@ from crashlens.sources.paths import folder_depth
 
 MAX_COLUMNS = 10_000
 
+# Room for some three million files. That is worth broadcasting, to spare shuffling their text.
+FILE_LIST_LIMIT_BYTES = 512 * 2**20
+
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Give each line of a batch or streaming text source its ``path`` and its block's offset."""
@@ -42,9 +45,18 @@ def _file_name(depth: int) -> Column:
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
-def _names(sep: str) -> Column:
+def _attach_headers(lines: DataFrame, headers: DataFrame, file_key: str, sep: str) -> DataFrame:
+    """Give each line its file's header, if at all possible without shuffling the lines.
+
+    Files are many and their headers long but mostly alike. So a file's entry only names its
+    layout, which keeps the list of millions of files small enough to broadcast.
+    """
     fields = F.when(F.col("header") != "", split_fields(F.col("header"), sep))
-    return F.transform(fields, lambda field: F.coalesce(field_value(field), F.lit("")))
+    names = F.transform(fields, lambda field: F.coalesce(field_value(field), F.lit("")))
+    headers = materialize(headers.withColumn("layout", F.xxhash64("header")))
+    layouts = headers.select("layout", "header").distinct().withColumn("names", names)
+    lines = lookup_join(lines, headers.drop("header"), [file_key], FILE_LIST_LIMIT_BYTES)
+    return lookup_join(lines, layouts, ["layout"]).drop("layout")
 
 
 def head_file_lines(located: DataFrame, depth: int, sep: str = ",") -> DataFrame:
@@ -53,17 +65,16 @@ def head_file_lines(located: DataFrame, depth: int, sep: str = ",") -> DataFrame
         _in_read_order(located.where(F.col("block") == 0))
         .groupBy("path")
         .agg(F.min_by("line_text", "order").alias("header"))
-        .withColumns({"file_name": _file_name(depth), "names": _names(sep)})
+        .withColumn("file_name", _file_name(depth))
     )
-    return lookup_join(located, headers, ["path"]).drop("path", "block")
+    return _attach_headers(located, headers, "path", sep).drop("path", "block")
 
 
 def head_numbered_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Headed lines from a table of ``file_name``, ``line_no`` and ``line_text``."""
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.col("line_text").alias("header")
-    )
-    return lookup_join(lines, headers.withColumn("names", _names(sep)), ["file_name"])
+    first_lines = lines.where(F.col("line_no") == 1)
+    headers = first_lines.select("file_name", F.col("line_text").alias("header"))
+    return _attach_headers(lines, headers, "file_name", sep)
 
 
 def read_headed_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
