@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from crashlens.runtime import is_single_machine
 from crashlens.sources.paths import escape_glob
 from crashlens.sources.tables import SCHEMAS, table_path
 
 # A backlog is worked off in micro-batches of at most this much input.
 MAX_BATCH_BYTES = 256 * 2**30
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -30,21 +34,36 @@ def run_stream(
 
     It ends when all input that was there at the start is done. With ``every``, such as
     '1 minute', it looks for new input at that interval until it is stopped.
-
-    No message is ever too late, so state is never evicted. It is therefore kept on disk, in
-    RocksDB, unless the session names a state store of its own.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    use_rocksdb = spark.conf.get(_STATE_PROVIDER, None) is None
-    if use_rocksdb:
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
+    with _state_defaults(spark):
         query = writer.start()
-    finally:
-        if use_rocksdb:
-            spark.conf.unset(_STATE_PROVIDER)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a stream copies them.
+
+    No message is ever too late, so state is never evicted and belongs on disk, in RocksDB. Spark
+    cannot merge small state partitions, so a single machine gets one per core instead of 200.
+    """
+    defaults = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

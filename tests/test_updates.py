@@ -108,7 +108,7 @@ def test_each_usable_message_is_scored_once(spark, in_three_deliveries, odd_dir,
 def test_state_is_kept_on_disk_and_the_session_is_left_alone(spark, small_dir, tmp_path):
     settings = spark.conf.getAll
     feed.stream_latest_collisions(spark, small_dir, str(tmp_path))
-    assert list((tmp_path / "checkpoint" / "state").rglob("*.zip"))
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
     assert spark.conf.getAll == settings
 
 
