@@ -79,9 +79,10 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
 
 
 def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
-    """One task per core of the cluster, unless tasks would then be too small or too large."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(work / least_per_task))
-    return max(worthwhile, math.ceil(work / most_per_task), 1)
+    """Whole waves of one task per core, as many as the work needs; fewer tasks for little work."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(work / most_per_task / cores)
+    return max(min(waves * cores, math.ceil(work / least_per_task)), 1)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], width: int = 4) -> list[T]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,6 +19,9 @@ MAX_BATCH_BYTES = 256 * 2**30
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Streams started from several threads must not undo each other's settings.
+_STARTING = threading.Lock()
+
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``collision_feed`` table as a stream of the files that appear in it."""
@@ -37,7 +41,7 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()
