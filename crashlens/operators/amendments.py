@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.counting import sum_by
-from crashlens.operators.joins import broadcast_if_small
+from crashlens.operators.joins import KeySet
 from crashlens.operators.ranking import latest_per_key
 from crashlens.sources.stored import KeyedTable, StoredTable
 
@@ -26,10 +26,6 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return latest_per_key(messages, KEY, VERSION)
 
 
-def _collisions_in(messages: DataFrame) -> DataFrame:
-    return broadcast_if_small(messages.select(KEY).distinct())
-
-
 def _newer_than(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``latest`` messages that supersede what is stored, which is added as ``stored``."""
     stored = stored.select(KEY, F.struct(*stored.columns).alias("stored"))
@@ -58,7 +54,7 @@ class MergedRegister:
 
     def merge(self, messages: DataFrame) -> None:
         """Bring the table up to date with ``messages``, in one commit."""
-        stored = self.table.lookup(_collisions_in(messages), [*VERSION, "outcome"])
+        stored = self.table.lookup(KeySet(messages, KEY), [*VERSION, "outcome"])
         in_register = F.col("stored.outcome") != "inserted"
         changes = _newer_than(latest_messages(messages), stored).withColumn(
             "outcome", F.when(in_register, "updated").otherwise("inserted")
@@ -113,14 +109,13 @@ class LiveCounts:
         nowhere = F.when(F.lit(False), F.col("cell"))
         last_cell, register_cell, is_first = nowhere, nowhere, F.lit(True)
         has_ledger = self.ledger.exists()
-        if has_ledger or self.register is not None:
-            keys = _collisions_in(messages)
+        keys = KeySet(messages, KEY) if has_ledger or self.register is not None else None
         if has_ledger:
             changes = _newer_than(changes, self.ledger.lookup(keys, [*VERSION, "cell"]))
             last_cell, is_first = F.col("stored.cell"), F.isnull("stored")
         if self.register is not None:
             registered = self.place(self.register).select(KEY, F.col("cell").alias("registered"))
-            changes = changes.join(registered.join(keys, KEY, "left_semi"), KEY, "left")
+            changes = changes.join(keys.pick(registered.dropna()), KEY, "left")
             register_cell = F.when(is_first, F.col("registered"))
         return changes.select(
             KEY,

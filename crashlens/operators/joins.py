@@ -34,10 +34,20 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(size)).first()[0] or 0
 
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute ``table`` once, and mark it for broadcast if it measures within the limit."""
-    table = materialize(table)
-    return F.broadcast(table) if measure_bytes(table) <= limit_bytes else table.hint("merge")
+class KeySet:
+    """The distinct values of an integer key, for picking their rows out of large tables."""
+
+    def __init__(self, rows: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES):
+        keys = materialize(rows.select(key).distinct())
+        size, self._lowest, self._highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+        is_small = size * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES) <= limit_bytes
+        self._keys = keys.hint("broadcast" if is_small else "merge")
+        self._key = key
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The rows with one of the keys. Parquet skips what lies outside the keys' range."""
+        in_range = table.where(F.col(self._key).between(self._lowest, self._highest))
+        return in_range.join(self._keys, self._key, "left_semi")
 
 
 def lookup_join(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crashlens.operators.joins import KeySet
 from crashlens.operators.ranking import latest_per_key
 from crashlens.runtime import constant_table
 from crashlens.sources.paths import escape_glob, glob
@@ -149,11 +150,10 @@ class KeyedTable(StoredTable):
             rows = unchanged.unionByName(changes)
         return rows.drop(self._COMMIT)
 
-    def lookup(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def lookup(self, keys: KeySet, columns: Sequence[str]) -> DataFrame:
         """The key and ``columns`` of the current rows for ``keys``, resolving no other row."""
         commits = self.current()
-        versions = self.read_commits(commits).select(self.key, self._COMMIT, *columns)
-        versions = versions.join(keys, self.key, "left_semi")
+        versions = keys.pick(self.read_commits(commits).select(self.key, self._COMMIT, *columns))
         if len(commits) > 1:
             versions = latest_per_key(versions, self.key, [self._COMMIT])
         return versions.drop(self._COMMIT)

@@ -1,6 +1,8 @@
 """The Spark session and the data folders that all tests share."""
 
+import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -48,3 +50,20 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """The folder named by an indirect parameter: small, medium, odd or empty."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def start(spark):
+    """A function that starts a job on a folder once, and returns the future of its DataFrame.
+
+    On small tables a job leaves most cores idle, so modules start theirs ahead of the tests.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def run(job, folder):
+        result = job(spark, folder)
+        result.toArrow()
+        return result
+
+    yield functools.cache(functools.partial(pool.submit, run))
+    pool.shutdown(cancel_futures=True)

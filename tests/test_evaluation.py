@@ -13,6 +13,31 @@ from crashlens.runtime import constant_table
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
+ROWS_WITHOUT_COLLISIONS = {
+    predictions.decision_tree_rules: 0,
+    predictions.tree_feature_importance: 6,
+    predictions.logistic_coefficients: 10,
+    predictions.three_level_severity_model: 0,
+    model_quality.model_report: 2,
+    model_quality.model_ranking_quality: 3,
+    model_quality.logistic_threshold_sweep: 101,
+    model_quality.logistic_calibration: 0,
+    tuning.logistic_penalty_search: 9,
+    tuning.tree_settings_search: 6,
+    tuning.polynomial_degree_comparison: 3,
+}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def head_start(start, medium_dir, empty_dir):
+    start(predictions.decision_tree_predictions, medium_dir)
+    start(predictions.weighted_logistic_predictions, medium_dir)
+    start(model_quality.model_report, medium_dir)
+    start(model_quality.model_ranking_quality, medium_dir)
+    start(model_quality.model_errors_by_segment, medium_dir)
+    for job in ROWS_WITHOUT_COLLISIONS:
+        start(job, empty_dir)
+
 
 @pytest.mark.parametrize(
     ("matrix", "metrics"),
@@ -51,19 +76,21 @@ def test_scores_with_many_ties_and_on_thresholds(spark, size):
 
 
 @pytest.fixture(scope="module")
-def held_out(spark, medium_dir):
+def held_out(start, medium_dir):
     """By model, the test rows with the scores that the prediction jobs give them."""
     _, test = brute_force.sides(brute_force.stage(medium_dir))
     jobs = {
         "decision_tree": predictions.decision_tree_predictions,
         "logistic_regression": predictions.weighted_logistic_predictions,
     }
-    return {name: test.merge(job(spark, medium_dir).toPandas()) for name, job in jobs.items()}
+    return {
+        name: test.merge(start(job, medium_dir).result().toPandas()) for name, job in jobs.items()
+    }
 
 
-def test_model_report(spark, medium_dir, held_out):
+def test_model_report(start, medium_dir, held_out):
     train, _ = brute_force.sides(brute_force.stage(medium_dir))
-    report = model_quality.model_report(spark, medium_dir)
+    report = start(model_quality.model_report, medium_dir).result()
     expected = [
         (name, len(train), *brute_force.metrics(rows["label"], rows["prediction"]))
         for name, rows in held_out.items()
@@ -72,41 +99,27 @@ def test_model_report(spark, medium_dir, held_out):
     assert report.select(F.min(evaluation.balanced_accuracy())).first()[0] > 0.56
 
 
-def test_model_ranking_quality(spark, medium_dir, held_out):
-    baseline = predictions.baseline_risk_scores(spark, medium_dir).toPandas()
+def test_model_ranking_quality(start, medium_dir, held_out):
+    baseline = start(predictions.baseline_risk_scores, medium_dir).result().toPandas()
     expected = [
         (name, len(t), sum(t.label), *brute_force.ranking_quality(t.label, t.probability))
         for name, t in (held_out | {"cell_rate": baseline}).items()
     ]
-    assert_same_rows(model_quality.model_ranking_quality(spark, medium_dir), expected, 1e-6)
+    found = start(model_quality.model_ranking_quality, medium_dir).result()
+    assert_same_rows(found, expected, 1e-6)
     assert min(area for *_, area, _ in expected) > 0.58
 
 
-def test_model_errors_by_segment(spark, medium_dir, held_out):
+def test_model_errors_by_segment(start, medium_dir, held_out):
     expected = [
         (name, column, str(level), *brute_force.metrics(segment["label"], segment["prediction"]))
         for name, rows in held_out.items()
         for column in DIMENSIONS
         for level, segment in rows.groupby(column)
     ]
-    assert_same_rows(model_quality.model_errors_by_segment(spark, medium_dir), expected)
+    assert_same_rows(start(model_quality.model_errors_by_segment, medium_dir).result(), expected)
 
 
-@pytest.mark.parametrize(
-    ("job", "rows"),
-    [
-        (predictions.decision_tree_rules, 0),
-        (predictions.tree_feature_importance, 6),
-        (predictions.logistic_coefficients, 10),
-        (predictions.three_level_severity_model, 0),
-        (model_quality.model_report, 2),
-        (model_quality.model_ranking_quality, 3),
-        (model_quality.logistic_threshold_sweep, 101),
-        (model_quality.logistic_calibration, 0),
-        (tuning.logistic_penalty_search, 9),
-        (tuning.tree_settings_search, 6),
-        (tuning.polynomial_degree_comparison, 3),
-    ],
-)
-def test_without_collisions(spark, empty_dir, job, rows):
-    assert len(job(spark, empty_dir).collect()) == rows
+@pytest.mark.parametrize(("job", "rows"), ROWS_WITHOUT_COLLISIONS.items())
+def test_without_collisions(start, empty_dir, job, rows):
+    assert len(start(job, empty_dir).result().collect()) == rows

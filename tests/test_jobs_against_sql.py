@@ -19,14 +19,22 @@ def _statement(job):
 JOBS = {name: job for name, job in find_jobs().items() if _statement(job)}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def head_start(request, start):
+    for item in request.session.items:
+        if item.originalname == "test_job_matches_its_statement":
+            case = item.callspec.params
+            start(JOBS[case["name"]], request.getfixturevalue(f"{case['data_dir']}_dir"))
+
+
 def test_statements_are_found():
     assert len(JOBS) >= 55
 
 
 @pytest.mark.parametrize("data_dir", ["medium", "odd", "empty"], indirect=True)
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
+def test_job_matches_its_statement(start, name, data_dir):
+    result = start(JOBS[name], data_dir).result()
     assert_matches_sql(result, data_dir, _statement(JOBS[name]))
     plan = plan_of(result)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):

@@ -16,6 +16,17 @@ from tests.datasets import odd_records, record, write_tables
 TOLERANCE = 1e-5
 
 
+@pytest.fixture(scope="module", autouse=True)
+def head_start(start, small_dir, odd_dir):
+    start(predictions.logistic_coefficients, small_dir)
+    start(predictions.score_later_year, small_dir)
+    start(predictions.three_level_severity_model, odd_dir)
+    start(model_quality.logistic_threshold_sweep, odd_dir)
+    start(model_quality.logistic_calibration, odd_dir)
+    start(tuning.logistic_penalty_search, odd_dir)
+    start(tuning.polynomial_degree_comparison, odd_dir)
+
+
 @functools.cache
 def exact(data_dir):
     train, test = brute_force.sides(brute_force.stage(data_dir))
@@ -52,9 +63,9 @@ def test_a_single_label_is_predicted_with_certainty(spark, tmp_path, label):
     assert set(rows_of(scored.drop("collision_id"))) == {(label, float(label), label)}
 
 
-def test_coefficients(spark, small_dir):
+def test_coefficients(start, small_dir):
     model, _ = exact(small_dir)
-    found = predictions.logistic_coefficients(spark, small_dir).toPandas().sort_values("slot")
+    found = start(predictions.logistic_coefficients, small_dir).result().sort("slot").toPandas()
     assert list(found["term"]) == ["intercept", *model.names]
     intercept, terms = found.iloc[0], found.iloc[1:]
     assert intercept["coefficient"] == pytest.approx(model.intercepts[1], abs=1e-4)
@@ -63,14 +74,15 @@ def test_coefficients(spark, small_dir):
     assert (terms["coefficient"][model.sd == 0] == 0).all()
 
 
-def test_three_levels(spark, odd_dir):
+def test_three_levels(start, odd_dir):
     rows, levels = brute_force.stage(odd_dir), list(SEVERITIES.values())
     rows = brute_force.with_weights(rows.assign(label=rows["severity"].map(levels.index)))
     train, test = brute_force.sides(rows)
     chances = brute_force.Regression(train).probabilities(test)
     likeliest = [levels[i] for i in chances.argmax(axis=1)]
     expected = zip(test["collision_id"], test["severity"], *chances.T.tolist(), likeliest)
-    assert_same_rows(predictions.three_level_severity_model(spark, odd_dir), expected, TOLERANCE)
+    found = start(predictions.three_level_severity_model, odd_dir).result()
+    assert_same_rows(found, expected, TOLERANCE)
 
 
 def test_an_absent_severity_gets_no_probability(spark, tmp_path):
@@ -85,29 +97,29 @@ def test_an_absent_severity_gets_no_probability(spark, tmp_path):
     assert_same_rows(found.drop("severity", "predicted_severity"), expected, TOLERANCE)
 
 
-def test_the_reloaded_model_scores_the_next_year(spark, small_dir):
+def test_the_reloaded_model_scores_the_next_year(start, small_dir):
     model, _ = exact(small_dir)
     later = brute_force.stage(small_dir, "complete WHERE year = 2023")
     seen = {name: list(model.train[name]) for name in CATEGORICAL_FEATURES}
     later["unseen"] = ~later[list(seen)].isin(seen).all(axis=1)
     assert later["unseen"].any()
     expected = expected_scores(model, later, "collision_id", "label", "unseen")
-    assert_same_rows(predictions.score_later_year(spark, small_dir), expected, TOLERANCE)
+    assert_same_rows(start(predictions.score_later_year, small_dir).result(), expected, TOLERANCE)
 
 
-def test_threshold_sweep_and_calibration(spark, odd_dir):
+def test_threshold_sweep_and_calibration(start, odd_dir):
     model, test = exact(odd_dir)
     scored = test.assign(probability=model.probabilities(test)[:, 1].round(12))
     expected = [
         (percent, *brute_force.metrics(test["label"], scored["probability"] > percent / 100))
         for percent in range(101)
     ]
-    assert_same_rows(model_quality.logistic_threshold_sweep(spark, odd_dir), expected)
-    deciles = model_quality.logistic_calibration(spark, odd_dir)
+    assert_same_rows(start(model_quality.logistic_threshold_sweep, odd_dir).result(), expected)
+    deciles = start(model_quality.logistic_calibration, odd_dir).result()
     assert_same_rows(deciles, brute_force.calibration(scored), TOLERANCE)
 
 
-def test_penalty_search(spark, odd_dir):
+def test_penalty_search(start, odd_dir):
     train, trials = exact(odd_dir)[0].train, []
     for penalty in (0.1, 1.0, 10.0):
         for fold in range(3):
@@ -116,10 +128,10 @@ def test_penalty_search(spark, odd_dir):
             trials.append((penalty, fold, int(held_out.sum()), model.log_loss(train[held_out])))
     best = pd.DataFrame(trials).groupby(0)[3].mean().idxmin()
     expected = [(*trial, bool(trial[0] == best)) for trial in trials]
-    assert_same_rows(tuning.logistic_penalty_search(spark, odd_dir), expected, TOLERANCE)
+    assert_same_rows(start(tuning.logistic_penalty_search, odd_dir).result(), expected, TOLERANCE)
 
 
-def test_degree_comparison(spark, odd_dir):
+def test_degree_comparison(start, odd_dir):
     train, test = brute_force.sides(brute_force.stage(odd_dir))
     expected = []
     for degree in (1, 2, 3):
@@ -127,4 +139,5 @@ def test_degree_comparison(spark, odd_dir):
         chances = model.probabilities(test)[:, 1].round(12)
         area, _ = brute_force.ranking_quality(test["label"], chances)
         expected.append((degree, len(model.names), model.objective, model.log_loss(test), area))
-    assert_same_rows(tuning.polynomial_degree_comparison(spark, odd_dir), expected, TOLERANCE)
+    found = start(tuning.polynomial_degree_comparison, odd_dir).result()
+    assert_same_rows(found, expected, TOLERANCE)

@@ -50,6 +50,15 @@ def test_a_large_table_joins_to_no_rows(skewed, table):
     assert joins.lookup_join(skewed.limit(0), table, ["key"], limit_bytes=0).isEmpty()
 
 
+@pytest.mark.parametrize("limit_bytes", [0, joins.BROADCAST_LIMIT_BYTES])
+def test_key_sets_are_broadcast_only_when_small(spark, limit_bytes):
+    wanted = constant_table(spark, zip([7, 3, 3, 500]), "id bigint")
+    picked = joins.KeySet(wanted, "id", limit_bytes).pick(spark.range(100))
+    assert ("Broadcast" in plan_of(picked)) == (limit_bytes > 0)
+    assert_same_rows(picked, [(3,), (7,)])
+    assert joins.KeySet(wanted.limit(0), "id", limit_bytes).pick(spark.range(100)).isEmpty()
+
+
 def test_long_text_counts_towards_the_broadcast_limit(spark):
     assert joins.measure_bytes(spark.range(2).select(F.repeat(F.lit("é"), 5000))) > 20_000
 

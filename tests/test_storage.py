@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens import runtime
+from crashlens.operators.joins import KeySet
 from crashlens.sources.stored import KeyedTable, StoredTable
 from tests.comparing import assert_same_rows
 
@@ -62,7 +63,7 @@ def test_upserts_and_compaction(spark, tmp_path):
         expected |= changes
         assert_same_rows(table.read(), expected.items())
     assert [commit.full for commit in table.current()] == [True, False, False]
-    assert_same_rows(table.lookup(spark.range(2, 4), ["text"]), [(2, None), (3, "e")])
+    assert_same_rows(table.lookup(KeySet(spark.range(2, 4), "id"), ["text"]), [(2, None), (3, "e")])
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):

@@ -15,17 +15,26 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
 
+@pytest.fixture(scope="module", autouse=True)
+def head_start(start, small_dir, odd_dir, medium_dir):
+    for folder in (small_dir, odd_dir):
+        start(predictions.decision_tree_rules, folder)
+        start(predictions.decision_tree_predictions, folder)
+        start(predictions.tree_feature_importance, folder)
+    start(tuning.tree_settings_search, medium_dir)
+
+
 def impurity_mass(rows, hurt):
     return 2 * hurt * (rows - hurt) / np.maximum(rows, 1)
 
 
 @pytest.mark.parametrize("data_dir", ["small", "odd"], indirect=True)
-def test_rules_predictions_and_importance_describe_one_greedy_tree(spark, data_dir):
+def test_rules_predictions_and_importance_describe_one_greedy_tree(start, data_dir):
     rows = brute_force.stage(data_dir)
     trains, labels = (rows["split"] == "train").to_numpy(), rows["label"].to_numpy()
     terms = brute_force.expand(brute_force.encode(rows[trains], rows))
     indicators = terms.loc[:, ~terms.columns.str.contains("hour")].to_numpy()
-    rules = sorted(rows_of(predictions.decision_tree_rules(spark, data_dir)))
+    rules = sorted(rows_of(start(predictions.decision_tree_rules, data_dir).result()))
     assert 15 < rules[-1][0] <= 63
 
     reach, scores, worth = {1: np.ones(len(rows), bool)}, [], {name: [] for name in FEATURES}
@@ -51,10 +60,10 @@ def test_rules_predictions_and_importance_describe_one_greedy_tree(spark, data_d
         for name in used:
             worth[name].append(gains[0] / len(used))
 
-    assert_same_rows(predictions.decision_tree_predictions(spark, data_dir), scores)
+    assert_same_rows(start(predictions.decision_tree_predictions, data_dir).result(), scores)
     total = sum(map(sum, worth.values()))
     importance = [(name, len(parts), sum(parts) / total) for name, parts in worth.items()]
-    assert_same_rows(predictions.tree_feature_importance(spark, data_dir), importance)
+    assert_same_rows(start(predictions.tree_feature_importance, data_dir).result(), importance)
 
 
 def test_test_labels_and_partitioning_do_not_change_the_tree(spark, odd_dir):
@@ -94,8 +103,8 @@ def test_weights_change_splits_and_shares(spark):
     assert [tree.nodes[leaf].probability for leaf in tree.leaves] == [9 / 99, 45 / 55]
 
 
-def test_settings_search(spark, medium_dir):
-    trials = sorted(tuning.tree_settings_search(spark, medium_dir).collect())
+def test_settings_search(start, medium_dir):
+    trials = sorted(start(tuning.tree_settings_search, medium_dir).result().collect())
     validation = brute_force.stage(medium_dir).query("60 <= bucket < 80")
     assert [t[:2] for t in trials] == [(d, w) for d in (3, 5, 7) for w in (False, True)]
     for t in trials:
