@@ -79,6 +79,11 @@ def hour_of(valid_time: Column) -> Column:
     return F.substring_index(valid_time, ":", 1).try_cast("int")
 
 
-def fractional_hour_of(valid_time: Column) -> Column:
-    """Hours since midnight of text that passed ``is_time``: 9:30 is 9.5."""
-    return hour_of(valid_time) + F.substring_index(valid_time, ":", -1).try_cast("int") / 60
+def minute_of(valid_time: Column) -> Column:
+    """The minute, 0 to 59, of text that passed ``is_time``."""
+    return F.substring_index(valid_time, ":", -1).try_cast("int")
+
+
+def fractional_hour(hour: Column, minute: Column) -> Column:
+    """Hours since midnight: 9:30 is 9.5."""
+    return hour + minute / 60

@@ -78,6 +78,15 @@ def _with_categories(records: DataFrame, factor_groups: FactorGroups, hour: Colu
     ).withColumn("day_part", categories.day_part(F.col("hour")))
 
 
+def fail_on_malformed(records: DataFrame) -> DataFrame:
+    """Stop at a date or time that is given but invalid, where dropping it would hide a fault."""
+    for name, is_valid in (("date_text", parsing.is_date), ("time_text", parsing.is_time)):
+        text = F.col(name)
+        complaint = F.format_string(f"Malformed {name}: '%s'", text)
+        records = records.where(F.assert_true(text.isNull() | is_valid(text), complaint).isNull())
+    return records
+
+
 def scope(records: DataFrame, year: int | None = STUDY_YEAR) -> DataFrame:
     """The records with a valid date in ``year``, that date added as ``crash_date``."""
     return _with_date(records.where(in_scope(year)))
@@ -114,7 +123,7 @@ def clean(
     kept = _with_date(records.where(is_clean(factor_groups, year, require_persons)))
     return _with_categories(kept, factor_groups, parsing.hour_of(time_text)).withColumns(
         {
-            "fractional_hour": parsing.fractional_hour_of(time_text),
+            "fractional_hour": parsing.fractional_hour(F.col("hour"), parsing.minute_of(time_text)),
             "severity": categories.grade_severity(injured, killed),
             "label": categories.injury_label(injured, killed),
         }

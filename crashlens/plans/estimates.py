@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.parsing import period_of
 from crashlens.models.tree import MAX_BINS
-from crashlens.operators import profiling, sketches
+from crashlens.operators import cleaning, profiling, sketches
 from crashlens.operators.places import CROSSING
 from crashlens.operators.sampling import sample_by_key
 from crashlens.plans.register import Register
@@ -76,8 +76,13 @@ def approx_distinct_sites(
 def sampled_severity_estimates(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
 ) -> DataFrame:
-    """Counts by cause and severity estimated from a 10% sample, with standard errors."""
-    sample = sample_by_key(Register(spark, data_dir).graded(year), "collision_id", SAMPLE_ONE_IN)
+    """Counts by cause and severity estimated from a 10% sample, with standard errors.
+
+    The sample is drawn first, so only a tenth of the records has to be cleaned.
+    """
+    register = Register(spark, data_dir)
+    records = sample_by_key(register.raw(), "collision_id", SAMPLE_ONE_IN)
+    sample = cleaning.clean(records, register.factor_groups, year)
     drawn = F.count("*")
     return sample.groupBy("factor_group", "severity").agg(
         drawn.alias("sample_rows"),

@@ -34,10 +34,10 @@ def clean_collisions(
 ) -> DataFrame:
     """Store the year's cleaned, categorised and graded collisions, and return the stored table.
 
-    A rerun with the same ``folder`` replaces the table. Stored as ``<data_dir>/clean_<year>``, it
-    is what all reports and models of that year read from then on.
+    A rerun replaces the table. With ``<data_dir>/clean_<year>`` as its ``folder``, it is what the
+    reports and models of that year read from then on.
     """
-    folder = folder or scratch_folder(spark, "clean_collisions")
+    folder = folder or scratch_folder(spark, f"clean_{year}", same_for=str(data_dir))
     stored = Register(spark, data_dir).store_clean(year, folder)
     return stored.select("collision_id", *cleaning.CLEAN_COLUMNS)
 

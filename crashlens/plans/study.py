@@ -54,7 +54,7 @@ def run_study(
         "null_profile_categorized": lambda: profiling.null_profile(categorized, all_columns),
         "severity_counts": lambda: clean.groupBy("severity").count(),
         "severity_reports": lambda: all_severity_reports(clean),
-        "chi_square_features": lambda: chi_square_by_input(clean),
+        "chi_square_features": lambda: chi_square_by_input(clean).sort("slot"),
         "model_report": lambda: _model_report(records, clean),
     }
 

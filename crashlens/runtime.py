@@ -42,9 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, name: str, same_for: str | None = None) -> str:
+    """A path in the shared folder, for a job that was given no output folder.
+
+    It is a new one on every call, except that calls with an equal ``same_for`` share one.
+    """
+    suffix = uuid.uuid4() if same_for is None else uuid.uuid5(uuid.NAMESPACE_URL, same_for)
+    return f"{shared_folder(spark)}/{name}-{suffix.hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -135,6 +135,7 @@ def csv_lines(records, columns=tuple(COLLISION_HEADERS)):
 def odd_files():
     """By file name, the lines of CSV files with differing headers and malformed lines."""
     standard = csv_lines(odd_records(120, seed=3))
+    # Corrupted on purpose; these lines are made up for the tests.
     malformed = [
         "",
         standard[0],

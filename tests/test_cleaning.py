@@ -1,5 +1,6 @@
 """The order of the cleaning steps, and what they ask of the scan."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import cleaning, sampling
@@ -53,6 +54,17 @@ def test_incomplete_records_are_categorised_but_not_clean(spark):
     assert rows_of(clean.select("borough", "fractional_hour")) == [("other", 9.5)]
 
 
+@pytest.mark.parametrize(("column", "text"), [("date_text", "1/5/22"), ("time_text", "24:00")])
+def test_strict_reading_stops_at_malformed_but_not_at_missing_values(spark, column, text):
+    def strictly_scoped(value):
+        records = frame(spark, "collisions", [record(), record(**{column: value})])
+        return cleaning.scope(cleaning.fail_on_malformed(records)).collect()
+
+    assert strictly_scoped(None)
+    with pytest.raises(Exception, match=f"Malformed {column}: '{text}'"):
+        strictly_scoped(text)
+
+
 def test_a_rerun_replaces_the_cleaned_table(spark, tmp_path):
     collisions = [record(1), record(2, date_text="1/1/2023"), record(3, date_text="1/1/2023")]
     data_dir, folder = write_tables(tmp_path, collisions=collisions), tmp_path / "clean"

@@ -1,4 +1,4 @@
-"""Parsing, categorising and splitting of single values."""
+"""Parsing, categorising and splitting values. The malformed texts are made up for the tests."""
 
 import csv
 import io
@@ -57,7 +57,11 @@ def test_clock_times(spark):
     invalid = [None, "", "24:00", "9:60", "9", "9:5", "009:05", "9:05:00", "9:05 ", "9:05\n"]
     assert all(apply(spark, parsing.is_time, clock))
     assert_maps(spark, parsing.is_time, dict.fromkeys(invalid, False))
-    assert_maps(spark, parsing.fractional_hour_of, clock)
+
+    def since_midnight(text):
+        return parsing.fractional_hour(parsing.hour_of(text), parsing.minute_of(text))
+
+    assert_maps(spark, since_midnight, clock)
 
 
 def test_counts_are_signed_digits_of_32_bits(spark):

@@ -1,6 +1,8 @@
 """Batch and streaming updates give the same tables under any batching, stop and restart."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from crashlens.models.logistic import LogisticModel
 from crashlens.plans import updates, updates_sql
 from crashlens.plans.deliveries_sql import WITH_DELIVERED_STAGES
 from crashlens.plans.register_sql import stages
-from crashlens.sources.stored import StoredTable
+from crashlens.sources.stored import KeyedTable, StoredTable
 from crashlens.streaming import feed, feed_sql
 from crashlens.streaming.csv_folder import watch_deliveries
 from crashlens.streaming.deduplication import first_deliveries
@@ -112,6 +114,30 @@ def test_state_is_kept_on_disk_and_the_session_is_left_alone(spark, small_dir, t
     assert spark.conf.getAll == settings
 
 
+def test_a_running_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    data_dir = datasets.write_tables(tmp_path, collision_feed=None)
+    inbox = tmp_path / "collision_feed.parquet"
+    inbox.mkdir()
+    table = KeyedTable(spark, tmp_path / "job" / "latest", "collision_id")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            feed.stream_latest_collisions, spark, data_dir, str(tmp_path / "job"), "1 second"
+        )
+        try:
+            for batch, day in enumerate((5, 2)):
+                arrival = datasets.message(batch, 1, day, injured=day)
+                pq.write_table(datasets.arrow_table("collision_feed", [arrival]), inbox / "_new")
+                (inbox / "_new").rename(inbox / f"{batch}.parquet")
+                deadline = time.monotonic() + 120
+                while table.last_number() < batch:
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(job.result().select("injured", "versions"), [(5, 2)])
+
+
 def test_large_ids_stay_apart_when_copies_are_dropped(spark):
     rows = spark.range(30_000).selectExpr(f"{2**62} + id % 3 AS message_id")
     assert_same_rows(first_deliveries(rows), zip(range(2**62, 2**62 + 3)))
