@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +50,12 @@ class Experiment:
         """Fit the class-weighted logistic regression."""
         return fit_logistic(self.train, self.encoding, multinomial=multinomial)
 
+    def both_models(self) -> dict[str, Tree | LogisticModel]:
+        """Fit tree and regression side by side."""
+        fits = [partial(fit, self.train, self.encoding) for fit in (fit_tree, fit_logistic)]
+        tree, regression = run_together(self.rows.sparkSession, fits)
+        return {"decision_tree": tree, "logistic_regression": regression}
+
     def scored_test_cells(self) -> dict[str, DataFrame]:
-        """Fit tree and regression side by side, and score the held-out cells with each."""
-        train, encoding = self.train, self.encoding
-        fits = {
-            "decision_tree": lambda: fit_tree(train, encoding).score(self.test),
-            "logistic_regression": lambda: fit_logistic(train, encoding).score(self.test),
-        }
-        return dict(zip(fits, run_together(train.sparkSession, fits.values())))
+        """Fit both models, and score the held-out cells with each."""
+        return {name: model.score(self.test) for name, model in self.both_models().items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.literals import constant
 from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding
 from crashlens.models.persistence import load_document, save_document
@@ -41,25 +43,44 @@ class LogisticModel:
     intercepts: Sequence[float]
     coefficients: Sequence[Sequence[float]]
 
+    @property
+    def intercept(self) -> float:
+        """The intercept of a 0/1 model; infinite if training held one label only."""
+        if self.intercepts:
+            return self.intercepts[0]
+        return math.inf if self.classes[0] else -math.inf
+
+    def coefficient(self, slot: Column) -> Column:
+        """The coefficient of a 0/1 model for the term in ``slot``."""
+        slopes = list(self.coefficients[0]) if self.coefficients else []
+        return F.zeroifnull(F.get(constant(slopes, "array<double>"), slot))
+
     def score(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add the ``probability`` of class 1, and the ``prediction`` at ``threshold``."""
-        return apply_threshold(self.probabilities(rows, {1: "probability"}), threshold)
+        """Add the ``log_odds`` and ``probability`` of class 1 against 0, and the ``prediction``."""
+        if len(self.classes) > 1:
+            scored = self._with_log_odds(rows, ["log_odds"])
+        else:
+            scored = rows.withColumn("log_odds", F.lit(self.intercept))
+        probability = 1 / (1 + F.exp(-F.col("log_odds")))
+        return apply_threshold(scored.withColumn("probability", probability), threshold)
 
     def probabilities(self, rows: DataFrame, names: Mapping[int, str]) -> DataFrame:
         """Add each class's probability under its name; a class not trained on gets 0."""
-        slopes = {f"_score_{c}": by_slot for c, by_slot in zip(self.classes[1:], self.coefficients)}
-        log_odds = [F.lit(0.0), *(F.col(name) + b for name, b in zip(slopes, self.intercepts))]
+        columns = [f"_log_odds_{label}" for label in self.classes[1:]]
+        log_odds = dict(zip(self.classes, [F.lit(0.0), *map(F.col, columns)]))
 
         def probability(label: int) -> Column:
-            if label not in self.classes:
+            if label not in log_odds:
                 return F.lit(0.0)
-            own = log_odds[self.classes.index(label)]
-            return 1 / sum((F.exp(odds - own) for odds in log_odds if odds is not own), F.lit(1.0))
+            return 1 / sum(F.exp(other - log_odds[label]) for other in log_odds.values())
+
+        chances = {name: probability(label) for label, name in names.items()}
+        return self._with_log_odds(rows, columns).withColumns(chances).drop(*columns)
 
-        return (
-            add_linear_scores(rows, self.encoding, self.degree, slopes)
-            .withColumns({name: probability(label) for label, name in names.items()})
-            .drop(*slopes)
+    def _with_log_odds(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        slopes = dict(zip(names, self.coefficients, strict=True))
+        return add_linear_scores(rows, self.encoding, self.degree, slopes).withColumns(
+            {name: F.col(name) + intercept for name, intercept in zip(names, self.intercepts)}
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:

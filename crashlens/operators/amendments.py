@@ -108,9 +108,8 @@ class LiveCounts:
         changes = latest_messages(self.place(messages).select(KEY, *VERSION, "cell"))
         nowhere = F.when(F.lit(False), F.col("cell"))
         last_cell, register_cell, is_first = nowhere, nowhere, F.lit(True)
-        has_ledger = self.ledger.exists()
-        keys = KeySet(messages, KEY) if has_ledger or self.register is not None else None
-        if has_ledger:
+        keys = KeySet(messages, KEY)
+        if self.ledger.exists():
             changes = _newer_than(changes, self.ledger.lookup(keys, [*VERSION, "cell"]))
             last_cell, is_first = F.col("stored.cell"), F.isnull("stored")
         if self.register is not None:

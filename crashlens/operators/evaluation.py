@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.statistics import tally
+from crashlens.functions.statistics import chi_square_p_value, tally
 from crashlens.operators.counting import sum_by, with_all_keys
 from crashlens.operators.ranking import running_totals
 from crashlens.runtime import materialize
@@ -69,11 +69,33 @@ def compare_models(scored: Mapping[str, DataFrame]) -> DataFrame:
     return with_metrics(stack_models({name: confusion(rows) for name, rows in scored.items()}))
 
 
+def mcnemar_test(scored: DataFrame, first: str, second: str) -> DataFrame:
+    """Whether two prediction columns differ in accuracy by more than chance would explain.
+
+    Only the rows that exactly one of them gets right tell them apart.
+    """
+    count = F.col("count")
+    first_right, second_right = (F.col(name) == F.col("label") for name in (first, second))
+    only_first = tally(count, first_right & ~second_right)
+    only_second = tally(count, ~first_right & second_right)
+    imbalance = F.try_divide(F.pow(only_first - only_second, 2), only_first + only_second)
+    statistic = F.zeroifnull(imbalance)
+    return scored.agg(
+        tally(count, first_right & second_right).alias("both_right"),
+        only_first.alias(f"only_{first}_right"),
+        only_second.alias(f"only_{second}_right"),
+        tally(count, ~first_right & ~second_right).alias("both_wrong"),
+        statistic.alias("statistic"),
+    ).withColumn("p_value", F.round(chi_square_p_value(F.col("statistic"), F.lit(1)), 6))
+
+
 def weighted_log_loss() -> Column:
-    """Aggregate: the mean negative log-likelihood under each row's ``weight``."""
-    probability = F.col("probability")
-    likelihood = F.when(F.col("label") == 1, probability).otherwise(1 - probability)
-    loss = F.when(likelihood > 0, -F.log(likelihood)).otherwise(float("inf"))
+    """Aggregate: the mean negative log-likelihood under each row's ``weight``.
+
+    It is taken from the ``log_odds``, as a probability that rounds to 1 would make it infinite.
+    """
+    against = F.when(F.col("label") == 1, -F.col("log_odds")).otherwise(F.col("log_odds"))
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
     mass = F.col("weight") * F.col("count")
     return F.try_divide(F.sum(mass * loss), F.sum(mass))
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -38,16 +39,22 @@ class KeySet:
     """The distinct values of an integer key, for picking their rows out of large tables."""
 
     def __init__(self, rows: DataFrame, key: str, limit_bytes: int = BROADCAST_LIMIT_BYTES):
-        keys = materialize(rows.select(key).distinct())
-        size, self._lowest, self._highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-        is_small = size * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES) <= limit_bytes
-        self._keys = keys.hint("broadcast" if is_small else "merge")
-        self._key = key
+        self.rows = rows
+        self.key = key
+        self.limit_bytes = limit_bytes
 
     def pick(self, table: DataFrame) -> DataFrame:
         """The rows with one of the keys. Parquet skips what lies outside the keys' range."""
-        in_range = table.where(F.col(self._key).between(self._lowest, self._highest))
-        return in_range.join(self._keys, self._key, "left_semi")
+        keys, in_range = self._measured
+        return table.where(in_range).join(keys, self.key, "left_semi")
+
+    @cached_property
+    def _measured(self) -> tuple[DataFrame, Column]:
+        key = F.col(self.key)
+        keys = materialize(self.rows.select(key).distinct())
+        size, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+        is_small = size * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES) <= self.limit_bytes
+        return keys.hint("broadcast" if is_small else "merge"), key.between(lowest, highest)
 
 
 def lookup_join(

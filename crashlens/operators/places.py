@@ -1,4 +1,4 @@
-"""Work by street and crossing. One street may hold a large share of all collisions."""
+"""Work by street, crossing and map cell. One place may hold a large share of all collisions."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.categories import first_match
-from crashlens.functions.statistics import most_frequent, tally
+from crashlens.functions.statistics import chi_square_2x2, most_frequent, tally
 from crashlens.operators.cleaning import has_known_borough
-from crashlens.operators.counting import injury_measures, severity_measures, sum_by
+from crashlens.operators.counting import grand_total, injury_measures, severity_measures, sum_by
 from crashlens.operators.joins import lookup_join
 from crashlens.operators.ranking import rank_by_count, top_k_per_group
 from crashlens.rules import OTHER, SEVERITIES
@@ -86,3 +86,47 @@ def street_summary(clean: DataFrame) -> DataFrame:
         most_frequent(F.col("factor_group"), F.col("crashes")).alias("top_factor_group"),
     )
     return rank_by_count(materialize(streets), "crashes", "crash_rank")
+
+
+def injury_map(clean: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Each occupied cell of a coordinate grid, named by its south-west corner.
+
+    The ``area_`` counts cover the cell and its eight neighbours, so a cluster on a cell's edge is
+    not cut in two. ``z_score`` says by how many standard errors the area's injury rate lies above
+    that of all other places. A coordinate of 0 is the register's way of saying unknown.
+    """
+    measures = ["crashes", "injury_crashes"]
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    on_earth = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    cells = materialize(
+        clean.where(on_earth & (latitude != 0) & (longitude != 0))
+        .groupBy(
+            F.floor(latitude * cells_per_degree).alias("y"),
+            F.floor(longitude * cells_per_degree).alias("x"),
+        )
+        .agg(*injury_measures())
+    )
+    is_own = (F.col("y") == F.col("area_y")) & (F.col("x") == F.col("area_x"))
+    areas = (
+        cells.withColumn("area_y", F.explode(F.sequence(F.col("y") - 1, F.col("y") + 1)))
+        .withColumn("area_x", F.explode(F.sequence(F.col("x") - 1, F.col("x") + 1)))
+        .groupBy("area_y", "area_x")
+        .agg(
+            *(tally(F.col(name), is_own).alias(name) for name in measures),
+            *(F.sum(name).alias(f"area_{name}") for name in measures),
+        )
+        .where(F.col("crashes") > 0)
+        .withColumns({f"all_{name}": grand_total(cells, name) for name in measures})
+    )
+    near, near_hurt = F.col("area_crashes"), F.col("area_injury_crashes")
+    everywhere, all_hurt = F.col("all_crashes"), F.col("all_injury_crashes")
+    direction = F.signum(near_hurt / near - all_hurt / everywhere)
+    strength = F.sqrt(chi_square_2x2(near, near_hurt, everywhere, all_hurt))
+    return areas.select(
+        (F.col("area_y") / cells_per_degree).alias("latitude"),
+        (F.col("area_x") / cells_per_degree).alias("longitude"),
+        *measures,
+        near,
+        near_hurt,
+        (direction * strength).alias("z_score"),
+    )

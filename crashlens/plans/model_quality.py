@@ -23,6 +23,15 @@ def model_report(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) ->
     return report.select("model", train_rows.alias("train_rows"), *report.columns[1:])
 
 
+def model_disagreement(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+    """How often only one model is right, and McNemar's test of whether their gap is chance."""
+    experiment = Experiment(Register(spark, data_dir).split(year))
+    scored = experiment.test
+    for name, model in zip(("tree", "regression"), experiment.both_models().values()):
+        scored = model.score(scored).withColumnRenamed("prediction", name)
+    return evaluation.mcnemar_test(scored, "tree", "regression")
+
+
 def baseline_metrics(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """The same metrics for never, always and going by past rates, to put the models' in scale."""
     rows = Register(spark, data_dir).split(year)

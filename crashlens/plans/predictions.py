@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.categories import first_match
-from crashlens.functions.literals import constant
 from crashlens.models import polynomial
 from crashlens.models.baseline import RATE_KEYS, fit_rates
 from crashlens.models.encoding import FEATURES
@@ -75,15 +72,10 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, year: int = STUDY_
     """The regression's named coefficients and each term's spread; slot -1 is the intercept."""
     experiment = Experiment(Register(spark, data_dir).split(year))
     model = experiment.regression()
-    if model.intercepts:
-        intercept, slopes = model.intercepts[0], list(model.coefficients[0])
-    else:
-        intercept, slopes = math.inf if model.classes[0] else -math.inf, []
-    coefficient = F.coalesce(F.get(constant(slopes, "array<double>"), "slot"), F.lit(0.0))
     terms = polynomial.term_statistics(experiment.train, model.encoding)
     schema = "slot int, term string, sd double, coefficient double"
-    return constant_table(spark, [(-1, "intercept", None, intercept)], schema).union(
-        terms.select("slot", "term", "sd", coefficient)
+    return constant_table(spark, [(-1, "intercept", None, model.intercept)], schema).union(
+        terms.select("slot", "term", "sd", model.coefficient(F.col("slot")))
     )
 
 

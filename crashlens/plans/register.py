@@ -67,7 +67,8 @@ class Register:
 
     def store_clean(self, year: int, folder: str) -> DataFrame:
         """Clean the year afresh into ``folder``, with every column that a job reads."""
-        columns = ["collision_id", *cleaning.CLEAN_COLUMNS, "label", *CROSSING, "vehicle_2"]
+        place = [*CROSSING, "latitude", "longitude"]
+        columns = ["collision_id", *cleaning.CLEAN_COLUMNS, "label", "vehicle_2", *place]
         return publish(self._classified(year).select(columns), folder)
 
     def _stored_clean(self, year: int | None) -> DataFrame | None:

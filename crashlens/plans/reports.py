@@ -169,3 +169,8 @@ def street_hotspots(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR)
     """The ten crossings with the most injury crashes in each known borough and part of the day."""
     located = Register(spark, data_dir).graded(year).where(has_known_borough())
     return places.worst_crossings(located, ["borough", "day_part"], 10)
+
+
+def injury_hotspot_map(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+    """Where injuries are unusually likely, on a grid of about 500 m that needs no street names."""
+    return places.injury_map(Register(spark, data_dir).graded(year), cells_per_degree=200)

@@ -81,3 +81,26 @@ SELECT vehicle_class, vehicle_2_class, {SEVERITY_MEASURES} FROM pairs GROUP BY A
 
 SEVERITY_BY_WEEKDAY_HOUR = f"""{WITH_STAGES}
 SELECT isodow(crash_date)::INT AS weekday, hour, {SEVERITY_MEASURES} FROM clean GROUP BY ALL"""
+
+INJURY_HOTSPOT_MAP = f"""{WITH_STAGES},
+placed AS (
+    SELECT floor(latitude * 200) AS y, floor(longitude * 200) AS x, label FROM clean
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND latitude <> 0 AND longitude <> 0
+      AND isfinite(latitude + longitude)
+),
+cells AS (SELECT y, x, count(*) AS n, sum(label)::BIGINT AS hurt FROM placed GROUP BY ALL),
+areas AS (
+    SELECT own.y / 200 AS latitude, own.x / 200 AS longitude,
+        own.n AS crashes, own.hurt AS injury_crashes,
+        sum(near.n)::BIGINT AS area_crashes, sum(near.hurt)::BIGINT AS area_injury_crashes
+    FROM cells own JOIN cells near
+        ON near.y BETWEEN own.y - 1 AND own.y + 1 AND abs(near.x - own.x) <= 1
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (total, rate),
+    coalesce((area_injury_crashes - rate * area_crashes) / nullif(
+        sqrt(rate * (1 - rate) * area_crashes * (1 - area_crashes / total)), 0), 0) AS z_score
+FROM (
+    SELECT *, (SELECT count(*) FROM placed) AS total, (SELECT avg(label) FROM placed) AS rate
+    FROM areas
+)"""

@@ -8,7 +8,6 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.literals import constant
 from crashlens.functions.statistics import tally
 from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding
@@ -18,7 +17,7 @@ from crashlens.models.tree import fit_tree
 from crashlens.operators import evaluation
 from crashlens.plans.register import Register
 from crashlens.rules import STUDY_YEAR
-from crashlens.runtime import constant_table, materialize, run_together
+from crashlens.runtime import constant_table, run_together
 
 PENALTIES = (0.1, 1.0, 10.0)
 FOLDS = 3
@@ -102,11 +101,7 @@ def polynomial_degree_comparison(
 
     def trial(degree: int) -> tuple[tuple, DataFrame]:
         model = fit_logistic(train, encoding, degree)
-        scored = materialize(
-            model.score(experiment.test).select(
-                F.lit(degree).alias("degree"), "probability", "label", "count", "weight"
-            )
-        )
+        scored = model.score(experiment.test).withColumn("degree", F.lit(degree))
         test_loss = scored.agg(evaluation.weighted_log_loss()).first()[0]
         size = polynomial.term_count(encoding, degree)
         return (degree, size, _objective(model, train), test_loss), scored
@@ -124,6 +119,6 @@ def _objective(model: LogisticModel, train: DataFrame) -> float | None:
     loss = model.score(train).agg(evaluation.weighted_log_loss()).first()[0]
     if not model.coefficients:
         return loss
-    slope = F.get(constant(list(model.coefficients[0]), "array<double>"), "slot")
+    slope = model.coefficient(F.col("slot"))
     terms = polynomial.term_statistics(train, model.encoding, model.degree)
     return loss + PENALTY / 2 * terms.agg(F.sum(F.pow(F.col("sd") * slope, 2))).first()[0]

@@ -46,6 +46,7 @@ _VALUES = {
     ),
     "vehicle_2": (["Sedan", "Bike", None], ["", "Tank"]),
     "latitude": ([31.25, 31.5], [None, 0.0, -0.0, float("nan")]),
+    "longitude": ([-41.501, -41.506, -41.511], [None, 0.0, 1e300, float("-inf")]),
 }
 
 

@@ -82,6 +82,7 @@ def test_jobs_read_the_stored_table_instead_of_the_register(spark, odd_dir, tmp_
         (reports.severity_by_street, reports_sql.SEVERITY_BY_STREET),
         (reports.severity_by_vehicle_pair, reports_sql.SEVERITY_BY_VEHICLE_PAIR),
         (reports.severity_by_weekday_hour, reports_sql.SEVERITY_BY_WEEKDAY_HOUR),
+        (reports.injury_hotspot_map, reports_sql.INJURY_HOTSPOT_MAP),
         (features.feature_vectors, features_sql.FEATURE_VECTORS),
         (predictions.baseline_risk_scores, predictions_sql.BASELINE_RISK_SCORES),
     ]:

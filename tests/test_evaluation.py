@@ -19,6 +19,7 @@ ROWS_WITHOUT_COLLISIONS = {
     predictions.logistic_coefficients: 10,
     predictions.three_level_severity_model: 0,
     model_quality.model_report: 2,
+    model_quality.model_disagreement: 1,
     model_quality.model_ranking_quality: 3,
     model_quality.logistic_threshold_sweep: 101,
     model_quality.logistic_calibration: 0,
@@ -33,6 +34,7 @@ def head_start(start, medium_dir, empty_dir):
     start(predictions.decision_tree_predictions, medium_dir)
     start(predictions.weighted_logistic_predictions, medium_dir)
     start(model_quality.model_report, medium_dir)
+    start(model_quality.model_disagreement, medium_dir)
     start(model_quality.model_ranking_quality, medium_dir)
     start(model_quality.model_errors_by_segment, medium_dir)
     for job in ROWS_WITHOUT_COLLISIONS:
@@ -55,6 +57,12 @@ def test_metrics(spark, matrix, metrics):
     assert_same_rows(evaluation.compare_models({"m": scored}), [expected])
 
 
+def test_log_loss_stays_finite_for_confident_mistakes(spark):
+    rows = [(0, 800.0, 1, 1.0), (1, -40.0, 1, 2.0), (1, float("inf"), 5, 1.0)]
+    scored = constant_table(spark, rows, "label int, log_odds double, count int, weight double")
+    assert scored.agg(evaluation.weighted_log_loss()).first()[0] == 110
+
+
 @pytest.mark.parametrize("size", [7, 500])
 def test_scores_with_many_ties_and_on_thresholds(spark, size):
     draw = random.Random(size)
@@ -99,6 +107,15 @@ def test_model_report(start, medium_dir, held_out):
     assert report.select(F.min(evaluation.balanced_accuracy())).first()[0] > 0.56
 
 
+def test_model_disagreement(start, medium_dir, held_out):
+    tree, regression = (rows["label"] == rows["prediction"] for rows in held_out.values())
+    _, _, both, only_regression, only_tree, neither, *_ = brute_force.metrics(tree, regression)
+    statistic = (only_tree - only_regression) ** 2 / (only_tree + only_regression)
+    p_value = round(brute_force.chi_square_tail(statistic, 1), 6)
+    found = start(model_quality.model_disagreement, medium_dir).result()
+    assert_same_rows(found, [(both, only_tree, only_regression, neither, statistic, p_value)])
+
+
 def test_model_ranking_quality(start, medium_dir, held_out):
     baseline = start(predictions.baseline_risk_scores, medium_dir).result().toPandas()
     expected = [

@@ -28,7 +28,7 @@ def head_start(request, start):
 
 
 def test_statements_are_found():
-    assert len(JOBS) >= 55
+    assert len(JOBS) >= 56
 
 
 @pytest.mark.parametrize("data_dir", ["medium", "odd", "empty"], indirect=True)
