@@ -40,14 +40,15 @@ def fit_without_interaction(
     strata = materialize(
         counts.groupBy(stratum).agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
     )
-    pairs = strata.select(F.inline(F.map_keys("cells"))).distinct()
-    pairs = collect_bounded(pairs, MAX_CELLS_PER_STRATUM, "combinations of group and outcome")
-    groups, outcomes = (sorted({pair[i] for pair in pairs}) for i in (0, 1))
+    pairs = strata.select(F.explode("cells")).groupBy("key").sum("value")
+    totals = dict(collect_bounded(pairs, MAX_CELLS_PER_STRATUM, "pairs of group and outcome"))
+    groups, outcomes = (sorted({pair[i] for pair in totals}) for i in (0, 1))
+    pooled = np.array([[totals.get((g, o), 0) for o in outcomes] for g in groups])
     labels = [(g, o) for g in groups for o in outcomes]
     keys = (F.struct(F.lit(g).alias(group), F.lit(o).alias(outcome)) for g, o in labels)
     dense = F.array(*(F.zeroifnull(F.try_element_at("cells", key)) for key in keys))
     tables = strata.select(stratum, dense.cast("array<bigint>").alias("observed"))
-    effects = _fit_group_effects(tables, (len(groups), len(outcomes))) if labels else None
+    effects = _fit_group_effects(tables, pooled) if labels else None
 
     def fitted_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -65,31 +66,34 @@ def _as_tables(batch: pd.DataFrame, shape: Sequence[int]) -> np.ndarray:
     return np.stack(batch["observed"].to_numpy()).reshape(-1, *shape)
 
 
-def _fit_group_effects(tables: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+def _fit_group_effects(tables: DataFrame, pooled: np.ndarray) -> np.ndarray:
     def summed_over_strata(effects: np.ndarray) -> np.ndarray:
         def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                sums = newton_sums(_as_tables(batch, shape), effects)
+                sums = newton_sums(_as_tables(batch, effects.shape), effects)
                 yield pd.DataFrame({"position": range(len(sums)), "value": sums})
 
         partial = tables.mapInPandas(partial_sums, "position bigint, value double")
         totals = partial.groupBy("position").sum("value").collect()
         return np.array([total for _, total in sorted(totals)])
 
-    return solve_group_effects(summed_over_strata, shape)
+    return solve_group_effects(summed_over_strata, pooled)
 
 
 def solve_group_effects(
-    summed_over_strata: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
+    summed_over_strata: Callable[[np.ndarray], np.ndarray], pooled: np.ndarray
 ) -> np.ndarray:
-    """Newton's method, given a function that adds up ``newton_sums`` over all strata."""
-    effects = np.zeros(shape)
+    """Newton's method, given a function that adds up ``newton_sums`` over all strata.
+
+    It starts from the effects in the ``pooled`` table of all strata.
+    """
+    effects = np.log(pooled + 1e-6) - np.log(pooled.sum(axis=0) + 1e-6)
     for _ in range(_MAX_STEPS):
         rows, gradient, hessian = np.split(summed_over_strata(effects), [1, 1 + effects.size])
         if np.abs(gradient).max() <= 1e-4 + 1e-12 * rows[0]:
             return effects
         hessian = _with_ridge(hessian.reshape(effects.size, effects.size), rows)
-        effects = effects + _newton_step(hessian, gradient).reshape(shape)
+        effects = effects + _newton_step(hessian, gradient).reshape(effects.shape)
     raise ArithmeticError("The group effects of the log-linear fit did not converge.")
 
 

@@ -75,7 +75,7 @@ def test_borough_day_part_interaction(spark, data_dir):
 
 def fit_locally(observed):
     sums = partial(loglinear.newton_sums, observed)
-    return loglinear.fit_strata(observed, loglinear.solve_group_effects(sums, observed.shape[1:]))
+    return loglinear.fit_strata(observed, loglinear.solve_group_effects(sums, observed.sum(axis=0)))
 
 
 def test_opposite_empty_corners_leave_only_the_observed_table():
