@@ -20,7 +20,7 @@ from crashlens.models.persistence import load_document, save_document
 from crashlens.models.scorecard import add_linear_scores
 from crashlens.operators.evaluation import apply_threshold
 from crashlens.operators.sampling import MAX_CLASSES
-from crashlens.runtime import cached, collect_bounded, materialize, run_together, task_count
+from crashlens.runtime import collect_bounded, materialize, run_together, task_count
 
 PENALTY = 1.0
 THRESHOLD = 0.48
@@ -126,12 +126,12 @@ def fit_logistic_path(
 
     class_index = F.array_position(F.lit(classes), F.col("label")) - 1
     tasks = task_count(cells.sparkSession, summary.cells, *_CELLS_PER_TASK)
-    # MLlib plans its input several times over, and would repeat the shuffle each time.
-    spread = materialize(cells.repartition(tasks, *encoding.columns))
-    examples = polynomial.expand(spread, encoding, degree)
+    examples = polynomial.expand(cells.repartition(tasks, *encoding.columns), encoding, degree)
     mass = F.col("count") * F.col("weight")
     examples = examples.select("terms", class_index.alias("label"), mass.alias("mass"))
     examples = _without_constant_terms(examples, encoding, degree, summary.constant_columns)
+    # Each fit reads its input twice before it keeps a copy, and would expand it each time.
+    examples = materialize(examples)
 
     def fit(penalty: float) -> LogisticModel:
         fitted = LogisticRegression(
@@ -147,10 +147,7 @@ def fit_logistic_path(
             intercepts, slopes = intercepts[1:] - intercepts[0], slopes[1:] - slopes[0]
         return LogisticModel(encoding, degree, classes, intercepts.tolist(), slopes.tolist())
 
-    if len(penalties) == 1:
-        return [fit(*penalties)]
-    with cached(examples):
-        return run_together(cells.sparkSession, (partial(fit, penalty) for penalty in penalties))
+    return run_together(cells.sparkSession, (partial(fit, penalty) for penalty in penalties))
 
 
 @dataclass(frozen=True)

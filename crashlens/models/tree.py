@@ -165,12 +165,13 @@ def fit_tree(
         tasks = task_count(cells.sparkSession, size * len(candidates), *_VALUES_PER_TASK)
         keys = [*encoding.columns, "label"]
         ordered = binned.repartition(tasks, *keys).sortWithinPartitions(*keys)
+        examples = materialize(_examples(ordered, encoding, degree, candidates))
         # MLlib looks for thresholds in a sample of maxBins² rows. Allowing it enough bins makes it
         # read all cells, so it finds every cut point whatever the partitioning.
         enough_bins = max(max_bins, math.isqrt(size) + 1)
         fitted = DecisionTreeClassifier(
             weightCol="mass", maxDepth=max_depth, maxBins=enough_bins, seed=SEED
-        ).fit(_examples(ordered, encoding, degree, candidates))
+        ).fit(examples)
         splits = _read_splits(fitted._java_obj.rootNode(), list(candidates.values()), cuts)
     return Tree(_count_nodes(cells, splits), splits)
 
