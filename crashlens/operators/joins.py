@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -21,6 +23,9 @@ _MAX_HOT_KEYS = 200
 # Slices are hashed to partitions, and fill them evenly only if each partition gets many.
 _SLICES_PER_PARTITION = 256
 
+# With 250,000 input splits, no task of either merge level reads more than about 500 sketches.
+_MERGE_GROUPS = 512
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
@@ -35,6 +40,19 @@ def measure_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(size)).first()[0] or 0
 
 
+def with_merge_group(rows: DataFrame) -> DataFrame:
+    """Add ``_group``: the input splits whose sketches are merged first, by a task of their own."""
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
+def local_lookup(
+    spark: SparkSession, table: pa.Table, limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """A table computed in this process, to be joined by broadcast only if it is small enough."""
+    size = table.nbytes + len(table) * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * table.num_columns)
+    return spark.createDataFrame(table).hint("broadcast" if size <= limit_bytes else "merge")
+
+
 class KeySet:
     """The distinct values of an integer key, for picking their rows out of large tables."""
 
@@ -48,10 +66,14 @@ class KeySet:
         keys, in_range = self._measured
         return table.where(in_range).join(keys, self.key, "left_semi")
 
+    @cached_property
+    def distinct(self) -> DataFrame:
+        """Each key once."""
+        return materialize(self.rows.select(self.key).distinct())
+
     @cached_property
     def _measured(self) -> tuple[DataFrame, Column]:
-        key = F.col(self.key)
-        keys = materialize(self.rows.select(key).distinct())
+        key, keys = F.col(self.key), self.distinct
         size, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
         is_small = size * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES) <= self.limit_bytes
         return keys.hint("broadcast" if is_small else "merge"), key.between(lowest, highest)
@@ -77,17 +99,23 @@ def lookup_join(
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """Cut each hot key's rows into slices, and give every slice a copy of the key's table row."""
     key_hash = F.xxhash64(*keys)
-    total, frequent = (
-        rows.select(key_hash.alias("key_hash"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {_MAX_HOT_KEYS})"))
-        .first()
-    )
+    total, frequent = _frequent_keys(rows.select(key_hash.alias("key")))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = total / (partitions * _SLICES_PER_PARTITION)
     hot = {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
     slices = F.coalesce(F.try_element_at(constant_map(hot, "bigint", "int"), key_hash), F.lit(1))
 
     # The salt comes from the row's content, so a retried task sends each row to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), slices))
+    hashable = (name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), slices))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def _frequent_keys(keys: DataFrame) -> tuple[int, list[Row]]:
+    """The number of rows, and the commonest values of ``key`` with their estimated counts."""
+    sketch = F.expr("approx_top_k_accumulate(key)").alias("sketch")
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {_MAX_HOT_KEYS})")
+    groups = with_merge_group(keys).groupBy("_group").agg(F.count("*").alias("rows"), sketch)
+    found = groups.groupBy(F.lit("all")).agg(F.sum("rows"), merged).first()
+    return found[1:] if found else (0, [])

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.counting import stack_levels
+from crashlens.operators.joins import with_merge_group
+from crashlens.operators.profiling import null_count, profile
 
 # 2^14 registers give a standard error of 0.8%, which puts an error of 5% six deviations out.
 _REGISTER_BITS = 14
@@ -28,23 +30,41 @@ def distinct_sketch(*values: Column) -> Column:
     return F.hll_sketch_agg(F.when(complete, F.xxhash64(*values)), _REGISTER_BITS)
 
 
-def distinct_estimate(value: Column) -> Column:
-    """Aggregate: about how many different non-null values there are."""
-    return F.hll_sketch_estimate(distinct_sketch(value))
+def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's exact ``row_count`` and ``null_count``, and its ``distinct_estimate``."""
+    summaries = (
+        F.struct(
+            F.count("*").alias("rows"),
+            null_count(rows[name]).alias("nulls"),
+            distinct_sketch(rows[name]).alias("sketch"),
+        ).alias(name)
+        for name in columns
+    )
+    return profile(
+        with_merge_group(rows).groupBy("_group").agg(*summaries),
+        columns,
+        row_count=lambda summary: F.zeroifnull(F.sum(summary["rows"])),
+        null_count=lambda summary: F.zeroifnull(F.sum(summary["nulls"])),
+        distinct_estimate=lambda summary: F.hll_sketch_estimate(F.hll_union_agg(summary["sketch"])),
+    )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values estimated to hold at least ``min_share`` of a column's non-null rows.
 
-    Each task keeps one fixed-size sketch per column, so rare spellings are never shuffled.
+    Each task keeps one fixed-size sketch per column, so rare spellings are never shuffled. The
+    sketches are merged in two levels.
     """
     reportable = math.ceil(1 / min_share)
-    sketch = F.expr(f"approx_top_k(level, {reportable}, {reportable * _TRACKED_PER_REPORTED})")
+    tracked = reportable * _TRACKED_PER_REPORTED
+    sketch = F.expr(f"approx_top_k_accumulate(level, {tracked})")
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reportable})")
     return (
-        stack_levels(rows, columns)
-        .where(F.isnotnull("level"))
+        with_merge_group(stack_levels(rows, columns).where(F.isnotnull("level")))
+        .groupBy("column_name", "_group")
+        .agg(F.count("*").alias("value_rows"), sketch.alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("value_rows"), sketch.alias("candidates"))
+        .agg(F.sum("value_rows").alias("value_rows"), merged.alias("candidates"))
         .select("column_name", "value_rows", F.inline("candidates"))
         .where(F.col("count") >= F.col("value_rows") * min_share)
         .select(

@@ -1,6 +1,7 @@
 """Estimates stay within their stated bounds of the exact answers."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from crashlens.operators import sketches
 from crashlens.plans import estimates
 from crashlens.plans.register_sql import WITH_STAGES, stacked
 from crashlens.sources.stored import StoredTable
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 on_all_tables = pytest.mark.parametrize("data_dir", ["medium", "odd", "empty"], indirect=True)
 
@@ -52,6 +53,18 @@ def test_frequent_values_outlast_a_flood_of_rare_ones(spark):
     assert value == "early" and abs(estimate - 610) <= 300
 
 
+def test_sketches_of_hundreds_of_splits_are_merged_in_two_levels(spark):
+    text = F.expr("CASE id % 450 WHEN 0 THEN 'often' ELSE string(id) END").alias("text")
+    rows = spark.range(450_000, numPartitions=600).select(text)
+    frequent = sketches.frequent_values(rows, ["text"], 0.0015)
+    profile = sketches.estimated_profile(rows, ["text"])
+    for result in (frequent, profile):
+        last, first = re.findall(r"Exchange (.*)", plan_of(result))
+        assert "_group" in first and "_group" not in last
+    assert rows_of(frequent) == [("text", "often", 450_000, pytest.approx(1000, abs=450))]
+    assert rows_of(profile) == [("text", 450_000, 0, pytest.approx(449_001, rel=0.05))]
+
+
 @on_all_tables
 def test_distinct_sites(spark, data_dir, tmp_path):
     query = """
