@@ -121,10 +121,10 @@ def fit_strata(observed: np.ndarray, group_effects: np.ndarray) -> np.ndarray:
         expected = group_totals * odds / odds.sum(axis=2, keepdims=True)
         gradient = outcome_totals - expected.sum(axis=1)
         if (np.abs(gradient) <= 1e-14 * rows[:, 0]).all():
-            break
+            return expected
         hessian = _with_ridge(_curvature(expected).sum(axis=1), rows)
         effects = effects + _newton_step(hessian, gradient)
-    return expected
+    raise ArithmeticError("The stratum effects of the log-linear fit did not converge.")
 
 
 def _curvature(expected: np.ndarray) -> np.ndarray:

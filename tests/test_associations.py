@@ -99,3 +99,11 @@ def test_without_collisions(spark, empty_dir):
     assert associations.borough_day_part_interaction(spark, empty_dir).isEmpty()
     expected = [(name, 0, 0, 0.0, 0, 1.0, None) for name in (*DIMENSIONS, "hour", "street")]
     assert_same_rows(associations.chi_square_by_column(spark, empty_dir), expected)
+
+
+def test_a_stratum_fit_that_does_not_converge_raises(monkeypatch):
+    observed, effects = np.array([[[9.0, 1.0], [2.0, 8.0]]]), np.array([[0.0, 3.0], [0.0, -1.0]])
+    assert loglinear.fit_strata(observed, effects)[0].sum(axis=0) == pytest.approx([11, 9])
+    monkeypatch.setattr(loglinear, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        loglinear.fit_strata(observed, effects)
