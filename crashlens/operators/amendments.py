@@ -35,22 +35,23 @@ def _newer_than(latest: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _no_version() -> dict[str, Column]:
+    """The version of a record that comes from the register: older than any message."""
+    types = ("timestamp_ntz", "bigint")
+    return {name: F.lit(None).cast(kind) for name, kind in zip(VERSION, types)}
+
+
 class MergedRegister:
     """A stored copy of the register that takes in new and amended collisions.
 
     Each row names the message it came from, if any, and its ``outcome``: 'kept', 'updated' or
-    'inserted'. A merge writes only the changed rows.
+    'inserted'. A merge reads only the id ranges that it touches, and writes only the changed rows.
     """
 
     def __init__(self, register: DataFrame, folder: str):
         self.table = KeyedTable(register.sparkSession, folder, KEY)
         if not self.table.exists():
-            unamended = {
-                "published_at": F.lit(None).cast("timestamp_ntz"),
-                "message_id": F.lit(None).cast("bigint"),
-                "outcome": F.lit("kept"),
-            }
-            self.table.replace(register.withColumns(unamended))
+            self.table.replace(register.withColumns(_no_version() | {"outcome": F.lit("kept")}))
 
     def merge(self, messages: DataFrame) -> None:
         """Bring the table up to date with ``messages``, in one commit."""
@@ -71,9 +72,10 @@ class LiveCounts:
     """Stored counts of collisions per cell, which follow amendments without a recount.
 
     ``place`` adds to raw records a ``cell``: a struct of what they are counted by, null if they
-    do not count. A narrow ledger remembers each amended collision's version and cell. An update
-    first commits the moves to the ledger and then adds them to the counts, which carry the number
-    of the last ledger commit they include. So moves left over from a stop are added next time.
+    do not count. A narrow ledger holds each collision's version and cell, so the register is read
+    only once, to start it. An update first commits the moves to the ledger and then adds them to
+    the counts, which carry the number of the last ledger write they include. So moves left over
+    from a stop are added next time.
     """
 
     MEASURES = ("old_count", "removed", "added")
@@ -86,15 +88,14 @@ class LiveCounts:
         register: DataFrame | None = None,
     ):
         self.place = place
-        self.register = register
         self.ledger = KeyedTable(spark, f"{folder}/ledger", KEY)
         self.counts = StoredTable(spark, f"{folder}/counts")
         if register is not None and not self.counts.exists():
-            self.counts.replace(self._summed(place(register), [self._move("cell", old_count=1)]), 0)
+            self._start_from(register)
 
     def update(self, messages: DataFrame) -> None:
         """Move the collisions that ``messages`` amend, and add those that they introduce."""
-        self.ledger.upsert(self._changes(messages), max(self.ledger.last_number(), 0) + 1)
+        self.ledger.upsert(self._changes(messages))
         self._count_pending_moves()
         self.ledger.compact()
 
@@ -103,41 +104,45 @@ class LiveCounts:
         new_count = F.col("old_count") - F.col("removed") + F.col("added")
         return self.counts.read().withColumn("new_count", new_count)
 
+    def _start_from(self, register: DataFrame) -> None:
+        if not self.ledger.exists():
+            counted = self.place(register).dropna(subset="cell").withColumns(_no_version())
+            self.ledger.replace(self._ledger_rows(counted, F.when(F.lit(False), F.col("cell"))))
+        self.counts.replace(self._summed(self.ledger.read(), [self._move("cell", old_count=1)]))
+
     def _changes(self, messages: DataFrame) -> DataFrame:
-        """Ledger rows: the new ``cell``, and the ``last_cell`` or ``register_cell`` it leaves."""
-        changes = latest_messages(self.place(messages).select(KEY, *VERSION, "cell"))
-        nowhere = F.when(F.lit(False), F.col("cell"))
-        last_cell, register_cell, is_first = nowhere, nowhere, F.lit(True)
-        keys = KeySet(messages, KEY)
-        if self.ledger.exists():
-            changes = _newer_than(changes, self.ledger.lookup(keys, [*VERSION, "cell"]))
-            last_cell, is_first = F.col("stored.cell"), F.isnull("stored")
-        if self.register is not None:
-            registered = self.place(self.register).select(KEY, F.col("cell").alias("registered"))
-            changes = changes.join(keys.pick(registered.dropna()), KEY, "left")
-            register_cell = F.when(is_first, F.col("registered"))
-        return changes.select(
+        latest = latest_messages(self.place(messages).select(KEY, *VERSION, "cell"))
+        if not self.ledger.exists():
+            return self._ledger_rows(latest, F.when(F.lit(False), F.col("cell")))
+        changes = _newer_than(latest, self.ledger.lookup(KeySet(messages, KEY), [*VERSION, "cell"]))
+        return self._ledger_rows(changes, F.col("stored.cell"), F.isnull("stored.message_id"))
+
+    def _ledger_rows(
+        self, rows: DataFrame, left_cell: Column, was_registered: Column | bool = False
+    ) -> DataFrame:
+        """The new ``cell``, and the ``last_cell`` or ``register_cell`` that a collision leaves."""
+        was_registered = F.lit(was_registered)
+        return rows.select(
             KEY,
             *VERSION,
             "cell",
-            last_cell.alias("last_cell"),
-            register_cell.alias("register_cell"),
+            F.when(~was_registered, left_cell).alias("last_cell"),
+            F.when(was_registered, left_cell).alias("register_cell"),
         )
 
     def _count_pending_moves(self) -> None:
         counted = self.counts.last_number()
-        pending = [c for c in self.ledger.commits() if not c.full and c.number > counted]
         moves = [
             self._move("cell", added=1),
             self._move("last_cell", added=-1),
             self._move("register_cell", removed=1),
         ]
-        counts = self._summed(self.ledger.read_commits(pending), moves)
+        counts = self._summed(self.ledger.changes_after(counted), moves)
         if counted >= 0:
             keys = [name for name in counts.columns if name not in self.MEASURES]
             counts = sum_by(counts.unionByName(self.counts.read()), keys, self.MEASURES)
         occupied = (F.col("old_count") > 0) | (F.col("added") > 0)
-        self.counts.replace(counts.where(occupied), pending[-1].number)
+        self.counts.replace(counts.where(occupied), self.ledger.last_number())
 
     def _move(self, cell: str, **amounts: int) -> Column:
         measures = (F.lit(amounts.get(name, 0)).alias(name) for name in self.MEASURES)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +12,7 @@ GLOB_CHARACTERS = re.compile(r"[*?\[\]{}\\]")
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -19,10 +21,33 @@ def escape_glob(path: str) -> str:
     return GLOB_CHARACTERS.sub(r"\\\g<0>", path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match ``pattern``."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match ``pattern``."""
+    file_system, hadoop_path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().getName() for status in file_system.globStatus(hadoop_path) or ()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    file_system, hadoop_path = _resolve(spark, path)
+    draft = hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(hadoop_path) or not file_system.rename(draft, hadoop_path):
+        raise FileExistsError(f"Another writer has made {path}.")
 
 
 def folder_depth(spark: SparkSession, path: str) -> int:

@@ -1,165 +1,232 @@
 """Parquet tables that a stopped job cannot damage.
 
-Every write goes to a new subfolder and counts only once Spark has put its ``_SUCCESS`` marker
-there. Nothing is overwritten or deleted, so readers always see a whole table. A table has one
-writer at a time.
+Every write goes to a new subfolder, and counts once a numbered file in ``_versions`` lists it.
+Nothing is overwritten or deleted, so readers always see a whole table, and they open only the
+subfolders of the newest version. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlens.operators.joins import KeySet
 from crashlens.operators.ranking import latest_per_key
-from crashlens.runtime import constant_table
-from crashlens.sources.paths import escape_glob, glob
+from crashlens.runtime import collect_bounded, constant_table
+from crashlens.sources import paths
 
+MAX_PARTS = 16
 
-class Commit(NamedTuple):
-    """One finished write. A full one replaces all before it; any other adds to them."""
 
+class Part(NamedTuple):
+    """A subfolder, the number of the last write in it, and the group that it is compacted with."""
+
+    name: str
     number: int
-    full: bool
-    path: str
+    group: int
+
+
+class Version(NamedTuple):
+    """The table after the write numbered ``number``. Compaction raises only the ``serial``."""
+
+    serial: int = -1
+    number: int = -1
+    schema: dict | None = None
+    parts: Sequence[Part] = ()
 
 
 class StoredTable:
-    """A table that is replaced or appended to, one numbered commit at a time.
+    """A table that is replaced or appended to, one numbered write at a time.
 
     Passing a stream's batch id as the number makes a write idempotent. With a ``schema``, the
-    table reads as empty before its first commit.
+    table reads as empty before its first write. Whenever ``max_parts`` appended parts of one tier
+    have piled up, they are merged into one of the next, so a million appends leave under 80 parts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | None = None,
+        max_parts: int = MAX_PARTS,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.max_parts = max_parts
         self._declared_schema = schema
-        self._written_schema: StructType | None = None
-
-    def commits(self, number: int | None = None) -> list[Commit]:
-        """All finished writes, or those with one ``number``, oldest first."""
-        prefix = "[0-9]*" if number is None else f"{number:010d}"
-        commits = []
-        for marker in glob(self.spark, f"{escape_glob(self.folder)}/{prefix}-*-*/_SUCCESS"):
-            path = marker.rpartition("/")[0]
-            digits, kind, _ = path.rpartition("/")[2].split("-")
-            commits.append(Commit(int(digits), kind == "full", path))
-        return sorted(commits)
-
-    def current(self) -> list[Commit]:
-        """The commits that make up the table now: the last full one and all after it."""
-        commits = self.commits()
-        start = max((i for i, commit in enumerate(commits) if commit.full), default=0)
-        return commits[start:]
 
-    def superseded(self) -> list[str]:
-        """Folders of earlier versions, which a retention job may remove."""
-        current = self.current()
-        return [commit.path for commit in self.commits() if commit < current[0]]
+    def version(self) -> Version:
+        """The newest version. Serials have no gaps, so it is found without listing anything."""
+
+        def is_missing(serial: int) -> bool:
+            return not paths.exists(self.spark, self._version_path(serial))
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        serial = bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_missing) - 1
+        if serial < 0:
+            return Version()
+        version = Version(**json.loads(paths.read_text(self.spark, self._version_path(serial))))
+        return version._replace(parts=[Part(*part) for part in version.parts])
 
     def last_number(self) -> int:
-        """The number of the newest commit, or -1 if there is none."""
-        return max((commit.number for commit in self.commits()), default=-1)
+        """The number of the newest write, or -1 if there is none."""
+        return self.version().number
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return paths.exists(self.spark, self._version_path(0))
+
+    def superseded(self) -> list[str]:
+        """Subfolders of earlier versions and stopped writes, which a retention job may remove."""
+        version = self.version()
+        in_use = {part.name.partition("/")[0] for part in version.parts}
+        names = paths.child_names(self.spark, self.folder, "[0-9]*-*")
+        finished = [name for name in names if int(name.partition("-")[0]) <= version.serial]
+        return [f"{self.folder}/{name}" for name in finished if name not in in_use]
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned rows."""
-        return self.read_commits(self.current())
-
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows written by ``commits``."""
-        if not commits:
-            if self._declared_schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.folder}.")
-            return constant_table(self.spark, [], self._declared_schema)
-        schema = self._written_schema or self._declared_schema
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(escape_glob(commit.path) for commit in commits))
+        version = self.version()
+        return self._read_parts(version, version.parts)
 
     def replace(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, number, full=True, partition_by=partition_by)
+        if version := self._numbered(rows, number):
+            self._write(rows, version._replace(parts=()), partition_by=partition_by)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, number, full=False)
+        self.compact()
+        if version := self._numbered(rows, number):
+            self._write(rows, version)
 
-    def _write(
-        self, rows: DataFrame, number: int | None, full: bool, partition_by: Sequence[str] = ()
-    ) -> None:
-        if number is None:
-            number = self.last_number() + 1
-        elif any(commit.full == full for commit in self.commits(number)):
+    def compact(self) -> None:
+        """Merge the parts of every group that has ``max_parts`` of them, and rewrite no other."""
+        version = self.version()
+        sizes = Counter(part.group for part in version.parts)
+        if crowded := [part for part in version.parts if sizes[part.group] >= self.max_parts]:
+            others = [part for part in version.parts if sizes[part.group] < self.max_parts]
+            tier = max(part.group for part in crowded) + 1
+            self._write(self._read_parts(version, crowded), version._replace(parts=others), tier)
+
+    def _numbered(self, rows: DataFrame, number: int | None) -> Version | None:
+        """The current version under the number of the coming write; ``None`` if that is done."""
+        version = self.version()
+        if number is not None and number <= version.number:
             # A replayed micro-batch must still run, or its state would not be committed.
             rows.write.format("noop").mode("append").save()
-            return
-        rows = self._stamp(rows, number)
-        path = f"{self.folder}/{number:010d}-{'full' if full else 'part'}-{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
-        self._written_schema = rows.schema
+            return None
+        return version._replace(number=version.number + 1 if number is None else number)
 
-    def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows
+    def _write(
+        self, rows: DataFrame, base: Version, tier: int = 0, partition_by: Sequence[str] = ()
+    ) -> None:
+        serial = base.serial + 1
+        part = Part(f"{serial:010d}-{uuid.uuid4().hex}", base.number, tier)
+        parts = [*base.parts, *self._write_parts(rows, part, partition_by)]
+        version = Version(serial, base.number, rows.schema.jsonValue(), parts)
+        paths.create_text(self.spark, self._version_path(serial), json.dumps(version._asdict()))
+
+    def _write_parts(self, rows: DataFrame, part: Part, partition_by: Sequence[str]) -> list[Part]:
+        rows.write.parquet(f"{self.folder}/{part.name}", partitionBy=list(partition_by) or None)
+        return [part]
+
+    def _read_parts(self, version: Version, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(self._schema(version), parts)
+
+    def _schema(self, version: Version) -> StructType:
+        if version.schema:
+            return StructType.fromJson(version.schema).toNullable()
+        if self._declared_schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.folder}.")
+        return StructType.fromDDL(self._declared_schema)
+
+    def _scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return constant_table(self.spark, [], schema)
+        folders = (paths.escape_glob(f"{self.folder}/{part.name}") for part in parts)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _version_path(self, serial: int) -> str:
+        return f"{self.folder}/_versions/{serial:010d}.json"
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, whose upserts write only the changed rows.
+    """A table with one row per integer key, whose upserts write only the changed rows.
 
-    Reading takes each key from its newest commit. ``compact`` folds the changes into one full
-    version when enough of them have piled up.
+    Runs of ``RANGE_WIDTH`` keys are dealt in turn to ``RANGES`` ranges, and every write has a
+    subfolder for each range that it touches. Reading takes a key from its newest write. A lookup
+    opens only the ranges of its keys, and compaction rewrites only ranges that changed often.
     """
 
-    _COMMIT = "commit_no"
+    RANGES = 1024
+    RANGE_WIDTH = 2**20
+    _RANGE, _WRITE = "key_range", "write_no"
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, max_parts: int = 64):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, key: str, max_parts: int = MAX_PARTS):
+        super().__init__(spark, folder, max_parts=max_parts)
         self.key = key
-        self.max_parts = max_parts
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows; ``changes`` holds each key at most once."""
-        self.append(changes, number)
-
-    def compact(self) -> None:
-        """Rewrite the table in one piece if it has ``max_parts`` upserts or more."""
-        commits = self.current()
-        if sum(not commit.full for commit in commits) >= self.max_parts:
-            self.replace(self.read(), commits[-1].number)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        commits = self.current()
-        rows = self.read_commits(commits[:1])
-        if later := commits[1:]:
-            changes = self.read_commits(later)
-            if len(later) > 1:
-                changes = latest_per_key(changes, self.key, [self._COMMIT])
-            unchanged = rows.join(changes.select(self.key), self.key, "left_anti")
-            rows = unchanged.unionByName(changes)
-        return rows.drop(self._COMMIT)
+        if version := self._numbered(changes, number):
+            self._write(changes, version)
 
     def lookup(self, keys: KeySet, columns: Sequence[str]) -> DataFrame:
-        """The key and ``columns`` of the current rows for ``keys``, resolving no other row."""
-        commits = self.current()
-        versions = keys.pick(self.read_commits(commits).select(self.key, self._COMMIT, *columns))
-        if len(commits) > 1:
-            versions = latest_per_key(versions, self.key, [self._COMMIT])
-        return versions.drop(self._COMMIT)
-
-    def _stamp(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn(self._COMMIT, F.lit(number).cast("bigint"))
+        """The key and ``columns`` of the current rows for ``keys``."""
+        touched = keys.distinct.select(self._range()).distinct()
+        ranges = {row[0] for row in collect_bounded(touched, self.RANGES, "key ranges")}
+        version = self.version()
+        parts = [part for part in version.parts if part.group in ranges]
+        rows = keys.pick(self._history(version, parts).select(self.key, self._WRITE, *columns))
+        if len(parts) > len({part.group for part in parts}):
+            rows = latest_per_key(rows, self.key, [self._WRITE])
+        return rows.drop(self._WRITE)
+
+    def changes_after(self, number: int) -> DataFrame:
+        """Every row upserted after write ``number``, provided nothing was compacted since."""
+        version = self.version()
+        return self._scan(self._schema(version), [p for p in version.parts if p.number > number])
+
+    def _range(self) -> Column:
+        return F.expr(f"pmod(`{self.key}` div {self.RANGE_WIDTH}, {self.RANGES})")
+
+    def _history(self, version: Version, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(self._schema(version).add(self._WRITE, "long"), parts)
+
+    def _read_parts(self, version: Version, parts: Sequence[Part]) -> DataFrame:
+        oldest = set({part.group: part for part in reversed(parts)}.values())
+        rows = self._history(version, sorted(oldest))
+        if later := [part for part in parts if part not in oldest]:
+            changes = self._history(version, later)
+            if len(later) > len({part.group for part in later}):
+                changes = latest_per_key(changes, self.key, [self._WRITE])
+            unchanged = rows.join(changes.select(self.key), self.key, "left_anti")
+            rows = unchanged.unionByName(changes).select(*rows.columns)
+        return rows.drop(self._WRITE)
+
+    def _write_parts(self, rows: DataFrame, part: Part, partition_by: Sequence[str]) -> list[Part]:
+        stamps = {self._WRITE: F.lit(part.number).cast("long"), self._RANGE: self._range()}
+        ranged = rows.withColumns(stamps).hint("rebalance", self._RANGE)
+        folder = f"{self.folder}/{part.name}"
+        writer = ranged.sortWithinPartitions(self._RANGE, self.key).write
+        writer.parquet(folder, partitionBy=self._RANGE)
+        return [
+            Part(f"{part.name}/{name}", part.number, int(name.partition("=")[2]))
+            for name in paths.child_names(self.spark, folder, f"{self._RANGE}=*")
+        ]
 
 
 def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored tables, scratch space and guarded collects."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,12 +42,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [(5,)])
 
 
-def test_files_without_a_marker_do_not_count(spark, tmp_path):
+def test_files_that_no_version_lists_do_not_count(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(1))
-    writer = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(str(tmp_path / "0000000001-full-stopped"))
+    spark.range(3).write.parquet(str(tmp_path / "0000000001-stopped"))
     assert_same_rows(table.read(), [(0,)])
+    assert table.superseded() == []
+
+
+def test_many_appends_leave_few_parts(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, max_parts=3)
+    for batch_id in range(20):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(table.version().parts) <= 7
+    assert_same_rows(table.read(), zip(range(20)))
 
 
 def test_a_missing_table(spark, tmp_path):
@@ -62,10 +71,28 @@ def test_upserts_and_compaction(spark, tmp_path):
         table.compact()
         expected |= changes
         assert_same_rows(table.read(), expected.items())
-    assert [commit.full for commit in table.current()] == [True, False, False]
+    assert [part.number for part in table.version().parts] == [3, 4]
     assert_same_rows(table.lookup(KeySet(spark.range(2, 4), "id"), ["text"]), [(2, None), (3, "e")])
 
 
+def test_untouched_ranges_are_neither_read_nor_rewritten(spark, tmp_path):
+    def ranges_of(files):
+        return {re.search(r"key_range=(\d+)", file)[1] for file in files}
+
+    table = KeyedTable(spark, tmp_path, "id", max_parts=2)
+    rows = spark.range(0, 6 * table.RANGE_WIDTH, table.RANGE_WIDTH)
+    table.replace(rows.withColumn("text", F.lit("old")))
+    before = set(table.read().inputFiles())
+
+    ends = rows.where(F.col("id").isin(0, 5 * table.RANGE_WIDTH))
+    assert ranges_of(table.lookup(KeySet(ends, "id"), ["text"]).inputFiles()) == {"0", "5"}
+    table.upsert(ends.withColumn("text", F.lit("new")))
+    table.compact()
+    assert len(table.version().parts) == 6
+    assert ranges_of(before ^ set(table.read().inputFiles())) == {"0", "5"}
+    assert [row.text for row in sorted(table.read().collect())] == ["new", *["old"] * 4, "new"]
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     shared = Path(runtime.shared_folder(spark).removeprefix("file:"))
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
@@ -80,6 +107,17 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_without_the_setting_always_gets_the_same_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: f"{chosen[0]}/1234" if chosen else None,
+        setCheckpointDir=chosen.append,
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w/"})
+    assert [runtime.shared_folder(session) for _ in range(2)] == ["file:/w/crashlens"] * 2
+
+
 def test_an_oversized_collect_fails_instead_of_truncating(spark):
     assert len(runtime.collect_bounded(spark.range(5), 5, "things")) == 5
     with pytest.raises(ValueError, match="more than 4 things"):
