@@ -1,13 +1,15 @@
 """CSV deliveries, in which every file has its own header and column order.
 
 Spark's CSV reader binds all files by the positions of a single header, and would put values into
-the wrong columns here. So files are read as text, large ones by many tasks, and each line is joined
-to the header of its own file. The resulting *headed lines* have the columns ``file_name``,
-``header``, ``names`` (the header's fields) and ``line_text``.
+the wrong columns here. So files are read as text, and each line gets the header of its own file.
+The resulting *headed lines* have the columns ``file_name``, ``header``, ``names`` (the header's
+fields) and ``line_text``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,12 +24,75 @@ from crashlens.sources.paths import folder_depth
 
 MAX_COLUMNS = 10_000
 
-# Room for some three million files. That is worth broadcasting, to spare shuffling their text.
-FILE_LIST_LIMIT_BYTES = 512 * 2**20
+# One task reads a file of up to this size whole. A compressed one may unfold to 32 times its size.
+WHOLE_FILE_BYTES = 32 * 2**20
+_COMPRESSED = r"\.(gz|bz2|zst|zstd|lz4|snappy|deflate)$"
+_COMPRESSION_RATIO = 32
+
+_HEADED_COLUMNS = ("file_name", "header", "names", "line_text")
+
+
+def file_name(path: Column, depth: int) -> Column:
+    """The part of a URI below the delivery folder, which lies ``depth`` levels deep."""
+    below = F.regexp_replace(path, rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
+def read_headed_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """The headed lines of a file, of all files in and below a folder, or of a pattern."""
+    return read_headed_files(spark, [str(path)], folder_depth(spark, str(path)), sep)
+
+
+def read_headed_files(
+    spark: SparkSession, patterns: Sequence[str], depth: int, sep: str = ","
+) -> DataFrame:
+    """The headed lines of the files that ``patterns`` name, ``depth`` folders deep.
+
+    The task that reads a small file hands the header to its lines, so the file is read once and
+    nothing is joined. Only large files, which many tasks share, have their headers looked up.
+    """
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    unfolds = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _COMPRESSION_RATIO)
+    is_small = size * unfolds.otherwise(1) <= WHOLE_FILE_BYTES
+    whole = spark.read.text(list(patterns), wholetext=True, recursiveFileLookup=True)
+    small = whole.where(is_small).select(file_name(path, depth).alias("file_name"), "value")
+    large = spark.read.text(list(patterns), recursiveFileLookup=True).where(~is_small)
+    lines = _head_whole_files(small, sep)
+    return lines if large.isEmpty() else lines.union(_head_split_files(large, depth, sep))
+
+
+def head_numbered_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """Headed lines from a table of ``file_name``, ``line_no`` and ``line_text``."""
+    first_lines = lines.where(F.col("line_no") == 1)
+    headers = first_lines.select("file_name", F.col("line_text").alias("header"))
+    return _attach_headers(lines, headers, "file_name", sep)
+
+
+def _head_whole_files(files: DataFrame, sep: str) -> DataFrame:
+    text = F.ltrim(F.col("value"), F.lit("\N{BYTE ORDER MARK}"))
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    return (
+        files.select("file_name", F.split(text, "\n").alias("lines"))
+        .withColumn("header", F.col("lines")[0])
+        .withColumn("names", _header_names(sep))
+        .withColumn("line_text", F.explode_outer("lines"))
+        .select(*_HEADED_COLUMNS)
+    )
+
+
+def _head_split_files(text: DataFrame, depth: int, sep: str) -> DataFrame:
+    located = _locate_lines(text)
+    headers = (
+        _in_read_order(located.where(F.col("block") == 0))
+        .groupBy("path")
+        .agg(F.min_by("line_text", "order").alias("header"))
+        .withColumn("file_name", file_name(F.col("path"), depth))
+    )
+    return _attach_headers(located, headers, "path", sep).select(*_HEADED_COLUMNS)
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Give each line of a batch or streaming text source its ``path`` and its block's offset."""
+def _locate_lines(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -39,57 +104,29 @@ def _in_read_order(located: DataFrame) -> DataFrame:
     return located.withColumn("order", F.monotonically_increasing_id())
 
 
-def _file_name(depth: int) -> Column:
-    """The part of ``path`` below the delivery folder, which lies ``depth`` levels deep."""
-    below = F.regexp_replace("path", rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+def _header_names(sep: str) -> Column:
+    fields = F.when(F.col("header") != "", split_fields(F.col("header"), sep))
+    return F.transform(fields, lambda field: F.coalesce(field_value(field), F.lit("")))
 
 
 def _attach_headers(lines: DataFrame, headers: DataFrame, file_key: str, sep: str) -> DataFrame:
     """Give each line its file's header, if at all possible without shuffling the lines.
 
-    Files are many and their headers long but mostly alike. So a file's entry only names its
-    layout, which keeps the list of millions of files small enough to broadcast.
+    Headers are long but mostly alike, so a file's entry only names its layout.
     """
-    fields = F.when(F.col("header") != "", split_fields(F.col("header"), sep))
-    names = F.transform(fields, lambda field: F.coalesce(field_value(field), F.lit("")))
     headers = materialize(headers.withColumn("layout", F.xxhash64("header")))
-    layouts = headers.select("layout", "header").distinct().withColumn("names", names)
-    lines = lookup_join(lines, headers.drop("header"), [file_key], FILE_LIST_LIMIT_BYTES)
+    layouts = headers.select("layout", "header").distinct().withColumn("names", _header_names(sep))
+    lines = lookup_join(lines, headers.drop("header"), [file_key])
     return lookup_join(lines, layouts, ["layout"]).drop("layout")
 
 
-def head_file_lines(located: DataFrame, depth: int, sep: str = ",") -> DataFrame:
-    """Headed lines from the ``locate_lines`` of whole files, ``depth`` folders deep."""
-    headers = (
-        _in_read_order(located.where(F.col("block") == 0))
-        .groupBy("path")
-        .agg(F.min_by("line_text", "order").alias("header"))
-        .withColumn("file_name", _file_name(depth))
-    )
-    return _attach_headers(located, headers, "path", sep).drop("path", "block")
-
-
-def head_numbered_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """Headed lines from a table of ``file_name``, ``line_no`` and ``line_text``."""
-    first_lines = lines.where(F.col("line_no") == 1)
-    headers = first_lines.select("file_name", F.col("line_text").alias("header"))
-    return _attach_headers(lines, headers, "file_name", sep)
-
-
-def read_headed_lines(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """The headed lines of a file, of all files in and below a folder, or of a pattern."""
-    located = locate_lines(spark.read.text(str(path), recursiveFileLookup=True))
-    return head_file_lines(located, folder_depth(spark, str(path)), sep)
-
-
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Files as a table of ``file_name``, ``line_no`` from 1 and ``line_text``.
 
     Each block of a file is numbered by its own task and shifted by the lines of earlier blocks.
     """
     text = spark.read.text(str(path), recursiveFileLookup=True)
-    lines = materialize(_in_read_order(locate_lines(text)))
+    lines = materialize(_in_read_order(_locate_lines(text)))
     through_block = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
     blocks = (
         lines.groupBy("path", "block")
@@ -97,7 +134,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .select(
             "path",
             "block",
-            _file_name(folder_depth(spark, str(path))).alias("file_name"),
+            file_name(F.col("path"), folder_depth(spark, str(path))).alias("file_name"),
             (through_block - F.col("last")).alias("shift"),
         )
     )

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import cleaning, csv_records
+from crashlens.operators.counting import sum_by
 from crashlens.rules import FACTOR_GROUPS, STUDY_YEAR, VEHICLE_RULES, FactorGroups, VehicleRules
-from crashlens.runtime import cached, scratch_folder
-from crashlens.sources.csv_files import head_file_lines, locate_lines
-from crashlens.sources.paths import folder_depth
+from crashlens.runtime import cached, collect_bounded, scratch_folder
+from crashlens.sources.csv_files import file_name, read_headed_files
+from crashlens.sources.paths import escape_glob, folder_depth
 from crashlens.sources.stored import StoredTable
-from crashlens.streaming.runner import MAX_BATCH_BYTES, run_stream
+from crashlens.streaming.runner import batch_files, run_stream
+
+# A backlog is worked off in micro-batches of at most this many files.
+MAX_BATCH_FILES = 20_000
 
 _LOG_SCHEMA = "file_name string, record_count bigint, scoped_rows bigint, clean_rows bigint"
 
@@ -24,22 +31,32 @@ def watch_deliveries(
     every: str | None = None,
     factor_groups: FactorGroups = FACTOR_GROUPS,
     vehicle_rules: VehicleRules = VEHICLE_RULES,
+    delivered_name: Callable[[Column], Column] = lambda name: name,
 ) -> DataFrame:
     """Clean each new CSV file at ``path`` once, and return the log of all loads.
 
     Cleaned records are appended to the table ``clean`` in ``folder``, and each file's counts to
-    ``log``. A restart with the same folder loads only the files not yet loaded. Files must appear
-    whole, for instance by being renamed into place.
+    ``log``, empty files included. A restart with the same folder loads only the files not yet
+    loaded. Files must appear whole, for instance by being renamed into place.
+
+    A sender may cut a large file into pieces, each with the header. ``delivered_name`` then turns
+    a piece's name into the file's, under which it is stored and logged.
     """
     folder = folder or scratch_folder(spark, "deliveries")
     table = StoredTable(spark, f"{folder}/clean")
     log = StoredTable(spark, f"{folder}/log", _LOG_SCHEMA)
     depth = folder_depth(spark, str(path))
 
-    def load(located: DataFrame, batch_id: int) -> None:
-        lines = csv_records.collision_records(head_file_lines(located, depth)).select(
-            "file_name", csv_records.is_record().alias("is_record"), *csv_records.COLLISION_HEADERS
+    def load(_: DataFrame, batch_id: int) -> None:
+        files = batch_files(spark, folder, batch_id)
+        uris = collect_bounded(files, MAX_BATCH_FILES, "files in one batch")
+        headed = read_headed_files(spark, [escape_glob(unquote(uri)) for (uri,) in uris], depth)
+        lines = csv_records.collision_records(headed).select(
+            delivered_name(F.col("file_name")).alias("file_name"),
+            csv_records.is_record().alias("is_record"),
+            *csv_records.COLLISION_HEADERS,
         )
+        names = files.select(delivered_name(file_name(F.col("path"), depth)).alias("file_name"))
         with cached(lines):
             clean = cleaning.clean(lines, factor_groups, year)
             clean = cleaning.classify_vehicles(clean, vehicle_rules)
@@ -49,9 +66,10 @@ def watch_deliveries(
                 F.count_if(cleaning.in_scope(year)).alias("scoped_rows"),
                 F.count_if(cleaning.is_clean(factor_groups, year)).alias("clean_rows"),
             )
-            log.append(loads, batch_id)
+            log.append(names.distinct().join(loads, "file_name", "left").fillna(0), batch_id)
 
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    located = locate_lines(reader.text(str(path), recursiveFileLookup=True))
-    run_stream(spark, located.writeStream.foreachBatch(load), folder, every)
-    return log.read()
+    reader = spark.readStream.option("maxFilesPerTrigger", MAX_BATCH_FILES)
+    arrivals = reader.text(str(path), recursiveFileLookup=True)
+    run_stream(spark, arrivals.writeStream.foreachBatch(load), folder, every)
+    # Pieces that arrived in different batches were logged by each of them.
+    return sum_by(log.read(), ["file_name"], ["record_count", "scoped_rows", "clean_rows"])

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlens.runtime import is_single_machine
@@ -49,6 +50,16 @@ def run_stream(
         query.stop()
 
 
+def batch_files(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The ``path`` of every file in one micro-batch of a stateless file stream, as a URI.
+
+    A file without bytes gives the batch no row, so this reads the list in the stream's checkpoint.
+    """
+    listing = f"{escape_glob(str(folder))}/checkpoint/sources/0/{{{batch_id},{batch_id}.compact}}"
+    entries = spark.read.schema("path string, batchId bigint").json(listing)
+    return entries.where(F.col("batchId") == batch_id).select("path")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a stream copies them.

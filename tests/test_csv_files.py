@@ -14,13 +14,14 @@ from crashlens.plans.deliveries_sql import WITH_DELIVERED_STAGES
 from crashlens.plans.reports_sql import ALL_REPORTS_OF_CLEAN
 from crashlens.sources import csv_files
 from crashlens.sources.stored import StoredTable
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.datasets import csv_lines, delivered_files, odd_files, record, write_files
 
 
 @pytest.fixture
-def small_blocks(spark):
-    """Cut every file into many blocks, as happens to large ones."""
+def small_blocks(spark, monkeypatch):
+    """Cut all but the tiniest files into many blocks, as happens to large ones."""
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1500)
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -51,6 +52,19 @@ def test_delivered_files(spark, medium_dir, tmp_path):
     assert_matches_sql(reports, medium_dir, WITH_DELIVERED_STAGES + ALL_REPORTS_OF_CLEAN)
 
 
+def test_a_delivery_is_read_once_and_joined_to_nothing(spark, medium_dir, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(entry.getBytesRead() for entry in statistics)
+
+    path = write_files(tmp_path, delivered_files(medium_dir))
+    before = bytes_read()
+    loaded = deliveries.load_delivery(spark, path)
+    assert loaded.toArrow()
+    assert bytes_read() - before == sum(file.stat().st_size for file in tmp_path.iterdir())
+    assert "Exchange" not in plan_of(loaded)
+
+
 def test_every_block_of_a_file_gets_its_header(spark, tmp_path, small_blocks):
     files = odd_files() | {"march/standard.csv": csv_lines([record()], ["vehicle", "date_text"])}
     loaded = deliveries.load_delivery(spark, write_files(tmp_path, files))
@@ -109,9 +123,10 @@ def test_each_checked_line_lands_in_one_place(spark, tmp_path):
     files = odd_files()
     lines = csv_files.read_numbered_lines(spark, write_files(tmp_path / "in", files))
     bad = deliveries.quarantine_lines(lines, tmp_path / "out")
-    (commit,) = StoredTable(spark, tmp_path / "out").current()
+    (part,) = StoredTable(spark, tmp_path / "out").version().parts
     accepted, quarantined = (
-        spark.read.parquet(f"{commit.path}/status={name}") for name in ("accepted", "quarantined")
+        spark.read.parquet(f"{tmp_path}/out/{part.name}/status={name}")
+        for name in ("accepted", "quarantined")
     )
     assert_same_rows(quarantined, rows_of(bad))
     assert accepted.where(F.isnotnull("reason")).isEmpty()

@@ -3,10 +3,12 @@
 import itertools
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.models.logistic import LogisticModel
 from crashlens.plans import updates, updates_sql
@@ -83,6 +85,24 @@ def test_batches_and_stops_do_not_matter(in_three_deliveries, odd_dir, job, sql)
     assert_matches_sql(in_three_deliveries(job), odd_dir, sql)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (updates.merge_amendments, updates_sql.MERGE_AMENDMENTS),
+        (updates.refresh_severity_counts, updates_sql.REFRESH_SEVERITY_COUNTS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_second_update_does_not_scan_the_register(spark, odd_dir, tmp_path, job, sql):
+    collisions = pq.read_table(f"{odd_dir}/collisions.parquet").to_pylist()
+    data_dir, folder = datasets.write_tables(tmp_path, collisions=collisions), tmp_path / "job"
+    job(spark, data_dir, folder=folder)
+    datasets.write_odd_tables(tmp_path)
+    # Corrupted on purpose for this test: any scan of the register would now fail.
+    (tmp_path / "collisions.parquet").write_text("not Parquet")
+    assert_matches_sql(job(spark, data_dir, folder=folder), odd_dir, sql)
+
+
 def test_each_message_is_cleaned_or_quarantined_once(spark, in_three_deliveries, odd_dir, tmp_path):
     clean = in_three_deliveries(feed.stream_clean_messages)
     assert_matches_sql(clean, odd_dir, feed_sql.STREAM_CLEAN_MESSAGES)
@@ -103,7 +123,7 @@ def test_each_usable_message_is_scored_once(spark, in_three_deliveries, odd_dir,
     chances = brute_force.Regression(train).probabilities(usable)[:, 1].tolist()
     flags = [int(chance > 0.48) for chance in chances]
     assert_same_rows(scores, zip(usable.message_id, usable.collision_id, chances, flags), 1e-5)
-    assert len(StoredTable(spark, tmp_path / "job" / "model").commits()) == 1
+    assert StoredTable(spark, tmp_path / "job" / "model").last_number() == 0
     assert LogisticModel.load(spark, tmp_path / "job" / "model").classes == [0, 1]
 
 
@@ -166,3 +186,27 @@ def test_each_csv_file_is_loaded_once(spark, odd_dir, tmp_path, stop_at_write):
     clean = StoredTable(spark, f"{folder}/clean").read()
     expected_clean = f"{WITH_DELIVERED_STAGES} SELECT {', '.join(clean.columns)} FROM clean"
     assert_matches_sql(clean, odd_dir, expected_clean)
+
+
+def test_the_stored_log_has_one_row_per_delivered_file(spark, tmp_path):
+    lines = datasets.csv_lines([datasets.record()])
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+    whole_name = partial(F.substring_index, delim="#", count=1)
+    for files in ({"a.csv#1": lines, "a.csv#2": lines, "b [1].csv": []}, {"c.csv": []}):
+        path = datasets.write_files(inbox, files)
+        watch_deliveries(spark, path, folder=folder, delivered_name=whole_name)
+    log, clean = (StoredTable(spark, f"{folder}/{name}").read() for name in ("log", "clean"))
+    assert_same_rows(log, [("a.csv", 2, 2, 2), ("b [1].csv", 0, 0, 0), ("c.csv", 0, 0, 0)])
+    assert_same_rows(clean.select("file_name"), [("a.csv",)] * 2)
+
+
+def test_files_are_still_loaded_once_after_spark_compacts_their_list(spark, tmp_path):
+    lines, folder = datasets.csv_lines([datasets.record()]), str(tmp_path / "job")
+    spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    try:
+        for name in "abc":
+            path = datasets.write_files(tmp_path / "inbox", {name: lines})
+            log = watch_deliveries(spark, path, folder=folder)
+    finally:
+        spark.conf.unset("spark.sql.streaming.fileSource.log.compactInterval")
+    assert_same_rows(log, [(name, 1, 1, 1) for name in "abc"])
