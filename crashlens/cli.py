@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from crashlens.models.settings import Settings
 from crashlens.plans import (
     associations,
     deliveries,
@@ -47,6 +49,7 @@ _INPUTS = {
 _OPTIONS = {
     "year": (int, "the year to study (default: %(default)s)"),
     "folder": (str, "where the job keeps its tables (default: a new scratch folder)"),
+    "clean_folder": (str, "where clean_collisions stores, and other jobs read, the cleaned table"),
     "every": (str, "keep running, and look for input at this interval, such as '1 minute'"),
 }
 
@@ -77,17 +80,29 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
                 command.add_argument(key, help=_INPUTS[key])
             elif key in _OPTIONS:
                 kind, text = _OPTIONS[key]
-                command.add_argument(f"--{key}", type=kind, default=parameter.default, help=text)
+                _add_option(command, key, kind, parameter.default, text)
+            elif key == "settings":
+                for setting in fields(Settings):
+                    text = f"{setting.metadata['meaning']} (default: %(default)s)"
+                    _add_option(command, setting.name, type(setting.default), setting.default, text)
         command.add_argument("--rows", type=int, default=100, help="how many rows to print")
         command.add_argument("--output", help="write Parquet below this folder instead of printing")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print or write its results."""
-    jobs = find_jobs()
+def _add_option(
+    command: argparse.ArgumentParser, name: str, kind: type, default: object, text: str
+) -> None:
+    command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help=text)
+
+
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    """Run one of ``jobs``, by default those on collisions, and print or write its results."""
+    jobs = jobs or find_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
     name, rows, output = (options.pop(key) for key in ("job", "rows", "output"))
+    if given := {s.name: options.pop(s.name) for s in fields(Settings) if s.name in options}:
+        options["settings"] = Settings(**given)
     spark = SparkSession.builder.appName(f"crashlens {name}").getOrCreate()
     results = jobs[name](spark, **options)
     for title, result in (results if isinstance(results, dict) else {name: results}).items():

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.models.logistic import THRESHOLD
+from crashlens.models.settings import DEFAULTS
 from crashlens.operators.evaluation import apply_threshold
 from crashlens.operators.joins import lookup_join
 
@@ -23,7 +23,7 @@ class RateModel:
     rates: DataFrame
     overall_rate: float
 
-    def score(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    def score(self, rows: DataFrame, threshold: float = DEFAULTS.threshold) -> DataFrame:
         """Add ``support``, ``probability`` and ``prediction``; new keys get the overall rate."""
         unseen = {"support": 0, "probability": self.overall_rate}
         return apply_threshold(lookup_join(rows, self.rates, self.keys).fillna(unseen), threshold)

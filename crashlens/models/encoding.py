@@ -55,18 +55,7 @@ class Encoding:
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
     ) -> Encoding:
         """Find all levels in one aggregation of rows that each stand for ``count`` rows."""
-        levels = level_sums(counts, categorical, ["count"])
-        return cls.from_level_counts(levels, columns, categorical)
-
-    @classmethod
-    def from_level_counts(
-        cls,
-        level_counts: DataFrame,
-        columns: Sequence[str] = FEATURES,
-        categorical: Sequence[str] = CATEGORICAL_FEATURES,
-    ) -> Encoding:
-        """Order levels that are already counted, by ``column_name`` and ``level``."""
-        wanted = level_counts.where(F.col("column_name").isin(*categorical) & F.isnotnull("level"))
+        wanted = level_sums(counts, categorical, ["count"]).where(F.isnotnull("level"))
         found = collect_bounded(wanted, MAX_LEVELS, "category levels")
         levels = {column: [] for column in categorical}
         for row in sorted(found, key=lambda row: (-row["count"], row["level"])):
@@ -95,6 +84,19 @@ class Encoding:
         """Which of a column's indicators a row sets, counted from 1; 0 for none."""
         return level_position(column, self.levels[column][:-1])
 
+    def first_input(self, column: str) -> int:
+        """Where a column's slots begin in the vector."""
+        earlier = self.columns[: self.columns.index(column)]
+        return sum(self.indicator_count(c) if c in self.levels else 1 for c in earlier)
+
+    def input_position(self, column: str) -> Column:
+        """The slot that holds a row's number or its indicator; -1 if it sets no indicator."""
+        if column not in self.levels:
+            return F.lit(self.first_input(column))
+        start = self.first_input(column)
+        slots = [-1, *range(start, start + self.indicator_count(column))]
+        return constant(slots, "array<int>")[self.indicator_position(column)]
+
     def unseen_levels(self) -> Column:
         """How many of a row's categorical columns hold a level that fitting did not see."""
         unseen = (level_position(column, seen) == 0 for column, seen in self.levels.items())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlens.models.encoding import FEATURES, Encoding
 from crashlens.models.logistic import LogisticModel, fit_logistic
+from crashlens.models.settings import DEFAULTS, Settings
 from crashlens.models.tree import Tree, fit_tree
 from crashlens.operators.sampling import TEST, TRAIN, attach_class_weights, class_counts
 from crashlens.runtime import materialize, run_together
@@ -24,8 +25,9 @@ class Experiment:
     fitting to the rows. ``keep`` names further columns to tell cells apart by.
     """
 
-    def __init__(self, rows: DataFrame, keep: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()):
         self.rows = rows
+        self.settings = settings
         cells = materialize(rows.groupBy(*FEATURES, "label", "split", *keep).count())
         self.class_counts = class_counts(cells, "label", "count")
         self.cells = attach_class_weights(cells, "label", self.class_counts)
@@ -44,15 +46,16 @@ class Experiment:
 
     def tree(self) -> Tree:
         """Fit the unweighted decision tree."""
-        return fit_tree(self.train, self.encoding)
+        return fit_tree(self.train, self.encoding, self.settings)
 
     def regression(self, multinomial: bool = False) -> LogisticModel:
         """Fit the class-weighted logistic regression."""
-        return fit_logistic(self.train, self.encoding, multinomial=multinomial)
+        return fit_logistic(self.train, self.encoding, self.settings, multinomial)
 
     def both_models(self) -> dict[str, Tree | LogisticModel]:
         """Fit tree and regression side by side."""
-        fits = [partial(fit, self.train, self.encoding) for fit in (fit_tree, fit_logistic)]
+        arguments = self.train, self.encoding, self.settings
+        fits = [partial(fit, *arguments) for fit in (fit_tree, fit_logistic)]
         tree, regression = run_together(self.rows.sparkSession, fits)
         return {"decision_tree": tree, "logistic_regression": regression}
 

@@ -4,28 +4,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.literals import constant
 from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding
 from crashlens.models.persistence import load_document, save_document
 from crashlens.models.scorecard import add_linear_scores
+from crashlens.models.settings import DEFAULTS, Settings
+from crashlens.models.term_layout import TermLayout
 from crashlens.operators.evaluation import apply_threshold
+from crashlens.operators.joins import local_lookup
 from crashlens.operators.sampling import MAX_CLASSES
 from crashlens.runtime import collect_bounded, materialize, run_together, task_count
 
-PENALTY = 1.0
-THRESHOLD = 0.48
-MAX_ITERATIONS = 150
-
 # The fewest cells worth a task, and the most: at 1 KB of terms each, these fill 200 MB.
 _CELLS_PER_TASK = (16_000, 200_000)
 
@@ -34,13 +31,15 @@ _CELLS_PER_TASK = (16_000, 200_000)
 class LogisticModel:
     """For each class after the first, its log-odds against the first.
 
-    ``coefficients`` apply to the unscaled terms, by slot.
+    ``coefficients`` apply to the unscaled ``terms``, each given by the positions of its inputs.
+    Any other term did not vary in training, and has coefficient 0.
     """
 
     encoding: Encoding
-    degree: int
+    settings: Settings
     classes: Sequence[int]
     intercepts: Sequence[float]
+    terms: Sequence[Sequence[int]]
     coefficients: Sequence[Sequence[float]]
 
     @property
@@ -50,19 +49,23 @@ class LogisticModel:
             return self.intercepts[0]
         return math.inf if self.classes[0] else -math.inf
 
-    def coefficient(self, slot: Column) -> Column:
-        """The coefficient of a 0/1 model for the term in ``slot``."""
-        slopes = list(self.coefficients[0]) if self.coefficients else []
-        return F.zeroifnull(F.get(constant(slopes, "array<double>"), slot))
+    def describe_terms(self, cells: DataFrame) -> DataFrame:
+        """Every slot's statistics over ``cells``, with the ``coefficient`` of a 0/1 model."""
+        degree = self.settings.degree
+        slots = pa.array([polynomial.slot_of(term, degree) for term in self.terms], pa.int32())
+        slopes = pa.array(self.coefficients[0] if self.coefficients else [], pa.float64())
+        fitted = local_lookup(cells.sparkSession, pa.table({"slot": slots, "coefficient": slopes}))
+        statistics = polynomial.term_statistics(cells, self.encoding, degree)
+        return statistics.join(fitted, "slot", "left").fillna(0, "coefficient")
 
-    def score(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``log_odds`` and ``probability`` of class 1 against 0, and the ``prediction``."""
         if len(self.classes) > 1:
             scored = self._with_log_odds(rows, ["log_odds"])
         else:
             scored = rows.withColumn("log_odds", F.lit(self.intercept))
-        probability = 1 / (1 + F.exp(-F.col("log_odds")))
-        return apply_threshold(scored.withColumn("probability", probability), threshold)
+        scored = scored.withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
+        return apply_threshold(scored, self.settings.threshold)
 
     def probabilities(self, rows: DataFrame, names: Mapping[int, str]) -> DataFrame:
         """Add each class's probability under its name; a class not trained on gets 0."""
@@ -79,27 +82,24 @@ class LogisticModel:
 
     def _with_log_odds(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         slopes = dict(zip(names, self.coefficients, strict=True))
-        return add_linear_scores(rows, self.encoding, self.degree, slopes).withColumns(
+        return add_linear_scores(rows, self.encoding, self.terms, slopes).withColumns(
             {name: F.col(name) + intercept for name, intercept in zip(names, self.intercepts)}
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model together with its encoding, replacing an earlier one."""
+        """Store the model together with its encoding and settings, replacing an earlier one."""
         save_document(spark, folder, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LogisticModel:
         """The model last saved in ``folder``."""
         document = load_document(spark, folder)
-        return cls(**{**document, "encoding": Encoding(**document["encoding"])})
+        encoding, settings = document.pop("encoding"), document.pop("settings")
+        return cls(Encoding(**encoding), Settings(**settings), **document)
 
 
 def fit_logistic(
-    cells: DataFrame,
-    encoding: Encoding,
-    degree: int = polynomial.DEGREE,
-    penalty: float = PENALTY,
-    multinomial: bool = False,
+    cells: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS, multinomial: bool = False
 ) -> LogisticModel:
     """Fit to cells that each stand for ``count`` rows of one ``weight`` and integer ``label``.
 
@@ -108,46 +108,49 @@ def fit_logistic(
     has slopes for each of any number of classes. A single class gets probability 1, as does class
     0 without rows.
     """
-    return fit_logistic_path(cells, encoding, degree, [penalty], multinomial)[0]
+    return fit_logistic_path(cells, encoding, settings, [settings.penalty], multinomial)[0]
 
 
 def fit_logistic_path(
     cells: DataFrame,
     encoding: Encoding,
-    degree: int,
+    settings: Settings,
     penalties: Sequence[float],
     multinomial: bool = False,
 ) -> list[LogisticModel]:
     """``fit_logistic`` for each of ``penalties``, sharing the expanded terms."""
     summary = _TrainingSummary.of(cells, encoding)
-    classes = summary.classes
-    if len(classes) < 2:
-        return [LogisticModel(encoding, degree, classes or [0], [], []) for _ in penalties]
+    classes, variants = summary.classes, [replace(settings, penalty=p) for p in penalties]
+    # Terms that never vary are left out: rounding could give them a tiny spread to be divided by.
+    layout = TermLayout(cells, encoding, settings.degree, summary.varies)
+    if len(classes) < 2 or not layout.terms:
+        odds = [math.log(mass / summary.masses[0]) for mass in summary.masses[1:]]
+        no_slopes = [[] for _ in odds]
+        return [LogisticModel(encoding, v, classes or [0], odds, [], no_slopes) for v in variants]
 
     class_index = F.array_position(F.lit(classes), F.col("label")) - 1
     tasks = task_count(cells.sparkSession, summary.cells, *_CELLS_PER_TASK)
-    examples = polynomial.expand(cells.repartition(tasks, *encoding.columns), encoding, degree)
+    examples = layout.expand(cells.repartition(tasks, *encoding.columns))
     mass = F.col("count") * F.col("weight")
-    examples = examples.select("terms", class_index.alias("label"), mass.alias("mass"))
-    examples = _without_constant_terms(examples, encoding, degree, summary.constant_columns)
     # Each fit reads its input twice before it keeps a copy, and would expand it each time.
-    examples = materialize(examples)
+    examples = materialize(examples.select("terms", class_index.alias("label"), mass.alias("mass")))
 
-    def fit(penalty: float) -> LogisticModel:
+    def fit(variant: Settings) -> LogisticModel:
         fitted = LogisticRegression(
             featuresCol="terms",
             weightCol="mass",
-            regParam=penalty * summary.penalty_correction,
-            maxIter=MAX_ITERATIONS,
+            regParam=variant.penalty * summary.penalty_correction,
+            maxIter=variant.max_iterations,
             family="multinomial" if multinomial else "binomial",
         ).fit(examples)
         intercepts = fitted.interceptVector.toArray()
         slopes = fitted.coefficientMatrix.toArray()
         if multinomial:
             intercepts, slopes = intercepts[1:] - intercepts[0], slopes[1:] - slopes[0]
-        return LogisticModel(encoding, degree, classes, intercepts.tolist(), slopes.tolist())
+        fitted_parts = intercepts.tolist(), layout.terms, slopes.tolist()
+        return LogisticModel(encoding, variant, classes, *fitted_parts)
 
-    return run_together(cells.sparkSession, (partial(fit, penalty) for penalty in penalties))
+    return run_together(cells.sparkSession, (partial(fit, variant) for variant in variants))
 
 
 @dataclass(frozen=True)
@@ -160,9 +163,13 @@ class _TrainingSummary:
 
     cells: int
     classes: list[int]
+    masses: list[float]
     constant_columns: set[str]
     penalty_correction: float
 
+    def varies(self, columns: Sequence[str]) -> bool:
+        return not self.constant_columns.issuperset(columns)
+
     @classmethod
     def of(cls, cells: DataFrame, encoding: Encoding) -> _TrainingSummary:
         mass = F.col("count") * F.col("weight")
@@ -180,6 +187,7 @@ class _TrainingSummary:
         return cls(
             cells=sum(row.cells for row in rows),
             classes=[row.label for row in rows],
+            masses=[row.mass for row in rows],
             constant_columns={
                 column
                 for i, column in enumerate(encoding.numeric)
@@ -187,17 +195,3 @@ class _TrainingSummary:
             },
             penalty_correction=cell_divisor / row_divisor if len(rows) > 1 else 1.0,
         )
-
-
-def _without_constant_terms(
-    examples: DataFrame, encoding: Encoding, degree: int, constant_columns: set[str]
-) -> DataFrame:
-    """Zero the terms that never vary: rounding could give them a tiny spread to be divided by."""
-    if not constant_columns:
-        return examples
-    varies = [
-        float(any(column not in constant_columns for column, _ in term))
-        for term in polynomial.terms(encoding, degree)
-    ]
-    mask = ElementwiseProduct(scalingVec=Vectors.dense(varies), inputCol="all", outputCol="terms")
-    return mask.transform(examples.withColumnRenamed("terms", "all")).drop("all")

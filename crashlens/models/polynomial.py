@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import TypeVar
 
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.literals import constant
 from crashlens.models.encoding import Encoding, Input
-from crashlens.runtime import constant_table
+from crashlens.models.settings import DEFAULTS
 
-DEGREE = 3
-
-# Fitting holds a few numbers per term in every task, which this keeps to some 100 MB.
-MAX_TERMS = 5_000_000
+DEGREE = DEFAULTS.degree
 
+T = TypeVar("T")
 Term = tuple[Input, ...]
 
 
@@ -26,22 +26,47 @@ def term_count(encoding: Encoding, degree: int = DEGREE) -> int:
     return math.comb(len(encoding.inputs) + degree, degree) - 1
 
 
-def terms(encoding: Encoding, degree: int = DEGREE) -> list[Term]:
-    """What each slot of ``expand`` multiplies: [x, y] gives x, xx, xxx, y, xy, xxy, yy, ..."""
-    if term_count(encoding, degree) > MAX_TERMS:
-        raise ValueError(
-            f"{len(encoding.inputs):,} inputs give more than {MAX_TERMS:,} terms of degree "
-            f"{degree}. Merge rare levels or lower the degree."
-        )
+def products(factors: Sequence[T], degree: int) -> Iterator[tuple[T, ...]]:
+    """All products in the order of their slots: [x, y] gives x, xx, xxx, y, xy, xxy, yy, ..."""
+    if degree > 0:
+        for position, last in enumerate(factors):
+            yield (last,)
+            yield from ((*rest, last) for rest in products(factors[: position + 1], degree - 1))
+
 
-    def extend(term: Term, inputs: list[Input]) -> Iterator[Term]:
-        for position, factor in enumerate(inputs):
-            longer = (factor, *term)
-            yield longer
-            if len(longer) < degree:
-                yield from extend(longer, inputs[: position + 1])
+def slot_of(positions: Sequence[T], degree: int) -> T:
+    """The slot of the product of the inputs at ascending ``positions``: numbers or NumPy arrays.
 
-    return list(extend((), encoding.inputs))
+    There are C(p + d, d) - 1 products of up to d inputs that all lie before position p.
+    """
+    slot = -1
+    for position, room in zip(reversed(positions), range(degree, 0, -1)):
+        ways = 1
+        for k in range(1, room + 1):
+            ways = ways * (position + k) // k
+        slot = slot + ways
+    return slot
+
+
+def named_slots(spark: SparkSession, encoding: Encoding, degree: int = DEGREE) -> DataFrame:
+    """Every ``slot`` with its ``term`` as text. There may be millions, so tasks generate them."""
+    # Factors are listed from the last input down; position -1 stands for no further factor.
+    factors = [f"factor_{number}" for number in range(degree)]
+    terms = spark.range(len(encoding.inputs)).toDF(factors[0])
+    for number in range(1, degree):
+        if number == 2:
+            terms = terms.repartition(spark.sparkContext.defaultParallelism, *factors[:2])
+        lower = F.sequence(F.lit(-1), factors[number - 1])
+        terms = terms.withColumn(factors[number], F.explode(lower))
+
+    def ways(factor: str, room: int) -> str:
+        rising = " * ".join(f"({factor} + {k})" for k in range(1, room + 1))
+        return f"{rising} div {math.factorial(room)}"
+
+    slot = F.expr(" + ".join(map(ways, factors, range(degree, 0, -1)))) - 1
+    names = constant([factor.name for factor in encoding.inputs], "array<string>")
+    term = F.concat_ws(" * ", *(F.get(names, F.col(f).cast("int")) for f in reversed(factors)))
+    return terms.select(slot.cast("int").alias("slot"), term.alias("term"))
 
 
 def term_name(term: Term) -> str:
@@ -49,15 +74,6 @@ def term_name(term: Term) -> str:
     return " * ".join(factor.name for factor in term)
 
 
-def required_levels(term: Term) -> dict[str, str] | None:
-    """The levels that a row needs for the term not to be 0; ``None`` if no row can have them."""
-    levels = {}
-    for column, level in term:
-        if level is not None and levels.setdefault(column, level) != level:
-            return None
-    return levels
-
-
 def input_vector(encoding: Encoding, name: str) -> Column:
     """A row's inputs as an MLlib vector that declares its size."""
     size = {"ml_attr": {"num_attrs": len(encoding.inputs)}}
@@ -120,9 +136,8 @@ def term_statistics(cells: DataFrame, encoding: Encoding, degree: int = DEGREE)
     divisor = mass - squared_mass / mass if rows else None
     sd = F.when(~is_constant, F.sqrt(deviation / divisor))
 
-    names = enumerate(map(term_name, terms(encoding, degree)))
     return (
-        constant_table(cells.sparkSession, names, "slot int, term string")
+        named_slots(cells.sparkSession, encoding, degree)
         .join(sums, "slot", "left")
         .select("slot", "term", "nonzero_rows", mean.alias("mean"), sd.alias("sd"))
         .fillna(0, ["nonzero_rows", "mean", "sd"])

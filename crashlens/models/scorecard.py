@@ -10,80 +10,94 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding
+from crashlens.operators.joins import local_lookup
 
 MAX_CARD_ROWS = 200_000
 
+# A score's name, and the numeric columns that a coefficient is multiplied by.
+Monomial = tuple[str, tuple[str, ...]]
+
+# For each monomial, its coefficient by the input positions of some categorical columns.
+Card = dict[Monomial, dict[tuple[int, ...], float]]
+
 
 def add_linear_scores(
     rows: DataFrame,
     encoding: Encoding,
-    degree: int,
+    terms: Sequence[Sequence[int]],
     slopes: Mapping[str, Sequence[float]],
     max_card_rows: int = MAX_CARD_ROWS,
 ) -> DataFrame:
-    """For each (name, slopes by slot), add the sum of slope times term. Works on streams too.
+    """For each (name, slope per term), add the sum of slope times term. Works on streams too.
 
-    If the levels have too many combinations for one card, there is a card for every ``degree``
-    columns instead, each with fewer rows than the model has terms.
+    If the levels have too many combinations for one card, each set of columns keeps a card of its
+    own, which lists only the combinations that the model has terms for.
     """
-    columns = tuple(encoding.levels)
-    cards = [_Card(encoding, columns)]
-    if math.prod(cards[0].shape) > max_card_rows and len(columns) > degree:
-        cards = [_Card(encoding, subset) for subset in combinations(columns, degree)]
-
-    for slot, term in enumerate(polynomial.terms(encoding, degree)):
-        if (levels := polynomial.required_levels(term)) is not None:
-            card = next(card for card in cards if levels.keys() <= card.positions.keys())
-            numbers = tuple(column for column, level in term if level is None)
-            for name, by_slot in slopes.items():
-                card.add((name, numbers), levels, by_slot[slot])
-
+    cards = _cards_by_columns(encoding, terms, slopes)
+    shape = [encoding.indicator_count(column) + 1 for column in encoding.levels]
+    if cards and math.prod(shape) <= max_card_rows:
+        tables = [_merged_table(encoding, cards, shape)]
+    else:
+        tables = [_own_table(columns, card) for columns, card in cards.items()]
+
+    scored = rows.withColumns({f"_at_{c}": encoding.input_position(c) for c in encoding.levels})
     summands = {name: ["0D"] for name in slopes}
-    scored = rows
-    for number, card in enumerate(cards):
-        labels = [f"_card_{number}_{i}" for i in range(len(card.coefficients))]
-        scored = card.join(scored, labels) if labels else scored
-        for label, (name, numbers) in zip(labels, card.coefficients):
-            summands[name].append(" * ".join(f"`{column}`" for column in (label, *numbers)))
+    for number, (positions, coefficients) in enumerate(tables):
+        labels = [f"_card_{number}_{i}" for i in range(len(coefficients))]
+        scored = _join_card(scored, positions, dict(zip(labels, coefficients.values())))
+        for label, (name, numbers) in zip(labels, coefficients):
+            summands[name].append(" * ".join([f"nvl({label}, 0D)", *(f"`{n}`" for n in numbers)]))
     sums = (F.expr(" + ".join(parts)).alias(name) for name, parts in summands.items())
     return scored.select(*rows.columns, *sums)
 
 
-class _Card:
-    """Coefficients by the indicator positions of some columns; position 0 is no indicator."""
-
-    def __init__(self, encoding: Encoding, columns: Sequence[str]):
-        self.encoding = encoding
-        self.positions = {
-            column: {level: i for i, level in enumerate(encoding.levels[column], start=1)}
-            for column in columns
-        }
-        self.shape = [encoding.indicator_count(column) + 1 for column in columns]
-        self.coefficients = defaultdict(lambda: np.zeros(self.shape))
-
-    def add(self, monomial: tuple, levels: Mapping[str, str], slope: float) -> None:
-        """Add ``slope`` wherever the ``levels`` hold, whatever the other columns are."""
-        where = tuple(
-            position[levels[column]] if column in levels else slice(None)
-            for column, position in self.positions.items()
-        )
-        self.coefficients[monomial][where] += slope
-
-    def join(self, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-        """Give each row its coefficients, as the columns ``labels``."""
-        line = F.lit(0).cast("bigint")
-        for column, size in zip(self.positions, self.shape):
-            line = line * size + self.encoding.indicator_position(column)
-        table = {label: values.ravel() for label, values in zip(labels, self.coefficients.values())}
-        table["_line"] = np.arange(math.prod(self.shape))
-        card = F.broadcast(rows.sparkSession.createDataFrame(pa.table(table)))
-        return rows.withColumn("_line", line).join(card, "_line", "left").drop("_line")
+def _join_card(rows: DataFrame, positions: dict, coefficients: dict) -> DataFrame:
+    if not positions:
+        return rows.withColumns({label: F.lit(float(c[0])) for label, c in coefficients.items()})
+    keys = {f"_at_{column}": values for column, values in positions.items()}
+    card = local_lookup(rows.sparkSession, pa.table(keys | coefficients))
+    return rows.join(card, list(keys), "left")
+
+
+def _cards_by_columns(
+    encoding: Encoding, terms: Sequence[Sequence[int]], slopes: Mapping[str, Sequence[float]]
+) -> dict[tuple[str, ...], Card]:
+    cards = defaultdict(lambda: defaultdict(lambda: defaultdict(float)))
+    for index, term in enumerate(terms):
+        factors = [(position, *encoding.inputs[position]) for position in term]
+        needed = {column: position for position, column, level in factors if level is not None}
+        numbers = tuple(column for _, column, level in factors if level is None)
+        for name, by_term in slopes.items():
+            cards[tuple(needed)][name, numbers][tuple(needed.values())] += by_term[index]
+    return cards
+
+
+def _own_table(columns: Sequence[str], card: Card) -> tuple[dict, dict]:
+    """The card's lines, as positions by column and coefficients by monomial."""
+    lines = sorted(set().union(*card.values()))
+    coefficients = {key: [found.get(line, 0.0) for line in lines] for key, found in card.items()}
+    return dict(zip(columns, np.array(lines, np.int32).T)), coefficients
+
+
+def _merged_table(
+    encoding: Encoding, cards: Mapping[tuple[str, ...], Card], shape: Sequence[int]
+) -> tuple[dict, dict]:
+    """The sum of all cards over every combination of levels. Each axis ends with no indicator."""
+    starts = {column: encoding.first_input(column) for column in encoding.levels}
+    sums = defaultdict(lambda: np.zeros(shape))
+    for columns, card in cards.items():
+        for monomial, found in card.items():
+            for line, slope in found.items():
+                at = dict(zip(columns, line))
+                where = (at[c] - start if c in at else slice(None) for c, start in starts.items())
+                sums[monomial][tuple(where)] += slope
+    axes = ([*range(start, start + size - 1), -1] for start, size in zip(starts.values(), shape))
+    grids = (grid.ravel().astype(np.int32) for grid in np.meshgrid(*axes, indexing="ij"))
+    return dict(zip(starts, grids)), {key: values.ravel() for key, values in sums.items()}

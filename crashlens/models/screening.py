@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.functions.literals import constant
+from crashlens.functions.literals import constant_map
 from crashlens.functions.statistics import gini_gain
-from crashlens.models.encoding import CATEGORICAL_FEATURES, FEATURES, Encoding
+from crashlens.models.encoding import CATEGORICAL_FEATURES, FEATURES, index_levels
 from crashlens.operators.counting import grand_total, level_sums
 from crashlens.operators.independence import chi_square_tests
 from crashlens.operators.ranking import top_k_per_group
@@ -27,13 +29,10 @@ def input_histograms(clean: DataFrame) -> DataFrame:
     levels = materialize(
         level_sums(marginals, FEATURES, ["count", "hits"]).where(F.isnotnull("level"))
     )
-    names = [slot.name for slot in Encoding.from_level_counts(levels).inputs]
-
     is_number = F.col("column_name").isin(numeric)
     feature = F.concat_ws("=", "column_name", F.when(~is_number, F.col("level")))
-    slot = F.array_position(constant(names, "array<string>"), feature).cast("int") - 1
     value = F.when(is_number, F.col("level").cast("double")).otherwise(1.0)
-    present = levels.withColumns({"slot": slot, "feature": feature, "value": value})
+    present = _with_slots(levels).withColumns({"feature": feature, "value": value})
     one_column = levels.where(F.col("column_name") == FEATURES[0])
     absent = present.where(~is_number).withColumns(
         {
@@ -42,7 +41,24 @@ def input_histograms(clean: DataFrame) -> DataFrame:
             "hits": grand_total(one_column, "hits") - F.col("hits"),
         }
     )
-    return present.union(absent).where(F.col("slot") >= 0).drop("column_name", "level")
+    return present.union(absent).drop("column_name", "level")
+
+
+def _with_slots(levels: DataFrame) -> DataFrame:
+    """The counted levels that have an input, with its ``slot``. No level is collected."""
+    sizes = dict(levels.groupBy("column_name").count().collect())
+    widths = {
+        name: max(sizes.get(name, 0) - 1, 0) if name in CATEGORICAL_FEATURES else 1
+        for name in FEATURES
+    }
+    starts = dict(zip(FEATURES, accumulate(widths.values(), initial=0)))
+    column = F.col("column_name")
+    start, width = (constant_map(by_name, "string", "int")[column] for by_name in (starts, widths))
+    is_category = column.isin(*CATEGORICAL_FEATURES)
+    numbers = levels.where(~is_category).withColumn("level_index", F.lit(0))
+    indexed = index_levels(levels.where(is_category)).union(numbers)
+    slot = (start + F.col("level_index")).alias("slot")
+    return indexed.where(F.col("level_index") < width).select(*levels.columns, slot)
 
 
 def chi_square_by_input(clean: DataFrame) -> DataFrame:

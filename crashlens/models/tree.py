@@ -7,25 +7,23 @@ import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.literals import constant, constant_map
-from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding, level_position
 from crashlens.models.polynomial import Term
+from crashlens.models.settings import DEFAULTS, Settings
+from crashlens.models.term_layout import Shape, TermLayout
 from crashlens.operators.counting import level_sums
 from crashlens.operators.evaluation import apply_threshold
-from crashlens.operators.sampling import SEED
 from crashlens.runtime import collect_bounded, materialize, task_count
 
-MAX_DEPTH = 5
-MAX_BINS = 32
 ROOT = 1
 
 # Numeric features are clock times, of which a day has 1,440.
@@ -138,12 +136,7 @@ def _with_leaf(rows: DataFrame, splits: Mapping[int, Split]) -> DataFrame:
 
 
 def fit_tree(
-    cells: DataFrame,
-    encoding: Encoding,
-    weighted: bool = False,
-    max_depth: int = MAX_DEPTH,
-    max_bins: int = MAX_BINS,
-    degree: int = polynomial.DEGREE,
+    cells: DataFrame, encoding: Encoding, settings: Settings = DEFAULTS, weighted: bool = False
 ) -> Tree:
     """Fit to cells that each stand for ``count`` rows of one 0/1 ``label`` and one ``weight``.
 
@@ -151,7 +144,7 @@ def fit_tree(
     merged again. What MLlib then sees is bounded by levels times bins, however many rows there
     are. Numeric features must not be negative.
     """
-    cuts = _cut_points(cells, encoding.numeric, max_bins)
+    cuts = _cut_points(cells, encoding.numeric, settings.max_bins)
     mass = F.col("count") * (F.col("weight") if weighted else 1.0)
     cells = cells.withColumn("mass", mass)
     binned = materialize(
@@ -159,34 +152,31 @@ def fit_tree(
         .groupBy(*encoding.columns, "label")
         .agg(F.sum("mass").alias("mass"))
     )
-    candidates = candidate_terms(encoding, degree)
+    layout = TermLayout(binned, encoding, settings.degree, partial(_splits_anew, encoding))
+    candidates = [tuple(encoding.inputs[position] for position in term) for term in layout.terms]
     splits = {}
     if candidates and (size := binned.count()) > 1:
         tasks = task_count(cells.sparkSession, size * len(candidates), *_VALUES_PER_TASK)
         keys = [*encoding.columns, "label"]
         ordered = binned.repartition(tasks, *keys).sortWithinPartitions(*keys)
-        examples = materialize(_examples(ordered, encoding, degree, candidates))
+        examples = materialize(_examples(layout.expand(ordered), candidates))
         # MLlib looks for thresholds in a sample of maxBins² rows. Allowing it enough bins makes it
         # read all cells, so it finds every cut point whatever the partitioning.
-        enough_bins = max(max_bins, math.isqrt(size) + 1)
+        enough_bins = max(settings.max_bins, math.isqrt(size) + 1)
         fitted = DecisionTreeClassifier(
-            weightCol="mass", maxDepth=max_depth, maxBins=enough_bins, seed=SEED
+            weightCol="mass", maxDepth=settings.max_depth, maxBins=enough_bins, seed=settings.seed
         ).fit(examples)
-        splits = _read_splits(fitted._java_obj.rootNode(), list(candidates.values()), cuts)
+        splits = _read_splits(fitted._java_obj.rootNode(), candidates, cuts)
     return Tree(_count_nodes(cells, splits), splits)
 
 
-def candidate_terms(encoding: Encoding, degree: int) -> dict[int, Term]:
-    """By slot, the terms that can split rows in a way that no simpler term can.
+def _splits_anew(encoding: Encoding, shape: Shape) -> bool:
+    """Whether terms of this shape can split rows in a way that no simpler term can.
 
     Two indicators of one column give 0 or repeat one of them. A product of several time inputs
     rises with the time of day, so cutting it is the same as cutting a single one.
     """
-    return {
-        slot: term
-        for slot, term in enumerate(polynomial.terms(encoding, degree))
-        if len({None if level is None else column for column, level in term}) == len(term)
-    }
+    return len({column if column in encoding.levels else None for column in shape}) == len(shape)
 
 
 def _cut_points(cells: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
@@ -213,18 +203,15 @@ def _bin_of(column: str, cuts: Sequence[float]) -> Column:
     return F.array_size(below)
 
 
-def _examples(
-    binned: DataFrame, encoding: Encoding, degree: int, candidates: Mapping[int, Term]
-) -> DataFrame:
+def _examples(expanded: DataFrame, candidates: Sequence[Term]) -> DataFrame:
     """MLlib's input. Indicator products are declared binary, so it seeks no thresholds there."""
     attributes = defaultdict(list)
-    for index, term in enumerate(candidates.values()):
+    for index, term in enumerate(candidates):
         attributes["binary" if _number_in(term) is None else "numeric"].append({"idx": index})
     layout = {"ml_attr": {"attrs": attributes, "num_attrs": len(candidates)}}
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    slicer = VectorSlicer(inputCol="terms", outputCol="features", indices=list(candidates))
-    return slicer.transform(polynomial.expand(binned, encoding, degree)).select(
-        F.col("features").alias("features", metadata=layout),
+    return expanded.select(
+        F.col("terms").alias("features", metadata=layout),
         F.col("label").alias("label", metadata=two_classes),
         "mass",
     )

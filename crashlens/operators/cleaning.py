@@ -23,14 +23,14 @@ CATEGORY_COLUMNS = ("factor_group", "vehicle_class", "month", "hour", "day_part"
 CLEAN_COLUMNS = (*ANALYSIS_COLUMNS, *CATEGORY_COLUMNS, "fractional_hour", "severity")
 
 
-def _ends_in_year(year: int | None) -> Column:
+def ends_in_year(year: int | None) -> Column:
     """A test on the raw text, which Parquet can apply and which spares parsing other years."""
     return F.lit(True) if year is None else F.col("date_text").endswith(f"/{year:04d}")
 
 
 def in_scope(year: int | None = STUDY_YEAR) -> Column:
     """Whether a record has a valid date in ``year``; ``None`` stands for any year."""
-    return _ends_in_year(year) & parsing.is_date(F.col("date_text"))
+    return ends_in_year(year) & parsing.is_date(F.col("date_text"))
 
 
 def requirements(factor_groups: FactorGroups, year: int | None = STUDY_YEAR) -> dict[str, Column]:
@@ -38,7 +38,7 @@ def requirements(factor_groups: FactorGroups, year: int | None = STUDY_YEAR) ->
     factor = F.col("factor")
     return {
         "invalid_date": parsing.is_date(F.col("date_text")),
-        "other_year": _ends_in_year(year),
+        "other_year": ends_in_year(year),
         "invalid_time": parsing.is_time(F.col("time_text")),
         "null_persons": F.isnotnull("injured") & F.isnotnull("killed"),
         "null_factor": factor.isNotNull(),

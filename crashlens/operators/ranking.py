@@ -73,6 +73,12 @@ def running_totals(
     return ranged.join(offsets, ["_range", *by]).withColumns(before).drop("_range")
 
 
+def number_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """All rows, numbered from 1 in ``position`` by many tasks; ``order`` must have no ties."""
+    counted = running_totals(rows.withColumn("_rows", F.lit(1)), order, ["_rows"])
+    return counted.select((F.col("_rows_before") + 1).cast("int").alias("position"), *rows.columns)
+
+
 def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Add column ``name``: 1 plus the number of rows with a higher ``count``.
 

@@ -11,12 +11,13 @@ from crashlens.functions.categories import first_match
 from crashlens.runtime import collect_bounded
 
 SEED = 42
+TEST_PERCENT = 20
 TRAIN, TEST = "train", "test"
 MAX_CLASSES = 100
 
 
 def holdout(
-    rows: DataFrame, key: str | None, test_percent: int = 20, seed: int = SEED
+    rows: DataFrame, key: str | None, test_percent: int = TEST_PERCENT, seed: int = SEED
 ) -> DataFrame:
     """Add a ``bucket`` from 0 to 99, and a ``split`` that holds the highest buckets out.
 

@@ -7,7 +7,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.parsing import year_of
 from crashlens.functions.statistics import chi_square_2x2
 from crashlens.operators.cleaning import has_known_borough
 from crashlens.operators.counting import (
@@ -28,14 +27,15 @@ from crashlens.runtime import materialize
 _INJURY_MEASURES = ("crashes", "injury_crashes")
 
 
-def _injury_cells(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    clean = Register(spark, data_dir).clean(year)
+def _injury_cells(clean: DataFrame) -> DataFrame:
     return materialize(clean.groupBy(*DIMENSIONS).agg(*injury_measures()))
 
 
-def injury_risk_by_level(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def injury_risk_by_level(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Each level's injury rate, and its relative risk and odds ratio against all other crashes."""
-    cells = _injury_cells(spark, data_dir, year)
+    cells = _injury_cells(Register(spark, data_dir, clean_folder).clean(year))
     crashes, hurt = F.col("crashes"), F.col("injury_crashes").cast("double")
     rest, rest_hurt = F.col("all_crashes") - crashes, F.col("all_injury_crashes") - hurt
     return (
@@ -52,13 +52,15 @@ def injury_risk_by_level(spark: SparkSession, data_dir: str, year: int = STUDY_Y
     )
 
 
-def adjusted_injury_odds(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def adjusted_injury_odds(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Each level's odds ratio of injury among crashes that are alike in all other circumstances.
 
     This is the Mantel-Haenszel estimate. Where it differs from the plain odds ratio, the plain
     one owes something to the company a level keeps, as when bikes are mostly out by day.
     """
-    cells = _injury_cells(spark, data_dir, year)
+    cells = _injury_cells(Register(spark, data_dir, clean_folder).clean(year))
 
     def view(column: str) -> Column:
         others = (F.col(name).cast("string") for name in DIMENSIONS if name != column)
@@ -85,19 +87,23 @@ def adjusted_injury_odds(spark: SparkSession, data_dir: str, year: int = STUDY_Y
     )
 
 
-def chi_square_by_column(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def chi_square_by_column(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Test each circumstance, the hour and the street for independence from severity."""
     columns = (*DIMENSIONS, "hour", "street")
     # The columns with few levels are counted jointly, so a row is hashed twice, not seven times.
     subsets = [[*DIMENSIONS, "hour", "severity"], ["street", "severity"]]
-    clean = Register(spark, data_dir).clean(year)
+    clean = Register(spark, data_dir, clean_folder).clean(year)
     counts = clean.groupingSets(subsets, *columns, "severity").count()
     cells = level_sums(counts, columns, ["count"], by=["severity"]).where(F.isnotnull("level"))
     tests = chi_square_tests(cells, ["column_name"], "level", "severity")
     return with_all_keys(tests, zip(columns), "column_name string", EMPTY_TEST)
 
 
-def feature_associations(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def feature_associations(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """How strongly each pair of circumstances is tied, to spot confounded reports."""
 
     def levels_of(pair: tuple[str, str]) -> Column:
@@ -106,7 +112,7 @@ def feature_associations(spark: SparkSession, data_dir: str, year: int = STUDY_Y
         return F.struct(*names, *levels)
 
     pairs, keys = list(combinations(DIMENSIONS, 2)), ["column_a", "column_b"]
-    cells = Register(spark, data_dir).clean(year).groupBy(*DIMENSIONS).count()
+    cells = Register(spark, data_dir, clean_folder).clean(year).groupBy(*DIMENSIONS).count()
     paired = cells.select(F.inline(F.array(*map(levels_of, pairs))), "count")
     tests = chi_square_tests(sum_by(paired, [*keys, "a", "b"], ["count"]), keys, "a", "b")
     return with_all_keys(tests, pairs, "column_a string, column_b string", EMPTY_TEST).select(
@@ -114,9 +120,11 @@ def feature_associations(spark: SparkSession, data_dir: str, year: int = STUDY_Y
     )
 
 
-def interaction_screen(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def interaction_screen(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """The 100 combinations of two or three circumstances most strongly tied to injury."""
-    cells = _injury_cells(spark, data_dir, year)
+    cells = _injury_cells(Register(spark, data_dir, clean_folder).clean(year))
     subsets = [*combinations(DIMENSIONS, 2), *combinations(DIMENSIONS, 3)]
     pieces = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in DIMENSIONS)
     totals = {f"all_{name}": grand_total(cells, name) for name in _INJURY_MEASURES}
@@ -133,17 +141,18 @@ def interaction_screen(spark: SparkSession, data_dir: str, year: int = STUDY_YEA
     return top_k(screened, [F.round("statistic", 6).desc(), "combination"], 100)
 
 
-def category_drift(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def category_drift(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """How each level's share moved in the following year, to tell when models need refitting.
 
     A column's ``drift`` values add up to its population stability index.
     """
     columns = ("borough", "day_part", "factor_group", "vehicle_class", "severity")
-    crash_year = year_of(F.col("date_text"))
+    crash_year = F.year("crash_date")
     cells = materialize(
-        Register(spark, data_dir)
-        .clean(year=None)
-        .where(crash_year.isin(year, year + 1))
+        Register(spark, data_dir, clean_folder)
+        .clean_years([year, year + 1])
         .groupBy(*columns)
         .agg(
             F.count_if(crash_year == year).alias("base_count"),
@@ -163,12 +172,12 @@ def category_drift(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -
 
 
 def borough_day_part_interaction(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
 ) -> DataFrame:
     """Observed severity counts by borough and part of the day, beside what each alone explains.
 
     A cell well above its ``expected`` count marks a borough that is unusually dangerous then.
     """
     keys = ("borough", "day_part", "severity")
-    located = Register(spark, data_dir).graded(year).where(has_known_borough())
+    located = Register(spark, data_dir, clean_folder).graded(year).where(has_known_borough())
     return fit_without_interaction(located.groupBy(*keys).count(), *keys)

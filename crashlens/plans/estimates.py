@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.parsing import period_of
-from crashlens.models.tree import MAX_BINS
-from crashlens.operators import cleaning, profiling, sketches
+from crashlens.operators import cleaning, sketches
 from crashlens.operators.places import CROSSING
 from crashlens.operators.sampling import sample_by_key
 from crashlens.plans.register import Register
@@ -16,18 +15,13 @@ from crashlens.runtime import scratch_folder
 from crashlens.sources.stored import publish
 
 SAMPLE_ONE_IN = 10
+TIME_BINS = 32
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nulls and estimated distinct values of every column of the whole register."""
     records = Register(spark, data_dir).raw()
-    return profiling.profile(
-        records,
-        records.columns,
-        row_count=profiling.row_count,
-        null_count=profiling.null_count,
-        distinct_estimate=sketches.distinct_estimate,
-    )
+    return sketches.estimated_profile(records, records.columns)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +33,12 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_values(records, ["factor", "vehicle", "street"], min_share=0.0015)
 
 
-def approx_time_bins(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def approx_time_bins(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Cut each borough's day into 32 equally busy bins, an alternative to fixed day parts."""
-    graded = Register(spark, data_dir).graded(year)
-    return sketches.quantile_cuts(graded, ["borough"], "fractional_hour", MAX_BINS)
+    graded = Register(spark, data_dir, clean_folder).graded(year)
+    return sketches.quantile_cuts(graded, ["borough"], "fractional_hour", TIME_BINS)
 
 
 def approx_distinct_sites(

@@ -18,39 +18,52 @@ def _category_cells(clean: DataFrame) -> DataFrame:
     return clean.groupBy(*CATEGORICAL_FEATURES).count()
 
 
-def class_weights(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def class_weights(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """The size of each label's class, and the weight that makes up for the imbalance."""
-    counts = class_counts(Register(spark, data_dir).graded(year), "label")
+    counts = class_counts(Register(spark, data_dir, clean_folder).graded(year), "label")
     return attach_class_weights(constant_table(spark, zip(counts), "label int"), "label", counts)
 
 
-def class_weighted_rows(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def class_weighted_rows(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Weigh each collision by its class's rarity, so injury crashes count as much as the rest."""
-    labelled = Register(spark, data_dir).graded(year).select("collision_id", "label")
+    labelled = Register(spark, data_dir, clean_folder).graded(year).select("collision_id", "label")
     return attach_class_weights(labelled, "label", class_counts(labelled, "label"))
 
 
-def holdout_split(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def holdout_split(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Split the collisions 80/20 into training and test rows, the same on every run and cluster."""
-    return holdout(Register(spark, data_dir).graded(year).select("collision_id"), "collision_id")
+    graded = Register(spark, data_dir, clean_folder).graded(year)
+    return holdout(graded.select("collision_id"), "collision_id")
 
 
-def category_indexes(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def category_indexes(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Number the levels of each categorical feature from 0 by falling frequency."""
-    cells = _category_cells(Register(spark, data_dir).clean(year))
+    cells = _category_cells(Register(spark, data_dir, clean_folder).clean(year))
     return index_levels(level_sums(cells, CATEGORICAL_FEATURES, ["count"]))
 
 
-def feature_vectors(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def feature_vectors(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Each collision's label, and its one-hot categories and clock time as one vector."""
-    clean = Register(spark, data_dir).clean(year)
+    clean = Register(spark, data_dir, clean_folder).clean(year)
     encoding = Encoding.fit(_category_cells(clean))
     return clean.select("collision_id", "label", encoding.features().alias("features"))
 
 
-def polynomial_features(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def polynomial_features(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Each collision's non-zero products of up to three inputs: what the models learn from."""
-    clean = Register(spark, data_dir).clean(year)
+    clean = Register(spark, data_dir, clean_folder).clean(year)
     encoding = Encoding.fit(_category_cells(clean))
     term_count = F.lit(polynomial.term_count(encoding)).alias("term_count")
     return polynomial.nonzero_terms(clean, encoding).select(
@@ -59,10 +72,14 @@ def polynomial_features(spark: SparkSession, data_dir: str, year: int = STUDY_YE
 
 
 def encode_later_year(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    folder: str | None = None,
+    clean_folder: str | None = None,
 ) -> DataFrame:
     """Save the year's encoding, load it and encode the next year, counting unseen levels."""
-    register = Register(spark, data_dir)
+    register = Register(spark, data_dir, clean_folder)
     folder = folder or scratch_folder(spark, "encoding")
     Encoding.fit(_category_cells(register.clean(year))).save(spark, folder)
     encoding = Encoding.load(spark, folder)
@@ -73,18 +90,25 @@ def encode_later_year(
     )
 
 
-def expanded_feature_stats(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def expanded_feature_stats(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Name every cubic term, with its non-zero rows and its class-weighted mean and spread."""
-    cells = materialize(Register(spark, data_dir).clean(year).groupBy(*FEATURES, "label").count())
+    clean = Register(spark, data_dir, clean_folder).clean(year)
+    cells = materialize(clean.groupBy(*FEATURES, "label").count())
     weighted = attach_class_weights(cells, "label", class_counts(cells, "label", "count"))
     return polynomial.term_statistics(weighted, Encoding.fit(cells))
 
 
-def chi_square_features(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def chi_square_features(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Test each slot of the feature vector for independence from whether anyone was hurt."""
-    return screening.chi_square_by_input(Register(spark, data_dir).clean(year))
+    return screening.chi_square_by_input(Register(spark, data_dir, clean_folder).clean(year))
 
 
-def best_single_splits(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def best_single_splits(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """For each slot, the one cut that best separates injury crashes: a yardstick for the tree."""
-    return screening.best_split_by_input(Register(spark, data_dir).clean(year))
+    return screening.best_split_by_input(Register(spark, data_dir, clean_folder).clean(year))

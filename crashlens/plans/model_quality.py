@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.models.baseline import RATE_KEYS, fit_rates
 from crashlens.models.experiment import Experiment
+from crashlens.models.settings import DEFAULTS, Settings
 from crashlens.operators import evaluation
 from crashlens.operators.counting import level_sums, with_all_keys
 from crashlens.operators.sampling import TEST, TRAIN
@@ -15,26 +16,44 @@ from crashlens.rules import DIMENSIONS, STUDY_YEAR
 from crashlens.runtime import materialize
 
 
-def model_report(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def model_report(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Confusion matrix, accuracy, precision, recall and F1 of tree and regression on one split."""
-    experiment = Experiment(Register(spark, data_dir).split(year))
+    experiment = Register(spark, data_dir, clean_folder).experiment(year, settings)
     report = evaluation.compare_models(experiment.scored_test_cells())
     train_rows = sum(experiment.class_counts.values()) - F.col("test_rows")
     return report.select("model", train_rows.alias("train_rows"), *report.columns[1:])
 
 
-def model_disagreement(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def model_disagreement(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """How often only one model is right, and McNemar's test of whether their gap is chance."""
-    experiment = Experiment(Register(spark, data_dir).split(year))
+    experiment = Register(spark, data_dir, clean_folder).experiment(year, settings)
     scored = experiment.test
     for name, model in zip(("tree", "regression"), experiment.both_models().values()):
         scored = model.score(scored).withColumnRenamed("prediction", name)
     return evaluation.mcnemar_test(scored, "tree", "regression")
 
 
-def baseline_metrics(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def baseline_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The same metrics for never, always and going by past rates, to put the models' in scale."""
-    rows = Register(spark, data_dir).split(year)
+    rows = Register(spark, data_dir, clean_folder).split(year, settings)
     cells = materialize(rows.groupBy(*RATE_KEYS, "label", "split").count())
     train, test = (cells.where(F.col("split") == side) for side in (TRAIN, TEST))
     predictions = {
@@ -46,16 +65,26 @@ def baseline_metrics(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR)
 
 
 def logistic_threshold_sweep(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The regression's errors at every whole-percent threshold, to check the chosen one."""
-    experiment = Experiment(Register(spark, data_dir).split(year))
+    experiment = Register(spark, data_dir, clean_folder).experiment(year, settings)
     return evaluation.threshold_sweep(experiment.regression().score(experiment.test))
 
 
-def model_ranking_quality(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def model_ranking_quality(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Baseline, tree and regression compared without a threshold: ROC area, average precision."""
-    experiment = Experiment(Register(spark, data_dir).split(year))
+    experiment = Register(spark, data_dir, clean_folder).experiment(year, settings)
     scored = {
         "cell_rate": fit_rates(experiment.train).score(experiment.test),
         **experiment.scored_test_cells(),
@@ -65,12 +94,18 @@ def model_ranking_quality(spark: SparkSession, data_dir: str, year: int = STUDY_
     return with_all_keys(quality, zip(scored), "model string", {"test_rows": 0, "positives": 0})
 
 
-def logistic_calibration(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def logistic_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Predicted against observed injury rates by risk decile.
 
     Shows the regression's lift, and how far the class weights inflate its probabilities.
     """
-    experiment = Experiment(Register(spark, data_dir).split(year))
+    experiment = Register(spark, data_dir, clean_folder).experiment(year, settings)
     model = experiment.regression()
     return evaluation.calibration_deciles(
         model.score(experiment.test), model.score(experiment.test_rows), "collision_id"
@@ -78,10 +113,15 @@ def logistic_calibration(spark: SparkSession, data_dir: str, year: int = STUDY_Y
 
 
 def model_errors_by_segment(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Where each model misses injuries or raises false alarms, by circumstance and level."""
-    experiment = Experiment(Register(spark, data_dir).split(year), keep=["day_part"])
+    rows = Register(spark, data_dir, clean_folder).split(year, settings)
+    experiment = Experiment(rows, settings, keep=["day_part"])
     matrices = {
         name: evaluation.confusion(cells, DIMENSIONS)
         for name, cells in experiment.scored_test_cells().items()

@@ -11,6 +11,7 @@ from crashlens.models.baseline import RATE_KEYS, fit_rates
 from crashlens.models.encoding import FEATURES
 from crashlens.models.experiment import Experiment
 from crashlens.models.logistic import LogisticModel
+from crashlens.models.settings import DEFAULTS, Settings
 from crashlens.operators.sampling import TEST, TRAIN
 from crashlens.plans.register import Register
 from crashlens.rules import SEVERITIES, STUDY_YEAR
@@ -20,20 +21,30 @@ _SCORE = ("probability", "prediction")
 
 
 def decision_tree_predictions(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Fit the depth-5 tree on the training rows and predict injury for every collision."""
-    rows = Register(spark, data_dir).split(year)
-    scored = Experiment(rows).tree().score(rows)
+    """Fit the decision tree on the training rows and predict injury for every collision."""
+    rows = Register(spark, data_dir, clean_folder).split(year, settings)
+    scored = Experiment(rows, settings).tree().score(rows)
     return scored.select("collision_id", "split", "label", "leaf", *_SCORE)
 
 
-def decision_tree_rules(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def decision_tree_rules(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The fitted tree as readable rules, with the training rows behind each node.
 
     Rows of node k whose term is at most the threshold go to node 2k, the others to 2k + 1.
     """
-    tree = Experiment(Register(spark, data_dir).split(year)).tree()
+    tree = Register(spark, data_dir, clean_folder).experiment(year, settings).tree()
     rules = []
     for node_id, node in tree.nodes.items():
         split = tree.splits.get(node_id)
@@ -47,10 +58,15 @@ def decision_tree_rules(spark: SparkSession, data_dir: str, year: int = STUDY_YE
 
 
 def tree_feature_importance(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each original column's share in the impurity that the tree's splits remove."""
-    worth = Experiment(Register(spark, data_dir).split(year)).tree().worth_by_column()
+    tree = Register(spark, data_dir, clean_folder).experiment(year, settings).tree()
+    worth = tree.worth_by_column()
     total = sum(map(sum, worth.values()))
     shares = [
         (name, len(worth[name]), sum(worth[name]) / total) if name in worth else (name, 0, 0.0)
@@ -60,31 +76,46 @@ def tree_feature_importance(
 
 
 def weighted_logistic_predictions(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Fit the class-weighted regression on cubic terms and score the held-out collisions."""
-    experiment = Experiment(Register(spark, data_dir).split(year))
+    experiment = Register(spark, data_dir, clean_folder).experiment(year, settings)
     scored = experiment.regression().score(experiment.test_rows)
     return scored.select("collision_id", "label", *_SCORE)
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def logistic_coefficients(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The regression's named coefficients and each term's spread; slot -1 is the intercept."""
-    experiment = Experiment(Register(spark, data_dir).split(year))
+    experiment = Register(spark, data_dir, clean_folder).experiment(year, settings)
     model = experiment.regression()
-    terms = polynomial.term_statistics(experiment.train, model.encoding)
+    terms = model.describe_terms(experiment.train)
     schema = "slot int, term string, sd double, coefficient double"
     return constant_table(spark, [(-1, "intercept", None, model.intercept)], schema).union(
-        terms.select("slot", "term", "sd", model.coefficient(F.col("slot")))
+        terms.select("slot", "term", "sd", "coefficient")
     )
 
 
 def three_level_severity_model(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Predict the severity level of held-out collisions, with weights that lift the rare one."""
     label = first_match((F.col("severity") == s, i) for i, s in enumerate(SEVERITIES.values()))
-    experiment = Experiment(Register(spark, data_dir).split(year).withColumn("label", label))
+    rows = Register(spark, data_dir, clean_folder).split(year, settings)
+    experiment = Experiment(rows.withColumn("label", label), settings)
     chances = {f"p_{name}": level for name, level in SEVERITIES.items()}
     model = experiment.regression(multinomial=True)
     scored = model.probabilities(experiment.test_rows, dict(enumerate(chances)))
@@ -95,20 +126,31 @@ def three_level_severity_model(
 
 
 def score_later_year(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    folder: str | None = None,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Save the year's regression, load it and score every cleaned collision of the next year."""
-    register = Register(spark, data_dir)
+    register = Register(spark, data_dir, clean_folder)
     folder = folder or scratch_folder(spark, "regression")
-    Experiment(register.split(year)).regression().save(spark, folder)
+    register.experiment(year, settings).regression().save(spark, folder)
     model = LogisticModel.load(spark, folder)
     unseen = (model.encoding.unseen_levels() > 0).alias("has_unseen_level")
     return model.score(register.clean(year + 1)).select("collision_id", "label", unseen, *_SCORE)
 
 
-def baseline_risk_scores(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def baseline_risk_scores(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Score held-out collisions by the past injury rate of their cause and vehicle class."""
-    rows = Register(spark, data_dir).split(year)
+    rows = Register(spark, data_dir, clean_folder).split(year, settings)
     cells = materialize(rows.where(F.col("split") == TRAIN).groupBy(*RATE_KEYS, "label").count())
     held_out = rows.where(F.col("split") == TEST).select("collision_id", "label", *RATE_KEYS)
     return fit_rates(cells).score(held_out).select("collision_id", "label", "support", *_SCORE)

@@ -10,10 +10,10 @@ from crashlens.operators import cleaning, rule_audit
 from crashlens.operators.counting import with_all_keys
 from crashlens.operators.joins import lookup_join
 from crashlens.operators.places import impute_boroughs
-from crashlens.operators.ranking import by_falling_count, top_k
-from crashlens.plans.register import Register
+from crashlens.operators.ranking import by_falling_count, number_rows
+from crashlens.plans.register import Register, default_clean_folder
 from crashlens.rules import STUDY_YEAR
-from crashlens.runtime import materialize, scratch_folder
+from crashlens.runtime import materialize
 from crashlens.sources.tables import RECORD_COLUMNS
 
 
@@ -30,15 +30,15 @@ def categorize_collisions(spark: SparkSession, data_dir: str, year: int = STUDY_
 
 
 def clean_collisions(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, folder: str | None = None
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
 ) -> DataFrame:
     """Store the year's cleaned, categorised and graded collisions, and return the stored table.
 
-    A rerun replaces the table. With ``<data_dir>/clean_<year>`` as its ``folder``, it is what the
-    reports and models of that year read from then on.
+    A rerun replaces that year's table. Reports and models read it instead of the register when
+    they are given the same ``clean_folder``, which is ``default_clean_folder`` unless named.
     """
-    folder = folder or scratch_folder(spark, f"clean_{year}", same_for=str(data_dir))
-    stored = Register(spark, data_dir).store_clean(year, folder)
+    clean_folder = clean_folder or default_clean_folder(spark, data_dir)
+    stored = Register(spark, data_dir, clean_folder).store_clean(year)
     return stored.select("collision_id", *cleaning.CLEAN_COLUMNS)
 
 
@@ -79,13 +79,13 @@ def vehicle_rule_coverage(spark: SparkSession, data_dir: str, year: int = STUDY_
 
 
 def unclassified_vehicles(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
-    """The 100 commonest vehicle texts that no rule matches, to show which rules are missing.
+    """All vehicle texts that no rule matches, commonest first, to show which rules are missing.
 
     A text whose injury rate stands out is the most worth a class of its own.
     """
     register = Register(spark, data_dir)
     unmatched = rule_audit.unmatched_vehicles(register.scoped(year), register.vehicle_rules)
-    return top_k(unmatched, by_falling_count(["vehicle_text"], "crashes"), 100)
+    return number_rows(materialize(unmatched), by_falling_count(["vehicle_text"], "crashes"))
 
 
 def fill_borough_from_street(

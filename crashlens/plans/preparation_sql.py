@@ -87,7 +87,7 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, lower(vehicle))::INT AS positi
     lower(vehicle) AS vehicle_text, count(*) AS crashes, sum(label)::BIGINT AS injury_crashes,
     avg(label) AS injury_rate
 FROM scoped ANTI JOIN vehicle_rules ON contains(lower(vehicle), lower(fragment))
-WHERE vehicle IS NOT NULL GROUP BY lower(vehicle) QUALIFY position <= 100"""
+WHERE vehicle IS NOT NULL GROUP BY lower(vehicle)"""
 
 REPEATED_COLLISIONS = f"""
 SELECT collision_id, min(collision_id) OVER alike AS first_collision_id,

@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import operator
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.models.experiment import Experiment
+from crashlens.models.settings import DEFAULTS, Settings
 from crashlens.operators import cleaning
 from crashlens.operators.places import CROSSING
 from crashlens.operators.sampling import holdout
 from crashlens.rules import STUDY_YEAR, FactorGroups, VehicleRules
+from crashlens.runtime import scratch_folder
 from crashlens.sources import tables
 from crashlens.sources.stored import StoredTable, publish
 
 
+def default_clean_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the cleaned tables of ``data_dir`` go by default: the same place in every run."""
+    return scratch_folder(spark, "clean", same_for=str(data_dir).rstrip("/"))
+
+
 class Register:
     """Lazy views of the ``collisions`` table in ``data_dir``.
 
     Each view is a filter and projection of the scan, so a job reads and derives only the columns
     it uses. A lookup table is read when first needed. A ``year`` of ``None`` means every year.
 
-    If ``data_dir`` holds a stored table ``clean_<year>``, that year's clean collisions are read
-    from it instead of being derived again.
+    With a ``clean_folder``, a year's clean collisions are read from the table that
+    ``store_clean`` put there instead of being derived again. A year that is missing is an error.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, clean_folder: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.clean_folder = clean_folder
 
     @cached_property
     def factor_groups(self) -> FactorGroups:
@@ -53,27 +64,34 @@ class Register:
 
     def graded(self, year: int | None = STUDY_YEAR) -> DataFrame:
         """The clean collisions, for jobs that use no vehicle class and so need no vehicle rules."""
-        stored = self._stored_clean(year)
-        return self._complete(year) if stored is None else stored
+        return self._stored(year).read() if self.clean_folder else self._complete(year)
 
     def clean(self, year: int | None = STUDY_YEAR) -> DataFrame:
         """The complete records with all categories, severity and label."""
-        stored = self._stored_clean(year)
-        return self._classified(year) if stored is None else stored
+        return self._stored(year).read() if self.clean_folder else self._classified(year)
 
-    def split(self, year: int | None = STUDY_YEAR) -> DataFrame:
+    def clean_years(self, years: Sequence[int]) -> DataFrame:
+        """The clean collisions of several years, from a single scan of the register."""
+        if self.clean_folder:
+            return reduce(DataFrame.unionByName, map(self.clean, years))
+        return self._classified(None).where(reduce(operator.or_, map(cleaning.ends_in_year, years)))
+
+    def split(self, year: int | None = STUDY_YEAR, settings: Settings = DEFAULTS) -> DataFrame:
         """The clean collisions with their side of the holdout split."""
-        return holdout(self.clean(year), "collision_id")
+        return holdout(self.clean(year), "collision_id", settings.test_percent, settings.seed)
+
+    def experiment(self, year: int = STUDY_YEAR, settings: Settings = DEFAULTS) -> Experiment:
+        """The split collisions, ready for fitting models with ``settings``."""
+        return Experiment(self.split(year, settings), settings)
 
-    def store_clean(self, year: int, folder: str) -> DataFrame:
-        """Clean the year afresh into ``folder``, with every column that a job reads."""
+    def store_clean(self, year: int) -> DataFrame:
+        """Clean the year afresh into ``clean_folder``, with every column that a job reads."""
         place = [*CROSSING, "latitude", "longitude"]
         columns = ["collision_id", *cleaning.CLEAN_COLUMNS, "label", "vehicle_2", *place]
-        return publish(self._classified(year).select(columns), folder)
+        return publish(self._classified(year).select(columns), self._stored(year).folder)
 
-    def _stored_clean(self, year: int | None) -> DataFrame | None:
-        table = StoredTable(self.spark, f"{self.data_dir}/clean_{year}")
-        return table.read() if year is not None and table.exists() else None
+    def _stored(self, year: int | None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.clean_folder}/{year}")
 
     def _complete(self, year: int | None) -> DataFrame:
         return cleaning.clean(self.raw(), self.factor_groups, year)

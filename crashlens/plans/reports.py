@@ -73,73 +73,89 @@ def all_severity_reports(clean: DataFrame) -> DataFrame:
     )
 
 
-def severity_counts(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def severity_counts(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """The number of cleaned collisions at each severity level."""
-    return Register(spark, data_dir).graded(year).groupBy("severity").count()
+    return Register(spark, data_dir, clean_folder).graded(year).groupBy("severity").count()
 
 
-def severity_by_borough(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def severity_by_borough(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """The 20 most frequent combinations of known borough and severity."""
-    return BY_BOROUGH.run(Register(spark, data_dir).graded(year))
+    return BY_BOROUGH.run(Register(spark, data_dir, clean_folder).graded(year))
 
 
-def severity_by_day_part(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def severity_by_day_part(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Collisions by part of the day and severity, the most frequent first."""
-    return BY_DAY_PART.run(Register(spark, data_dir).graded(year))
+    return BY_DAY_PART.run(Register(spark, data_dir, clean_folder).graded(year))
 
 
-def severity_by_month(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def severity_by_month(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Collisions by month and severity, the most frequent first."""
-    return BY_MONTH.run(Register(spark, data_dir).graded(year))
+    return BY_MONTH.run(Register(spark, data_dir, clean_folder).graded(year))
 
 
 def severity_by_borough_day_part(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
 ) -> DataFrame:
     """The 20 most frequent combinations of known borough, part of the day and severity."""
-    return BY_BOROUGH_DAY_PART.run(Register(spark, data_dir).graded(year))
+    return BY_BOROUGH_DAY_PART.run(Register(spark, data_dir, clean_folder).graded(year))
 
 
-def severity_by_factor(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def severity_by_factor(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Collisions by kind of cause and severity, the most frequent first."""
-    return BY_FACTOR.run(Register(spark, data_dir).graded(year))
+    return BY_FACTOR.run(Register(spark, data_dir, clean_folder).graded(year))
 
 
-def severity_by_vehicle(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def severity_by_vehicle(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Collisions by vehicle class and severity, the most frequent first."""
-    return BY_VEHICLE.run(Register(spark, data_dir).clean(year))
+    return BY_VEHICLE.run(Register(spark, data_dir, clean_folder).clean(year))
 
 
 def severity_by_vehicle_pair(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
 ) -> DataFrame:
     """Severity counts by the classes of both vehicles, as harm depends on what hits what.
 
     The second class is null where no second vehicle is on record.
     """
-    register = Register(spark, data_dir)
+    register = Register(spark, data_dir, clean_folder)
     pairs = classify_vehicles(register.clean(year), register.vehicle_rules, "vehicle_2")
     second = F.when(F.isnotnull("vehicle_2"), F.col("vehicle_2_class")).alias("vehicle_2_class")
     return pairs.groupBy("vehicle_class", second).agg(*severity_measures())
 
 
 def severity_by_weekday_hour(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
 ) -> DataFrame:
     """Severity counts for each hour of the week, with weekdays from 1 for Monday to 7.
 
     Shows what day parts blur, such as rush hours against weekend nights.
     """
     weekday = (F.weekday("crash_date") + 1).alias("weekday")
-    return Register(spark, data_dir).graded(year).groupBy(weekday, "hour").agg(*severity_measures())
+    graded = Register(spark, data_dir, clean_folder).graded(year)
+    return graded.groupBy(weekday, "hour").agg(*severity_measures())
 
 
-def severity_cube(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def severity_cube(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Severity counts for every combination of circumstances, with all subtotals under null.
 
     The finest cells are counted first, so the 32 groupings multiply cells rather than collisions.
     """
-    cells = Register(spark, data_dir).clean(year).groupBy(*DIMENSIONS).agg(*severity_measures())
+    clean = Register(spark, data_dir, clean_folder).clean(year)
+    cells = clean.groupBy(*DIMENSIONS).agg(*severity_measures())
     return cells.cube(*DIMENSIONS).agg(*(F.sum(m).alias(m) for m in ("crashes", *SEVERITIES)))
 
 
@@ -160,17 +176,24 @@ def severity_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def severity_by_street(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def severity_by_street(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Every street's severity counts, number of cross streets, leading cause and rank."""
-    return places.street_summary(Register(spark, data_dir).graded(year))
+    return places.street_summary(Register(spark, data_dir, clean_folder).graded(year))
 
 
-def street_hotspots(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def street_hotspots(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """The ten crossings with the most injury crashes in each known borough and part of the day."""
-    located = Register(spark, data_dir).graded(year).where(has_known_borough())
+    located = Register(spark, data_dir, clean_folder).graded(year).where(has_known_borough())
     return places.worst_crossings(located, ["borough", "day_part"], 10)
 
 
-def injury_hotspot_map(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def injury_hotspot_map(
+    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
+) -> DataFrame:
     """Where injuries are unusually likely, on a grid of about 500 m that needs no street names."""
-    return places.injury_map(Register(spark, data_dir).graded(year), cells_per_degree=200)
+    graded = Register(spark, data_dir, clean_folder).graded(year)
+    return places.injury_map(graded, cells_per_degree=200)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlens.models.experiment import Experiment
 from crashlens.models.screening import chi_square_by_input
+from crashlens.models.settings import DEFAULTS, Settings
 from crashlens.operators import cleaning, profiling
 from crashlens.operators.counting import ranked_counts
 from crashlens.operators.evaluation import compare_models
@@ -29,6 +30,7 @@ def run_study(
     folder: str | None = None,
     factor_groups: FactorGroups = FACTOR_GROUPS,
     vehicle_rules: VehicleRules = VEHICLE_RULES,
+    settings: Settings = DEFAULTS,
 ) -> dict[str, DataFrame]:
     """Study one year of the CSV files at ``path``, and return each result by name.
 
@@ -40,8 +42,8 @@ def run_study(
     classified = cleaning.classify_vehicles(records, vehicle_rules)
     categorized = cleaning.categorize(classified, factor_groups)
     # Delivered records have no id to hash, so their split is drawn at random and stored with them.
-    clean = holdout(cleaning.clean(classified, factor_groups, year), key=None)
-    clean = publish(clean, f"{folder}/clean")
+    clean = cleaning.clean(classified, factor_groups, year)
+    clean = publish(holdout(clean, None, settings.test_percent, settings.seed), f"{folder}/clean")
 
     all_columns = (*cleaning.ANALYSIS_COLUMNS, *cleaning.CATEGORY_COLUMNS)
     results: dict[str, Callable[[], DataFrame]] = {
@@ -55,7 +57,7 @@ def run_study(
         "severity_counts": lambda: clean.groupBy("severity").count(),
         "severity_reports": lambda: all_severity_reports(clean),
         "chi_square_features": lambda: chi_square_by_input(clean).sort("slot"),
-        "model_report": lambda: _model_report(records, clean),
+        "model_report": lambda: _model_report(records, Experiment(clean, settings)),
     }
 
     def store(name: str) -> DataFrame:
@@ -66,8 +68,7 @@ def run_study(
     return dict(zip(results, reversed(stored)))
 
 
-def _model_report(records: DataFrame, clean: DataFrame) -> DataFrame:
-    experiment = Experiment(clean)
+def _model_report(records: DataFrame, experiment: Experiment) -> DataFrame:
     report = compare_models(experiment.scored_test_cells()).drop("positives")
     sizes = {
         "scoped_rows": records.count(),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 from statistics import fmean
 
@@ -12,7 +13,8 @@ from crashlens.functions.statistics import tally
 from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding
 from crashlens.models.experiment import Experiment
-from crashlens.models.logistic import PENALTY, LogisticModel, fit_logistic, fit_logistic_path
+from crashlens.models.logistic import LogisticModel, fit_logistic, fit_logistic_path
+from crashlens.models.settings import DEFAULTS, Settings
 from crashlens.models.tree import fit_tree
 from crashlens.operators import evaluation
 from crashlens.plans.register import Register
@@ -24,23 +26,28 @@ FOLDS = 3
 DEPTHS = (3, 5, 7)
 DEGREES = (1, 2, 3)
 
-# Training buckets from this one on validate the trees that the lower buckets fit.
-FIRST_VALIDATION_BUCKET = 60
+# The trees are fitted on this share of the training buckets, and validated on the rest.
+FITTING_SHARE = 0.75
 
 
 def logistic_penalty_search(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Cross-validate the regression's penalty on the training rows.
 
     ``chosen`` marks the penalty with the lowest mean log loss, the larger on ties.
     """
-    rows = Register(spark, data_dir).split(year).withColumn("fold", F.col("bucket") % FOLDS)
-    train = Experiment(rows, keep=["fold"]).train
+    rows = Register(spark, data_dir, clean_folder).split(year, settings)
+    rows = rows.withColumn("fold", F.col("bucket") % FOLDS)
+    train = Experiment(rows, settings, keep=["fold"]).train
 
     def validate(fold: int) -> list[tuple]:
         fitting, held_out = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
-        models = fit_logistic_path(fitting, Encoding.fit(fitting), polynomial.DEGREE, PENALTIES)
+        models = fit_logistic_path(fitting, Encoding.fit(fitting), settings, PENALTIES)
         measures = tally(F.col("count")), evaluation.weighted_log_loss()
         return [
             (penalty, fold, *model.score(held_out).agg(*measures).first())
@@ -59,17 +66,25 @@ def logistic_penalty_search(
     return constant_table(spark, trials, schema).withColumn("chosen", F.col("penalty") == best)
 
 
-def tree_settings_search(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def tree_settings_search(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Try other depths and the class weights for the tree, without touching the test rows.
 
     Only the deepest trees are fitted; the others are their tops. ``chosen`` marks the highest
-    balanced accuracy, the simpler tree on ties.
+    balanced accuracy, the simpler tree on ties. If the validation rows lack a label, that measure
+    is undefined and no tree is chosen.
     """
-    validates = F.col("bucket") >= FIRST_VALIDATION_BUCKET
-    rows = Register(spark, data_dir).split(year).withColumn("validates", validates)
-    train = Experiment(rows, keep=["validates"]).train
+    validates = F.col("bucket") >= (100 - settings.test_percent) * FITTING_SHARE
+    rows = Register(spark, data_dir, clean_folder).split(year, settings)
+    train = Experiment(rows.withColumn("validates", validates), settings, keep=["validates"]).train
     fitting, held_out = train.where(~F.col("validates")), train.where("validates")
-    fit = partial(fit_tree, fitting, Encoding.fit(fitting), max_depth=max(DEPTHS))
+    deep = replace(settings, max_depth=max(DEPTHS))
+    fit = partial(fit_tree, fitting, Encoding.fit(fitting), deep)
     deepest = run_together(spark, (partial(fit, weighted=weighted) for weighted in (False, True)))
 
     def trial(depth: int, weighted: bool) -> DataFrame:
@@ -85,22 +100,27 @@ def tree_settings_search(spark: SparkSession, data_dir: str, year: int = STUDY_Y
 
     trials = (trial(depth, weighted) for depth in DEPTHS for weighted in (False, True))
     best_first = Window.orderBy(F.desc("balanced_accuracy"), "max_depth", "weighted")
+    is_best = F.isnotnull("balanced_accuracy") & (F.row_number().over(best_first) == 1)
     return (
         reduce(DataFrame.union, trials)
         .withColumn("balanced_accuracy", evaluation.balanced_accuracy())
-        .withColumn("chosen", F.row_number().over(best_first) == 1)
+        .withColumn("chosen", is_best)
     )
 
 
 def polynomial_degree_comparison(
-    spark: SparkSession, data_dir: str, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Fit the regression at degrees 1, 2 and 3, to tell whether the cubic expansion pays."""
-    experiment = Experiment(Register(spark, data_dir).split(year))
+    experiment = Register(spark, data_dir, clean_folder).experiment(year, settings)
     train, encoding = experiment.train, experiment.encoding
 
     def trial(degree: int) -> tuple[tuple, DataFrame]:
-        model = fit_logistic(train, encoding, degree)
+        model = fit_logistic(train, encoding, replace(settings, degree=degree))
         scored = model.score(experiment.test).withColumn("degree", F.lit(degree))
         test_loss = scored.agg(evaluation.weighted_log_loss()).first()[0]
         size = polynomial.term_count(encoding, degree)
@@ -119,6 +139,5 @@ def _objective(model: LogisticModel, train: DataFrame) -> float | None:
     loss = model.score(train).agg(evaluation.weighted_log_loss()).first()[0]
     if not model.coefficients:
         return loss
-    slope = model.coefficient(F.col("slot"))
-    terms = polynomial.term_statistics(train, model.encoding, model.degree)
-    return loss + PENALTY / 2 * terms.agg(F.sum(F.pow(F.col("sd") * slope, 2))).first()[0]
+    squares = F.sum(F.pow(F.col("sd") * F.col("coefficient"), 2))
+    return loss + model.settings.penalty / 2 * model.describe_terms(train).agg(squares).first()[0]

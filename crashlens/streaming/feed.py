@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import parsing
-from crashlens.models.experiment import Experiment
 from crashlens.models.logistic import LogisticModel
+from crashlens.models.settings import DEFAULTS, Settings
 from crashlens.operators import cleaning
 from crashlens.operators.amendments import KEY, VERSION, LiveCounts
 from crashlens.operators.counting import sum_by
@@ -168,6 +168,8 @@ def stream_injury_scores(
     year: int = STUDY_YEAR,
     folder: str | None = None,
     every: str | None = None,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Append each message's chance of injury to ``scores``, whether or not casualties are known.
 
@@ -175,9 +177,9 @@ def stream_injury_scores(
     the register's ``year``.
     """
     folder = folder or scratch_folder(spark, "injury_scores")
-    register, model_folder = Register(spark, data_dir), f"{folder}/model"
+    register, model_folder = Register(spark, data_dir, clean_folder), f"{folder}/model"
     if not StoredTable(spark, model_folder).exists():
-        Experiment(register.split(year)).regression().save(spark, model_folder)
+        register.experiment(year, settings).regression().save(spark, model_folder)
     model = LogisticModel.load(spark, model_folder)
 
     feed = read_feed(spark, data_dir)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import cleaning, sampling
 from crashlens.plans import (
+    associations,
+    associations_sql,
     features,
     features_sql,
     predictions,
@@ -13,10 +15,11 @@ from crashlens.plans import (
     reports,
     reports_sql,
 )
+from crashlens.plans.register import Register, default_clean_folder
 from crashlens.rules import FACTOR_GROUPS, VEHICLE_RULES
 from crashlens.sources.stored import StoredTable
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
-from tests.datasets import frame, record, write_odd_tables, write_tables
+from tests.datasets import frame, record, write_tables
 
 
 def test_the_first_matching_vehicle_rule_wins(spark):
@@ -65,18 +68,30 @@ def test_strict_reading_stops_at_malformed_but_not_at_missing_values(spark, colu
         strictly_scoped(text)
 
 
-def test_a_rerun_replaces_the_cleaned_table(spark, tmp_path):
-    collisions = [record(1), record(2, date_text="1/1/2023"), record(3, date_text="1/1/2023")]
-    data_dir, folder = write_tables(tmp_path, collisions=collisions), tmp_path / "clean"
-    for year, ids in [(2022, [1]), (2023, [2, 3])]:
-        preparation.clean_collisions(spark, data_dir, year, folder)
-        assert_same_rows(StoredTable(spark, folder).read().select("collision_id"), zip(ids))
+def test_two_default_runs_leave_one_current_table(spark, tmp_path):
+    for ids in ([1], [2, 3]):
+        data_dir = write_tables(tmp_path, collisions=map(record, ids))
+        preparation.clean_collisions(spark, data_dir)
+    table = StoredTable(spark, f"{default_clean_folder(spark, data_dir)}/2022")
+    assert_same_rows(table.read().select("collision_id"), [(2,), (3,)])
+    assert len(table.superseded()) == 1
 
 
-def test_jobs_read_the_stored_table_instead_of_the_register(spark, odd_dir, tmp_path):
-    data_dir = write_odd_tables(tmp_path)
-    preparation.clean_collisions(spark, data_dir, folder=f"{data_dir}/clean_2022")
-    write_tables(tmp_path, collisions=[])
+def test_a_stored_table_changes_nothing_unless_it_is_named(spark, tmp_path):
+    data_dir = write_tables(tmp_path, collisions=[record(1)])
+    for clean_folder in (None, data_dir, f"{data_dir}/clean"):
+        preparation.clean_collisions(spark, data_dir, clean_folder=clean_folder)
+    write_tables(tmp_path, collisions=[record(1, killed=1)])
+    assert rows_of(reports.severity_counts(spark, data_dir)) == [("serious crash", 1)]
+    named = reports.severity_counts(spark, data_dir, clean_folder=data_dir)
+    assert rows_of(named) == [("no injury crash", 1)]
+    with pytest.raises(FileNotFoundError):
+        reports.severity_counts(spark, data_dir, 2023, clean_folder=data_dir)
+
+
+def test_jobs_read_the_named_table_instead_of_the_register(spark, odd_dir, empty_dir, tmp_path):
+    for year in (2022, 2023):
+        preparation.clean_collisions(spark, odd_dir, year, str(tmp_path))
     for job, sql in [
         (reports.severity_cube, reports_sql.SEVERITY_CUBE),
         (reports.severity_by_street, reports_sql.SEVERITY_BY_STREET),
@@ -85,9 +100,12 @@ def test_jobs_read_the_stored_table_instead_of_the_register(spark, odd_dir, tmp_
         (reports.injury_hotspot_map, reports_sql.INJURY_HOTSPOT_MAP),
         (features.feature_vectors, features_sql.FEATURE_VECTORS),
         (predictions.baseline_risk_scores, predictions_sql.BASELINE_RISK_SCORES),
+        (associations.category_drift, associations_sql.CATEGORY_DRIFT),
     ]:
-        assert_matches_sql(job(spark, data_dir), odd_dir, sql)
-    assert preparation.clean_collisions(spark, data_dir, folder=f"{data_dir}/clean_2022").isEmpty()
+        assert_matches_sql(job(spark, empty_dir, clean_folder=str(tmp_path)), odd_dir, sql)
+    fit = predictions.weighted_logistic_predictions
+    from_stored = fit(spark, empty_dir, clean_folder=str(tmp_path))
+    assert_same_rows(from_stored, rows_of(fit(spark, odd_dir)), 1e-6)
 
 
 def test_only_records_equal_in_every_column_are_repeats(spark, tmp_path):
@@ -97,16 +115,17 @@ def test_only_records_equal_in_every_column_are_repeats(spark, tmp_path):
 
 
 def test_a_report_prunes_the_scan_and_shuffles_once(spark, small_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
-    try:
-        plan = plan_of(reports.severity_by_month(spark, small_dir))
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    plan = plan_of(reports.severity_by_month(spark, small_dir))
     assert "StringEndsWith(date_text,/2022)" in plan
     assert "street" not in plan and "borough" not in plan and "from_json" not in plan
     assert plan.count("Exchange") == 1 and "TakeOrderedAndProject" in plan
 
 
+def test_the_filter_for_several_years_reaches_the_scan(spark, small_dir):
+    plan = plan_of(Register(spark, small_dir).clean_years([2022, 2023]))
+    assert "Or(StringEndsWith(date_text,/2022),StringEndsWith(date_text,/2023))" in plan
+
+
 def test_the_keyed_split_ignores_partitioning_and_other_rows(spark):
     whole = rows_of(sampling.holdout(spark.range(5000, numPartitions=1), "id"))
     part = rows_of(sampling.holdout(spark.range(2000, 3000).repartition(7), "id"))

@@ -1,21 +1,26 @@
 """Encoding, polynomial terms and scorecards."""
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding
 from crashlens.models.experiment import Experiment
 from crashlens.models.ml_stages import feature_pipeline
 from crashlens.models.scorecard import add_linear_scores
+from crashlens.models.term_layout import TermLayout
 from crashlens.plans import features
 from crashlens.plans.register import Register
 from crashlens.runtime import constant_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
-from tests.datasets import record, write_tables
+from tests.datasets import odd_records, record, write_tables
 
 on_plain_and_odd = pytest.mark.parametrize("data_dir", ["small", "odd"], indirect=True)
 
@@ -54,9 +59,37 @@ def test_the_order_of_terms(spark):
     ]
 
 
-def test_too_many_terms_are_refused():
-    with pytest.raises(ValueError, match="Merge rare levels"):
-        polynomial.terms(Encoding(["street"], {"street": list(map(str, range(1000)))}))
+@pytest.mark.parametrize("degree", [1, 2, 3, 4])
+def test_slots_follow_from_arithmetic(spark, degree):
+    products = list(polynomial.products(range(5), degree))
+    assert [polynomial.slot_of(term, degree) for term in products] == list(range(len(products)))
+    names = (" * ".join("abcde"[position] for position in term) for term in products)
+    assert_same_rows(polynomial.named_slots(spark, Encoding("abcde", {}), degree), enumerate(names))
+
+
+def test_hundreds_of_borough_spellings_are_kept_apart(spark, tmp_path):
+    rare = [record(1000 + i, borough=f"Ward {i // 4}", injured=i // 4 % 2) for i in range(1200)]
+    data_dir = write_tables(tmp_path, collisions=odd_records(300, seed=1) + rare)
+    experiment = Register(spark, data_dir).experiment()
+    assert polynomial.term_count(experiment.encoding) > 5_000_000
+    tree, regression = experiment.both_models().values()
+    assert len(regression.terms) < 20_000 and tree.splits
+    assert tree.score(experiment.rows).count() == experiment.rows.count()
+    wards = regression.score(experiment.train).where(F.col("borough").startswith("Ward"))
+    assert wards.where(F.col("prediction") != F.col("label")).isEmpty()
+
+    slots = features.expanded_feature_stats(spark, data_dir)
+    size = polynomial.term_count(Encoding.fit(experiment.cells))
+    one_ward = F.sum(F.when(F.col("term") == "borough=Ward 7 * hour", F.col("nonzero_rows")))
+    assert slots.agg(F.count("*"), F.max("slot"), one_ward).first() == (size, size - 1, 4)
+
+
+def test_screening_collects_no_levels(spark, odd_dir, monkeypatch):
+    rows = brute_force.stage(odd_dir)
+    names = list(brute_force.encode(rows, rows))
+    monkeypatch.setattr("crashlens.models.encoding.MAX_LEVELS", 1)
+    for job in (features.chi_square_features, features.best_single_splits):
+        assert_same_rows(job(spark, odd_dir).select("slot", "feature"), enumerate(names))
 
 
 @on_plain_and_odd
@@ -89,9 +122,11 @@ def test_scorecards_equal_the_sum_over_all_terms(spark, odd_dir, max_card_rows):
     terms = brute_force.expand(brute_force.encode(brute_force.sides(rows)[0], rows)).to_numpy()
     slopes = np.random.default_rng(0).normal(size=(2, terms.shape[1]))
     experiment = Experiment(Register(spark, odd_dir).split())
-    scored = add_linear_scores(
-        experiment.rows, experiment.encoding, 3, dict(zip("ab", slopes)), max_card_rows
-    )
+    encoding = experiment.encoding
+    layout = TermLayout(experiment.cells, encoding, 3, lambda shape: True)
+    slots = [polynomial.slot_of(term, 3) for term in layout.terms]
+    by_name = dict(zip("ab", slopes[:, slots]))
+    scored = add_linear_scores(experiment.rows, encoding, layout.terms, by_name, max_card_rows)
     expected = zip(rows["collision_id"], *(slopes @ terms.T).tolist())
     assert_same_rows(scored.select("collision_id", "a", "b"), expected)
 
@@ -104,3 +139,14 @@ def test_the_stages_work_in_a_saved_mllib_pipeline(spark, odd_dir, tmp_path):
     terms = brute_force.expand(brute_force.encode(rows, rows), degree=2)
     expected = zip(rows["collision_id"], terms.to_numpy().tolist())
     assert_same_rows(expanded.select("collision_id", vector_to_array("features")), expected)
+
+
+def test_a_pipeline_may_end_in_an_estimator(spark, tmp_path):
+    crashes = enumerate(itertools.product(["EAST", "WEST"], ["Bike", "Bus"], ["3:00", "15:00"]))
+    collisions = [
+        record(i, borough=b, vehicle=v, time_text=t, injured=int((b, v) == ("EAST", "Bike")))
+        for i, (b, v, t) in crashes
+    ]
+    clean = Register(spark, write_tables(tmp_path, collisions=collisions)).clean()
+    fitted = feature_pipeline(2, DecisionTreeClassifier(maxDepth=1)).fit(clean)
+    assert set(rows_of(fitted.transform(clean).select("label", "prediction"))) == {(0, 0), (1, 1)}

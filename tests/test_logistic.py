@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from crashlens.models.encoding import CATEGORICAL_FEATURES
+from crashlens.models.settings import Settings
 from crashlens.plans import model_quality, predictions, tuning
 from crashlens.rules import SEVERITIES
 from tests import brute_force
@@ -50,6 +51,16 @@ def test_predictions(spark, data_dir):
     assert_predictions_are_exact(spark, data_dir)
 
 
+def test_settings_reach_the_split_the_fit_and_the_threshold(spark, odd_dir):
+    rows = brute_force.stage(odd_dir)
+    train, test = rows.query("bucket < 60"), rows.query("bucket >= 60")
+    chances = brute_force.Regression(train, 2, penalty=0.3).probabilities(test)[:, 1].tolist()
+    expected = zip(test["collision_id"], test["label"], chances, (int(p > 0.6) for p in chances))
+    settings = Settings(degree=2, penalty=0.3, threshold=0.6, test_percent=40)
+    scored = predictions.weighted_logistic_predictions(spark, odd_dir, settings=settings)
+    assert_same_rows(scored, expected, TOLERANCE)
+
+
 def test_heavy_cells_and_a_constant_time_give_the_same_model_as_single_rows(spark, tmp_path):
     copies = [record(1000 + i, injured=int(i % 7 == 0)) for i in range(200)]
     collisions = [row | {"time_text": "7:07"} for row in odd_records(60, seed=8) + copies]

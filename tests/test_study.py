@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens import cli
+from crashlens.models.logistic import LogisticModel
+from crashlens.models.settings import Settings
 from crashlens.operators.evaluation import balanced_accuracy
 from crashlens.plans import profiles_sql, reports_sql
 from crashlens.plans.deliveries_sql import WITH_DELIVERED_STAGES
@@ -18,8 +20,8 @@ from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.datasets import delivered_files, odd_files, write_files
 
 
-def test_every_result_of_the_study(spark, tmp_path):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_every_result_of_the_study(spark, samples_dir, tmp_path):
+    data_dir = os.path.join(samples_dir, "sf0.1")
     path = write_files(tmp_path / "in", delivered_files(data_dir))
     results = run_study(spark, path, folder=str(tmp_path / "out"))
 
@@ -67,6 +69,16 @@ def test_the_command_line_writes_parquet(spark, small_dir, tmp_path):
     assert_matches_sql(written, small_dir, reports_sql.SEVERITY_COUNTS)
 
 
+def test_the_command_line_passes_model_settings(spark, odd_dir, tmp_path):
+    options = "--degree 1 --penalty 0.25 --threshold 0.9 --max-iterations 40 --test-percent 50"
+    cli.main(["score_later_year", odd_dir, "--folder", str(tmp_path / "model"), *options.split()])
+    saved = LogisticModel.load(spark, tmp_path / "model").settings
+    assert saved == Settings(1, penalty=0.25, threshold=0.9, max_iterations=40, test_percent=50)
+
+    cli.main(["decision_tree_rules", odd_dir, "--max-depth", "1", "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "decision_tree_rules")).count() <= 3
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

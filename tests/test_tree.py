@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from crashlens.models.encoding import FEATURES, Encoding
 from crashlens.models.experiment import Experiment
 from crashlens.models.polynomial import term_name
+from crashlens.models.settings import Settings
 from crashlens.models.tree import fit_tree
 from crashlens.plans import predictions, tuning
 from crashlens.plans.register import Register
 from crashlens.runtime import constant_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
+from tests.datasets import record, write_tables
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -75,7 +77,8 @@ def test_test_labels_and_partitioning_do_not_change_the_tree(spark, odd_dir):
 
 def test_the_top_of_a_deep_tree_is_the_shallow_tree(spark, odd_dir):
     experiment = Experiment(Register(spark, odd_dir).split())
-    deep, shallow = (fit_tree(experiment.train, experiment.encoding, max_depth=d) for d in (7, 3))
+    settings = (Settings(max_depth=depth) for depth in (7, 3))
+    deep, shallow = (fit_tree(experiment.train, experiment.encoding, s) for s in settings)
     assert deep != shallow and deep.truncated(3) == shallow
 
 
@@ -89,7 +92,7 @@ def test_a_rare_level_is_found_among_many_cells(spark):
     )
     levels = {name: list(map(str, range(40))) for name in "abc"}
     encoding = Encoding(list(levels), levels | {"c": ["rare", *levels["c"]]})
-    tree = fit_tree(cells, encoding, degree=1)
+    tree = fit_tree(cells, encoding, Settings(degree=1))
     assert [term_name(split.term) for split in tree.splits.values()] == ["c=rare"]
 
 
@@ -114,3 +117,9 @@ def test_settings_search(start, medium_dir):
         assert t.balanced_accuracy == pytest.approx((t.tp / t.positives + t.tn / (t.tn + t.fp)) / 2)
     best = max(trials, key=lambda t: t.balanced_accuracy)
     assert [t for t in trials if t.chosen] == [best] and best.balanced_accuracy > 0.58
+
+
+def test_no_tree_is_chosen_if_the_validation_rows_lack_a_label(spark, tmp_path):
+    data_dir = write_tables(tmp_path, collisions=[record(i) for i in range(40)])
+    trials = tuning.tree_settings_search(spark, data_dir).collect()
+    assert [(t.balanced_accuracy, t.chosen) for t in trials] == [(None, False)] * 6
