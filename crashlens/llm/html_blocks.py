@@ -5,14 +5,15 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 # Kinds of elements, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = HEADINGS | set("p li dt dd pre caption figcaption summary legend td th".split())
+_PARAGRAPHS = HEADINGS | set("p li dt dd pre caption figcaption summary legend th".split())
 _TEXT_GROUPS = frozenset("ul ol dl blockquote figure hgroup table thead tbody tfoot tr".split())
 _SECTIONS = frozenset(
-    "html body main article section div center details address fieldset "
+    "html body main article section div td center details address fieldset "
     "header footer nav aside form dialog menu".split()
 )
 _BLOCKS = _PARAGRAPHS | _TEXT_GROUPS | _SECTIONS | {"hr"}
@@ -35,18 +36,29 @@ _ENDED_BY = {
 # Tags, and words in class, id and role attributes, by which authors mark page furniture.
 _FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+    "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs "
+    "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
+    "discussion foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter "
+    "notice overlay pager pagination popular popup promo rail recommended related replies reply "
+    "responses search share sharing side sidebar signup social sponsor sponsored subscribe tags "
+    "toolbar topbar trending widget".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNTIDY_SPACE = re.compile(r" [ \t-\r]+|[\t-\r][ \t-\r]*")
 
 
+class Claim(IntEnum):
+    """How firmly the markup around a block says that it is the page's content."""
+
+    NONE = 0
+    CLASS_NAME = 1
+    MAIN = 2
+    ARTICLE = 3
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """An element, with what it inherits from those around it and sums up from those inside."""
@@ -54,12 +66,13 @@ class Element:
     tag: str
     depth: int = 0
     block_tag: str = ""
-    section: int = 0
+    section: Element | None = None
     unread: bool = False
     in_link: bool = False
-    in_article: bool = False
+    claim: Claim = Claim.NONE
     furniture: Element | None = None
     chars: int = 0
+    n_blocks: int = 0
     holds_main_part: bool = False
 
 
@@ -67,8 +80,8 @@ class Element:
 class Block:
     """A run of text between block-level tags.
 
-    ``section`` numbers the nearest sectioning element around it. ``steps`` is the length of the
-    path through the tree from the block before it.
+    ``section`` identifies the nearest sectioning element that holds other blocks too. ``steps`` is
+    the length of the path through the tree from the block before it.
     """
 
     text: str
@@ -76,7 +89,7 @@ class Block:
     tag: str
     section: int
     steps: int
-    in_article: bool
+    claim: Claim
     in_furniture: bool
 
 
@@ -94,9 +107,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.open = [Element("")]
         self.open_tags: Counter[str] = Counter()
-        self.sections = 0
-        self.pieces: list[str] = []
-        self.link_chars = 0
+        self.pieces: list[tuple[str, Element]] = []
         self.shallowest = self.last_depth = 0
         self.found: list[tuple[str, float, int, Element]] = []
 
@@ -105,7 +116,7 @@ class _BlockReader(HTMLParser):
         while len(self.open) > 1:
             self._pop()
         return [
-            Block(text, links, e.block_tag, e.section, steps, e.in_article, self._is_furniture(e))
+            Block(text, links, e.block_tag, _section(e), steps, e.claim, self._is_furniture(e))
             for text, links, steps, e in self.found
         ]
 
@@ -125,7 +136,8 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         if tag not in _VOID:
-            self._push(tag, dict(attrs))
+            self.open.append(_child_of(self.open[-1], tag, dict(attrs)))
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.open_tags[tag]:
@@ -135,37 +147,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
         if not element.unread:
-            self.pieces.append(data)
-            self.link_chars += len(data.strip()) * element.in_link
-
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent = self.open[-1]
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORDS.findall(names)}
-        is_main = tag == "main" or attributes.get("role") == "main"
-        is_article = is_main or tag == "article" or attributes.get("itemprop") == "articleBody"
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        is_furniture = tag not in ("html", "body") and (
-            tag in _FURNITURE_TAGS
-            or not words.isdisjoint(_FURNITURE_WORDS)
-            or ((tag == "header" or "header" in words) and not parent.in_article)
-        )
-        unread = parent.unread or tag in _UNREAD or bool(is_hidden)
-        is_block = tag in _BLOCKS and not unread
-        self.sections += tag in _SECTIONS
-        element = Element(
-            tag,
-            depth=parent.depth + is_block,
-            block_tag=tag if is_block else parent.block_tag,
-            section=self.sections if tag in _SECTIONS else parent.section,
-            unread=unread,
-            in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            in_article=parent.in_article or is_article,
-            holds_main_part=is_main or tag == "h1",
-        )
-        element.furniture = element if is_furniture and is_block else parent.furniture
-        self.open.append(element)
-        self.open_tags[tag] += 1
+            self.pieces.append((data, element))
 
     def _pop(self) -> Element:
         if self.open[-1].depth > self.open[-2].depth:
@@ -173,18 +155,58 @@ class _BlockReader(HTMLParser):
         element = self.open.pop()
         parent = self.open[-1]
         parent.chars += element.chars
+        parent.n_blocks += element.n_blocks
         parent.holds_main_part |= element.holds_main_part
         self.open_tags[element.tag] -= 1
         self.shallowest = min(self.shallowest, parent.depth)
         return element
 
     def _end_block(self) -> None:
-        if not self.pieces:
-            return
-        element = self.open[-1]
-        if text := _UNTIDY_SPACE.sub(" ", "".join(self.pieces)).strip():
+        pieces, self.pieces = self.pieces, []
+        if text := _UNTIDY_SPACE.sub(" ", "".join(data for data, _ in pieces)).strip():
+            _, element = max(pieces, key=lambda piece: len(piece[0].strip()))
+            linked = sum(len(data.strip()) for data, holder in pieces if holder.in_link)
             steps = self.last_depth + element.depth - 2 * self.shallowest
-            self.found.append((text, min(self.link_chars / len(text), 1.0), steps, element))
-            element.chars += len(text)
+            self.found.append((text, min(linked / len(text), 1.0), steps, element))
+            self.open[-1].chars += len(text)
+            self.open[-1].n_blocks += 1
             self.shallowest = self.last_depth = element.depth
-        self.pieces, self.link_chars = [], 0
+
+
+def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
+    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+    # Names on these two describe the whole page, as in "has-sidebar".
+    words = set() if tag in ("html", "body") else {w.lower() for w in _NAME_WORDS.findall(names)}
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+    unread = parent.unread or tag in _UNREAD or bool(is_hidden)
+    is_block, claim = tag in _BLOCKS and not unread, _claim_of(tag, attributes, words)
+    element = Element(
+        tag,
+        depth=parent.depth + is_block,
+        block_tag=tag if is_block else parent.block_tag,
+        section=parent if parent.tag in _SECTIONS else parent.section,
+        unread=unread,
+        in_link=parent.in_link or (tag == "a" and "href" in attributes),
+        claim=max(parent.claim, claim),
+        furniture=parent.furniture,
+        holds_main_part=claim == Claim.MAIN or tag == "h1",
+    )
+    is_page_header = (tag == "header" or "header" in words) and not element.claim
+    if is_page_header or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+        element.furniture = element
+    return element
+
+
+def _claim_of(tag: str, attributes: dict[str, str | None], words: set[str]) -> Claim:
+    if tag == "article" or attributes.get("itemprop") == "articleBody":
+        return Claim.ARTICLE
+    if tag == "main" or attributes.get("role") == "main":
+        return Claim.MAIN
+    return Claim.CLASS_NAME if words & _CONTENT_WORDS else Claim.NONE
+
+
+def _section(element: Element) -> int:
+    section = element if element.tag in _SECTIONS else element.section
+    while section and section.n_blocks < 2:
+        section = section.section
+    return id(section)

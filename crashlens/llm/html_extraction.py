@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.batches import per_text
-from crashlens.llm.html_blocks import HEADINGS, Block, split_blocks
+from crashlens.llm.html_blocks import HEADINGS, Block, Claim, split_blocks
 from crashlens.llm.min_cut import label_by_min_cut
 from crashlens.llm.training_sample import SampleBound, sample_by_column
 
@@ -35,8 +35,10 @@ PRIOR_WEIGHTS = {
 _PRIOR_STRENGTH = 5.0
 _FIT_STEPS = 100
 
-# Log-odds that an author's markup adds. They outweigh the shape, whose log-odds are clipped.
-_IN_FURNITURE, _IN_ARTICLE, _BESIDE_ARTICLE = -10.0, 7.0, -5.0
+# Log-odds that an author's markup adds. Tags outweigh the shape, whose log-odds are clipped.
+_IN_FURNITURE = -10.0
+_INSIDE_CLAIM = {Claim.NONE: 0.0, Claim.CLASS_NAME: 2.0, Claim.MAIN: 5.0, Claim.ARTICLE: 7.0}
+_BESIDE_CLAIM = -5.0
 _MOST_FROM_SHAPE = 4.0
 
 _CAPACITY_PER_LOG_ODDS = 100
@@ -96,9 +98,10 @@ def fit_extractor(
     sample = sample_by_column(pages.select(F.col("html").alias("text")), F.lit(0), bound)
     shapes, labels = [_shapes([])], []
     for blocks in map(split_blocks, sample["text"].to_pylist()):
-        marked = [n for n, block in enumerate(blocks) if block.in_article or block.in_furniture]
+        evidence = np.array(_markup_evidence(blocks))
+        marked = np.abs(evidence) > _MOST_FROM_SHAPE
         shapes.append(_shapes(blocks)[marked])
-        labels += [not blocks[n].in_furniture for n in marked]
+        labels.extend(evidence[marked] > 0)
     return Extractor(tuple(_fit_weights(np.vstack(shapes), np.array(labels))), smoothness)
 
 
@@ -134,13 +137,18 @@ def _shapes(blocks: Sequence[Block]) -> np.ndarray:
 
 
 def _markup_evidence(blocks: Sequence[Block]) -> list[float]:
-    has_article = any(block.in_article and not block.in_furniture for block in blocks)
+    """Trust the firmest claim that covers a fifth of the prose; a mere teaser covers less."""
+    prose: Counter[Claim] = Counter()
+    for block in blocks:
+        prose[block.claim] += len(block.text) * (1 - block.link_share) * (not block.in_furniture)
+    trusted = max(claim for claim in Claim if 5 * prose[claim] >= prose.total())
 
     def evidence(block: Block) -> float:
         if block.in_furniture:
             return _IN_FURNITURE
-        if block.in_article:
-            return _IN_ARTICLE * (1 if block.tag in HEADINGS else 1 - block.link_share**2)
-        return _BESIDE_ARTICLE * has_article
+        if block.claim < trusted:
+            is_headline = block.claim and block.tag == "h1"
+            return _INSIDE_CLAIM[block.claim] if is_headline else _BESIDE_CLAIM
+        return _INSIDE_CLAIM[trusted] * (1 if block.tag in HEADINGS else 1 - block.link_share**2)
 
     return [evidence(block) for block in blocks]

@@ -25,6 +25,11 @@ LAYOUTS = {
     f"<div class='cookie-notice'>{NOISE}</div><div class=post>{STORY}</div>"
     f"<div class=comment_list><p>{NOISE}<p>{NOISE}<p>{NOISE}</div>",
     "no markup": f"<div>{MENU}</div><div>Buy now</div><div>{STORY}</div><div>© 2020 Site</div>",
+    "only divs": f"<div>{MENU}</div><div>{STORY.replace('p>', 'div>')}</div><div>Buy now</div>",
+    "a table": f"<table><tr><td>{MENU}<td>{STORY}<td><b>Weather</b><p>Sunny today</table>",
+    "unmarked comments": f"<h1>Site</h1><main><article>{STORY}<span class=ad>Buy</span></article>"
+    f"<div><h3>Readers say</h3><p>{NOISE}<p>{NOISE}<p>{NOISE}</div></main>",
+    "a teaser": f"<div id=story>{STORY}</div><div><article><a href=/x>Read on</a></article></div>",
     "one big form": f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>Site</footer></form>",
     "clutter in the article": f"<article><header><h1>The title</h1></header><p>{FIRST}</p>"
     f"<div class=ad>{NOISE}</div><p>Short.<button>Like</button></p><p hidden>{NOISE}</p>"
