@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,7 @@ from crashlens.plans import (
     preparation,
     profiles,
     reports,
+    retraining,
     study,
     tuning,
     updates,
@@ -37,6 +39,7 @@ _JOB_MODULES = (
     predictions,
     model_quality,
     tuning,
+    retraining,
     estimates,
     updates,
     csv_folder,
@@ -54,11 +57,11 @@ _OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Callable]:
-    """By name, every public function of the job modules that takes a session and an input."""
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
+    """By name, every public function of ``modules`` that takes a session and an input."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -69,7 +72,7 @@ def find_jobs() -> dict[str, Callable]:
 
 def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     """One subcommand per job, with the options that its function takes."""
-    parser = argparse.ArgumentParser(prog="crashlens", description="Analyse road collisions.")
+    parser = argparse.ArgumentParser(prog="crashlens", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about = inspect.getdoc(job)

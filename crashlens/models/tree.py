@@ -6,17 +6,18 @@ import math
 import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.literals import constant, constant_map
-from crashlens.models.encoding import Encoding, level_position
+from crashlens.models.encoding import Encoding, Input, level_position
+from crashlens.models.persistence import load_document, save_document
 from crashlens.models.polynomial import Term
 from crashlens.models.settings import DEFAULTS, Settings
 from crashlens.models.term_layout import Shape, TermLayout
@@ -70,6 +71,8 @@ class Tree:
 
     nodes: Mapping[int, Node]
     splits: Mapping[int, Split]
+    encoding: Encoding
+    settings: Settings
 
     @property
     def leaves(self) -> list[int]:
@@ -94,7 +97,7 @@ class Tree:
             if are_leaves and self.nodes[left].prediction == self.nodes[right].prediction:
                 del splits[node]
         nodes = {i: node for i, node in self.nodes.items() if i == ROOT or i // 2 in splits}
-        return Tree(nodes, splits)
+        return Tree(nodes, splits, self.encoding, replace(self.settings, max_depth=max_depth))
 
     def worth_by_column(self) -> dict[str, list[float]]:
         """For each column, its equal share in the impurity removed by each split that uses it."""
@@ -107,6 +110,21 @@ class Tree:
                 shares.setdefault(column, []).append(worth / len(columns))
         return shares
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the tree together with its encoding and settings, replacing an earlier one."""
+        save_document(spark, folder, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Tree:
+        """The tree last saved in ``folder``."""
+        saved = load_document(spark, folder)
+        nodes = {int(node): Node(*counts) for node, counts in saved["nodes"].items()}
+        splits = {
+            int(node): Split(tuple(Input(*factor) for factor in term), threshold)
+            for node, (term, threshold) in saved["splits"].items()
+        }
+        return cls(nodes, splits, Encoding(**saved["encoding"]), Settings(**saved["settings"]))
+
 
 def _with_leaf(rows: DataFrame, splits: Mapping[int, Split]) -> DataFrame:
     """Add ``leaf``, by the whole tree as one nested condition on numbered levels.
@@ -167,7 +185,7 @@ def fit_tree(
             weightCol="mass", maxDepth=settings.max_depth, maxBins=enough_bins, seed=settings.seed
         ).fit(examples)
         splits = _read_splits(fitted._java_obj.rootNode(), candidates, cuts)
-    return Tree(_count_nodes(cells, splits), splits)
+    return Tree(_count_nodes(cells, splits), splits, encoding, settings)
 
 
 def _splits_anew(encoding: Encoding, shape: Shape) -> bool:

@@ -10,6 +10,7 @@ from crashlens.models import polynomial
 from crashlens.models.baseline import RATE_KEYS, fit_rates
 from crashlens.models.encoding import FEATURES
 from crashlens.models.experiment import Experiment
+from crashlens.models.explanation import add_shapley_values
 from crashlens.models.logistic import LogisticModel
 from crashlens.models.settings import DEFAULTS, Settings
 from crashlens.operators.sampling import TEST, TRAIN
@@ -19,6 +20,16 @@ from crashlens.runtime import constant_table, materialize, scratch_folder
 
 _SCORE = ("probability", "prediction")
 
+# The circumstance that each feature belongs to, by the name of its effect.
+_EFFECTS = {
+    "borough": "borough_effect",
+    "fractional_hour": "time_effect",
+    "hour": "time_effect",
+    "month": "month_effect",
+    "factor_group": "factor_effect",
+    "vehicle_class": "vehicle_effect",
+}
+
 
 def decision_tree_predictions(
     spark: SparkSession,
@@ -88,6 +99,25 @@ def weighted_logistic_predictions(
     return scored.select("collision_id", "label", *_SCORE)
 
 
+def explain_injury_scores(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    clean_folder: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """How much borough, time, month, cause and vehicle each add to a held-out collision's risk.
+
+    The effects are Shapley values of the regression's log-odds against the training rows. They are
+    null if those lack a label.
+    """
+    experiment = Register(spark, data_dir, clean_folder).experiment(year, settings)
+    model = experiment.regression()
+    scored = model.score(experiment.test_rows)
+    narrow = scored.select("collision_id", "label", "probability", *FEATURES)
+    return add_shapley_values(narrow, model, experiment.train, _EFFECTS).drop(*FEATURES)
+
+
 def logistic_coefficients(
     spark: SparkSession,
     data_dir: str,

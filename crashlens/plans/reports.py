@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.parsing import year_of
 from crashlens.operators import places
+from crashlens.operators.calendar_days import score_days
 from crashlens.operators.cleaning import classify_vehicles, has_known_borough
 from crashlens.operators.counting import ranked_counts, severity_measures, sum_by
 from crashlens.operators.ranking import by_falling_count, top_k_per_group
 from crashlens.plans.register import Register
-from crashlens.rules import DIMENSIONS, SEVERITIES, STUDY_YEAR
+from crashlens.rules import DIMENSIONS, OTHER, SEVERITIES, STUDY_YEAR
 
 
 class SeverityReport(NamedTuple):
@@ -176,6 +177,21 @@ def severity_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unusual_crash_days(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+    """Every day's crashes against the usual number, to show storms and gaps in reporting.
+
+    All records with a valid date count, complete or not. A null borough stands for the whole city.
+    """
+    counts = (
+        Register(spark, data_dir)
+        .scoped(year)
+        .fillna(OTHER, "borough")
+        .groupingSets([["borough", "crash_date"], ["crash_date"]], "borough", "crash_date")
+        .agg(F.count("*").alias("crashes"))
+    )
+    return score_days(counts, "borough", year)
+
+
 def severity_by_street(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, clean_folder: str | None = None
 ) -> DataFrame:

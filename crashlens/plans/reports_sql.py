@@ -104,3 +104,26 @@ FROM (
     SELECT *, (SELECT count(*) FROM placed) AS total, (SELECT avg(label) FROM placed) AS rate
     FROM areas
 )"""
+
+UNUSUAL_CRASH_DAYS = f"""{WITH_STAGES},
+daily AS (
+    SELECT borough, crash_date, count(*) AS n
+    FROM (SELECT coalesce(borough, 'other') AS borough, crash_date FROM scoped)
+    GROUP BY GROUPING SETS ((borough, crash_date), (crash_date))
+),
+calendar AS (
+    SELECT borough, DATE '2022-01-01' + unnest(range(365))::INT AS crash_date
+    FROM (SELECT DISTINCT borough FROM daily)
+),
+filled AS (
+    SELECT c.*, coalesce(n, 0) AS crashes FROM calendar c
+    LEFT JOIN daily d ON c.borough IS NOT DISTINCT FROM d.borough AND c.crash_date = d.crash_date
+),
+compared AS (
+    SELECT *, median(crashes) OVER (
+        PARTITION BY borough, dayofweek(crash_date) ORDER BY crash_date
+        ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING EXCLUDE CURRENT ROW) AS expected
+    FROM filled
+)
+SELECT *, (crashes - expected) / sqrt(greatest(expected, 1)) AS score, abs(score) > 3 AS unusual
+FROM compared"""

@@ -1,6 +1,7 @@
 """The regression jobs, against a dense solver that works on single rows."""
 
 import functools
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,8 @@ def test_a_single_label_is_predicted_with_certainty(spark, tmp_path, label):
     data_dir = write_tables(tmp_path, collisions=[record(i, injured=label) for i in range(30)])
     scored = predictions.weighted_logistic_predictions(spark, data_dir)
     assert set(rows_of(scored.drop("collision_id"))) == {(label, float(label), label)}
+    explained = predictions.explain_injury_scores(spark, data_dir)
+    assert set(rows_of(explained.drop("collision_id"))) == {(label, float(label), *[None] * 6)}
 
 
 def test_coefficients(start, small_dir):
@@ -85,6 +88,30 @@ def test_coefficients(start, small_dir):
     assert (terms["coefficient"][model.sd == 0] == 0).all()
 
 
+def test_effects_are_the_mean_gains_over_all_orders(spark, odd_dir):
+    model, test = exact(odd_dir)
+    circumstances = ["borough", "fractional_hour hour", "month", "factor_group", "vehicle_class"]
+    found = predictions.explain_injury_scores(spark, odd_dir).toPandas().set_index("collision_id")
+    assert len(found) == len(test)
+    total = found.iloc[:, 2:].sum(axis=1).to_numpy()
+    assert 1 / (1 + np.exp(-total)) == pytest.approx(found["probability"].to_numpy(), abs=1e-9)
+
+    @functools.cache
+    def worth(row, replaced):
+        values = {column: test.at[row, column] for column in " ".join(replaced).split()}
+        unhurt, hurt = model.probabilities(model.train.assign(**values)).T
+        return np.log(hurt / unhurt).mean()
+
+    for row in test.drop_duplicates("borough").index:
+        gains = dict.fromkeys(circumstances, 0.0)
+        for order in itertools.permutations(circumstances):
+            worths = [worth(row, frozenset(order[:size])) for size in range(6)]
+            for name, gain in zip(order, np.diff(worths)):
+                gains[name] += gain / 120
+        expected = pytest.approx([worth(row, frozenset()), *gains.values()], abs=1e-4)
+        assert list(found.loc[test.at[row, "collision_id"]])[2:] == expected
+
+
 def test_three_levels(start, odd_dir):
     rows, levels = brute_force.stage(odd_dir), list(SEVERITIES.values())
     rows = brute_force.with_weights(rows.assign(label=rows["severity"].map(levels.index)))

@@ -173,6 +173,18 @@ def test_a_month_is_compared_with_exactly_one_year_before(run):
     assert_same_rows(found.where("year > 2020"), expected)
 
 
+def test_a_day_is_compared_with_the_same_weekday_within_the_year(run):
+    saturdays = {1: 4, 8: 9, 15: 16, 22: 30}
+    groups = [crashes(n, date_text=f"1/{day}/2022", borough=None) for day, n in saturdays.items()]
+    found = run(reports.unusual_crash_days, *groups, crashes(3, date_text="6/1/2022", factor=None))
+    days = {row[:2]: row[2:] for row in rows_of(found)}
+    assert len(days) == 3 * 365
+    # New Year's Day has only later Saturdays to go by: 9, 16, 30 and 0 crashes.
+    assert days["other", date(2022, 1, 1)] == (4, 12.5, -8.5 / math.sqrt(12.5), False)
+    assert days[None, date(2022, 1, 22)] == (30, 0.0, 30.0, True)
+    assert days["EAST", date(2022, 6, 1)] == (3, 0.0, 3.0, False)
+
+
 def test_hotspots_go_by_injuries_then_crashes_then_names(run):
     found = run(
         reports.street_hotspots,
