@@ -1,15 +1,17 @@
 """The corpus jobs and the pipeline on whole table folders."""
 
 import random
+import runpy
 import zlib
 
+import duckdb
 import pandas as pd
 import pytest
 
 import corpus_pipeline
-from crashlens.llm import jobs
+from crashlens.llm import jobs, jobs_sql
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.llm.corpus import odd_rows, prose, with_changes, write_tables
+from tests.llm.corpus import SCHEMAS, odd_rows, prose, with_changes, write_tables
 
 JOBS = [
     jobs.source_mix,
@@ -24,6 +26,11 @@ JOBS = [
     jobs.likelihood_scores,
 ]
 
+STATEMENTS = {
+    jobs.near_duplicates: jobs_sql.NEAR_DUPLICATES,
+    jobs.benchmark_leaks: jobs_sql.BENCHMARK_LEAKS,
+}
+
 # For each classifier: its fold, the table and column of the truth, its verdict, its least recall.
 CLASSIFIERS = {
     jobs.language_id: ((4, 2), "documents", "lang", "lang_pred", 0.99),
@@ -38,7 +45,9 @@ def no_rows(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module", autouse=True)
-def head_start(start, no_rows, samples_dir):
+def head_start(start, no_rows, samples_dir, medium_dir):
+    for job in STATEMENTS:
+        start(job, medium_dir)
     for job in [*JOBS, corpus_pipeline.run]:
         start(job, no_rows)
     for job in CLASSIFIERS:
@@ -53,6 +62,23 @@ def test_empty_tables_give_empty_results(start, no_rows, job):
         assert unscalable not in plan_of(result)
 
 
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_statement(start, medium_dir, job):
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
+        expected = connection.sql(STATEMENTS[job]).to_arrow_table()
+    found = start(job, medium_dir).result()
+    assert found.columns == expected.column_names
+    assert_same_rows(found, rows_of(expected))
+
+
+def test_the_command_line_runs_a_corpus_job(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["llm", "license_scan", small_dir, "--rows", "1"])
+    runpy.run_module("crashlens.llm", run_name="__main__")
+    assert "base_labels" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("job", CLASSIFIERS)
 def test_every_class_is_recalled_among_held_out_documents(start, samples_dir, job):
     (folds, fold), name, truth, verdict, least = CLASSIFIERS[job]
