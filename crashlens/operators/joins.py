@@ -85,12 +85,21 @@ def lookup_join(
     keys: Sequence[str],
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that holds each key once.
+    """Left-join ``rows`` to a ``table`` that holds each key once, or only a few times.
 
     A table that measures within the limit is broadcast, so ``rows`` are not shuffled. A larger
     one is joined by shuffle, with each hot key spread over all partitions.
     """
-    table = materialize(table)
+    return join_stored(rows, materialize(table), keys, limit_bytes)
+
+
+def join_stored(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """``lookup_join`` for a table that is stored already, and so is cheap to read twice."""
     if measure_bytes(table) <= limit_bytes:
         return rows.join(F.broadcast(table), list(keys), "left")
     return _salted_join(rows, table, list(keys))
