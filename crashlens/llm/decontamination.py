@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.text import attach, row_key
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import join_stored
 from crashlens.runtime import materialize
 
 _SEPARATORS = r"[^a-z\p{L}\p{M}\p{N}]+"
@@ -65,7 +65,7 @@ def flag_contaminated(
     ``n_overlaps`` counts the words at which an overlap starts, ``first_word`` and ``last_word``
     enclose them all, and ``item_id`` is the smallest item overlapped. These three are null for a
     clean row. A null or empty text is clean, and so is everything under an empty benchmark.
-    Repeated rows get equal results.
+    Repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
     return attach(docs.select("doc_id", "text"), _findings(docs, benchmark, overlap)).select(
         "document.doc_id",
@@ -106,7 +106,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     evidence of a leak and matches nothing.
     """
     index = materialize(_index(benchmark, overlap))
-    candidates = lookup_join(_hits(docs, index, overlap), index, ["seed"])
+    candidates = join_stored(_hits(docs, index, overlap), index, ["seed"])
 
     first_word, length = F.col("place") - F.col("shift"), F.size("window")
     skipped = F.greatest(first_word - F.col("context_start"), F.lit(0))

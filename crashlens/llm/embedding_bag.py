@@ -113,7 +113,11 @@ class EmbeddingBag:
         return per_text(text, probability, "score double")["score"]
 
     def classify(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``score``, and ``predicted``, which is 1 from 0.5 upwards."""
+        """For each row: ``doc_id``, ``score``, and ``predicted``, which is 1 from 0.5 upwards.
+
+        The score depends on the whole text, however long, and on no other column. Repeated rows
+        get equal results, and an empty table gives an empty result.
+        """
         scored = docs.select("doc_id", self.score(F.col("text")).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

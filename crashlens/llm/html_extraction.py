@@ -77,6 +77,7 @@ def extract_main_text(pages: DataFrame, extractor: Extractor = Extractor()) -> D
 
     The text is empty for null html and for a page without content. Broken markup is read as far as
     it makes sense. Rows are independent, and columns called ``text`` or ``n_chars`` are replaced.
+    A block that costs the same either way is left out. An empty table gives an empty result.
     """
 
     def extract(html: pa.Array) -> list[list[str]]:

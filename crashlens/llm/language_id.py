@@ -19,7 +19,6 @@ from crashlens.llm.training_sample import SampleBound, sample_by_column
 UNDETERMINED = "und"
 NGRAM_LENGTHS = range(1, 4)
 
-# A bucket and the number of a text within its chunk together fill one 32-bit key.
 _BITS = 18
 _BUCKETS = 2**_BITS
 _INTERCEPT = _BUCKETS
@@ -65,6 +64,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the whole text is read. A null text, a text without a letter, and every text under a model
     that had nothing to learn from, get ``und`` and 0. A tie goes to the first language by name.
+    Repeated rows get equal results, and an empty table gives an empty result.
     """
     verdict = per_text(F.col("text"), model.predict, "lang_pred string, score double")
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
@@ -139,5 +139,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owners, buckets = character_ngrams(pc.utf8_lower(texts), NGRAM_LENGTHS, _BITS)
-    keys, counts = np.unique(owners.view(np.uint32) << _BITS | buckets, return_counts=True)
+    # A bucket and the number of a text within a chunk fit into 32 bits, which sort fastest.
+    owners = owners.view(np.uint32) if len(texts) <= 2 ** (32 - _BITS) else owners.astype(np.int64)
+    keys, counts = np.unique(owners << _BITS | buckets, return_counts=True)
     return keys >> _BITS, keys & (_BUCKETS - 1), counts

@@ -44,7 +44,7 @@ def scan_licenses(
     ``score`` is 1 with a phrase, otherwise the best containment among the matches, otherwise 0.
 
     A null text counts as empty: no labels, and null places. Every row gets its own result, also
-    under a null or repeated id.
+    under a null or repeated id. Other columns are ignored; an empty table gives an empty result.
     """
     reader = _Reader(phrases, [text for _, text in templates])
     reading = per_text(F.col("text"), reader.read, _READING_SCHEMA).alias("reading")

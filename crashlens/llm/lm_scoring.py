@@ -75,6 +75,7 @@ def score_documents(
 
     A null text counts as empty and is just an end. Repeated rows count each time and get equal
     results. Without training rows, ``base_score`` is 0 and the pieces keep their given scores.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     training = F.lit(True) if is_training is None else is_training.eqNullSafe(True)
     texts = docs.select("doc_id", "text", training.alias("is_training"))

@@ -73,7 +73,8 @@ def mix_sources(
     while they fit, and then the one document that best closes the gap. No text is cut.
 
     Null is a source of its own. A null or wordless text has size 0 and no copies. Rows equal in id
-    and text get the same number of copies. Reruns agree, however the rows are partitioned.
+    and text get the same number of copies. Reruns agree, however the rows are partitioned. Other
+    columns pass through inside ``document``, and an empty table gives an empty result.
     """
     sized = docs.select(
         F.struct("*").alias("document"),

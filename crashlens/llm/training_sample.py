@@ -69,8 +69,11 @@ def _choose(examples: DataFrame, bound: SampleBound) -> list[tuple]:
     examples = materialize(examples.where(usable).select("text_hash", "bytes", "label").distinct())
     counts = dict(collect_bounded(examples.groupBy("label").count(), MAX_LABELS, "labels"))
     label_count = constant_map(counts, dict(examples.dtypes)["label"], "double")[F.col("label")]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(bound.seed), "text_hash"), 11)
-    ranked = examples.orderBy(draw * label_count, "text_hash", "label").limit(bound.rows)
+    draw = F.xxhash64(F.lit(bound.seed), "text_hash") / 2.0**64 + 0.5
+    # About a text's rank within its label. Texts far beyond the bound never leave their task.
+    rank = draw * label_count
+    contenders = examples.where(rank <= 2 * bound.rows + 100)
+    ranked = contenders.orderBy(rank, "text_hash", "label").limit(bound.rows)
 
     chosen, room = [], bound.bytes
     for text_hash, size, label in ranked.collect():
