@@ -47,6 +47,7 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,}")
 _UNTIDY_SPACE = re.compile(r" [ \t-\r]+|[\t-\r][ \t-\r]*")
 
 
@@ -96,8 +97,9 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space tidied."""
     reader = _BlockReader()
-    # Browsers read marked sections as comments; the standard parser raises on unknown ones.
-    reader.feed(html.replace("<![", "<!-["))
+    # The standard parser raises on marked sections that it does not know, and on endless numbers.
+    # Browsers read these as a comment and as the replacement character.
+    reader.feed(_ENDLESS_NUMBER.sub("&#0", html.replace("<![", "<!-[")))
     reader.close()
     return reader.blocks()
 

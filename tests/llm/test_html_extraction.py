@@ -57,6 +57,7 @@ def test_references_white_space_and_broken_markup():
         "<br>&lt;b&gt; &#233;&#x1F6F5;<p>next</span> one</b></p>tail<ul><li>x<li>y</ul>"
     )
     assert Extractor().main_text(html) == "A & B\nunclosed <b> é🛵\nnext one\ntail\nx\ny"
+    assert Extractor().main_text(f"<article>a &#{'9' * 5000}; b") == "a \N{REPLACEMENT CHARACTER} b"
 
 
 def test_neighbours_pull_a_doubtful_block_along():
