@@ -6,20 +6,23 @@ Everything here is built-in Spark expressions, and no text is shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.literals import constant
 from crashlens.llm.text import bind, words
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import join_stored
 from crashlens.operators.ranking import top_k_per_group
 from crashlens.runtime import materialize
 
-# The character classes are these four, white space, lower-case or caseless letters, and the rest.
+# The character classes are these five, white space, and lower-case or caseless letters.
 SYMBOLS = r"#*$%&|<>"
-_MARKED_CLASSES = (SYMBOLS, r"\p{Lu}", r"\p{N}", r".,;:'\"()\-")
-_PLAIN_RUN = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_PUNCTUATION = r".,;:'\"()\-"
+_CONTROL_SPACES = r"\x09-\x0D"
+_OTHER = rf"[^{SYMBOLS}{_PUNCTUATION}{_CONTROL_SPACES}\p{{L}}\p{{M}}\p{{N}}]"
+_MARKED_CLASSES = (SYMBOLS, r"\p{Lu}", r"\p{N}", _PUNCTUATION, _OTHER)
 
 # Shares are rounded to thousandths, so that their exact median needs a bounded histogram.
 _SHARE_STEPS = 1000
@@ -64,14 +67,10 @@ def learn_references(docs: DataFrame, rules: Rules = Rules()) -> References:
     The character reference holds each class's median share, which junk in the corpus barely moves.
     The word reference counts the commonest alphabetic words; ties go to the first by code point.
     """
-    split = docs.select("lang", "text", words(F.col("text")).alias("words"))
-    counted = _with_character_classes(split).select(
-        "lang",
-        F.length("text").alias("chars"),
-        F.posexplode_outer(F.when(F.size("words") >= rules.min_words, F.col("classes"))),
-    )
-    share = F.round(F.try_divide("col", "chars") * _SHARE_STEPS).alias("share")
-    shares = materialize(counted.groupBy("lang", "pos", share).count()).dropna(subset="pos")
+    texts = docs.select("lang", "text").where(F.col("text") != "")
+    counted = _with_character_classes(texts).select("lang", "chars", F.posexplode_outer("classes"))
+    share = F.round(F.col("col") / F.col("chars") * _SHARE_STEPS).alias("share")
+    shares = materialize(counted.groupBy("lang", "pos", share).count())
     median = F.percentile("share", 0.5, F.col("count")).alias("median")
     characters = (
         shares.groupBy("lang", "pos")
@@ -82,12 +81,12 @@ def learn_references(docs: DataFrame, rules: Rules = Rules()) -> References:
         .select("lang", F.col("bins.median").alias("char_reference"))
     )
     overall = [row.median for row in sorted(shares.groupBy("pos").agg(median).collect())]
-    return References(materialize(characters.join(_common_words(split, rules), "lang")), overall)
+    return References(materialize(characters.join(_common_words(texts, rules), "lang")), overall)
 
 
-def _common_words(split: DataFrame, rules: Rules) -> DataFrame:
-    counts = split.select("lang", F.explode_outer("words").alias("word")).groupBy("lang", "word")
-    counts = counts.agg(F.count("word").alias("n"))
+def _common_words(texts: DataFrame, rules: Rules) -> DataFrame:
+    tokens = texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
+    counts = tokens.groupBy("lang", "word").agg(F.count("*").alias("n"))
     alphabetic = F.col("word").rlike(r"^[\p{L}\p{M}]+\z")
     order = [alphabetic.desc(), F.desc("n"), "word"]
     ranked = top_k_per_group(counts, ["lang"], order, rules.common_words)
@@ -108,11 +107,12 @@ def apply_quality_rules(
 
     A null text counts as empty, fails the base rules and has null distances. A document whose
     language is null or has no reference is compared with the characters of the whole corpus, and
-    its ``word_distance`` is null. A distance equal to its limit passes. Rows are independent.
+    its ``word_distance`` is null. A distance equal to its limit passes. Texts are read whole,
+    repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "lang", text.alias("text"))
-    split = lookup_join(rows, references.languages, ["lang"]).withColumn("words", words(text))
+    split = join_stored(rows, references.languages, ["lang"]).withColumn("words", words(text))
     all_characters = constant(references.all_characters, "array<double>")
     char_reference = F.coalesce("char_reference", all_characters)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -132,7 +132,7 @@ def apply_quality_rules(
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | too_repetitive
-    char_limit = _limit(rules.max_char_distance, len(_MARKED_CLASSES) + 3, F.col("word_chars"))
+    char_limit = _limit(rules.max_char_distance, len(_MARKED_CLASSES) + 2, F.col("word_chars"))
     word_limit = _limit(rules.max_word_distance, rules.common_words + 1, n_words)
     diverges = (F.col("char_distance") > char_limit) | (
         (n_words >= rules.min_words_to_compare) & (F.col("word_distance") > word_limit)
@@ -177,24 +177,31 @@ def _with_rest(counts: Column, total: Column) -> Column:
     return bind(counts.cast("array<double>"), lambda c: F.array_append(c, total - _total(c)))
 
 
-def _with_character_classes(split: DataFrame) -> DataFrame:
-    """Add ``word_chars`` and ``classes``. One pattern reads the text; the others what it leaves."""
-    packed = split.withColumn("packed", F.concat_ws("", "words"))
-    stripped = packed.withColumns(
-        {"word_chars": F.length("packed"), "marks": F.regexp_replace("packed", _PLAIN_RUN, "")}
+def _with_character_classes(texts: DataFrame) -> DataFrame:
+    """Add ``chars``, ``word_chars`` and ``classes``.
+
+    One cheap pattern takes out blanks and a to z. The Unicode classes read only what it leaves.
+    """
+
+    def count(members: str) -> Column:
+        return F.length(F.regexp_replace("marks", f"[^{members}]+", ""))
+
+    marks = F.regexp_replace("text", f"[ {ascii_lowercase}]+", "")
+    blanks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    classes = _with_rest(F.array(*map(count, _MARKED_CLASSES), "spaces"), F.col("chars"))
+    return (
+        texts.withColumns({"chars": F.length("text"), "marks": marks})
+        .withColumn("spaces", blanks + count(_CONTROL_SPACES))
+        .withColumns({"word_chars": F.col("chars") - F.col("spaces"), "classes": classes})
     )
-    marked = [F.length(F.regexp_replace("marks", f"[^{c}]+", "")) for c in _MARKED_CLASSES]
-    spaces = F.length("text") - F.col("word_chars")
-    plain = F.col("word_chars") - F.length("marks")
-    classes = _with_rest(F.array(*marked, spaces, plain), F.length("text"))
-    return stripped.withColumn("classes", classes)
 
 
 def _word_histogram() -> Column:
     """How often each common word occurs, and then all other words."""
 
     def count(hits: Column) -> Column:
-        return F.transform("common", lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1)))
+        total = F.size(hits)
+        return F.transform("common", lambda _, i: total - F.size(F.array_remove(hits, i + 1)))
 
     places = F.transform("words", lambda word: F.array_position("common", word).cast("int"))
     return _with_rest(bind(F.array_remove(places, 0), count), F.size("words"))
@@ -204,6 +211,19 @@ def _count_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _window_hashes(all_words: Column, width: int) -> Column:
+    """A hash of each window of ``width`` words, combined from those of its two halves."""
+    if width == 1:
+        return F.transform(all_words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def combine(halves: Column) -> Column:
+        firsts, seconds = (F.slice(halves, start, F.size(halves) - step) for start in (1, step + 1))
+        return F.zip_with(firsts, seconds, lambda a, b: a.bitwiseXOR(F.shiftleft(b, step)))
+
+    return bind(_window_hashes(all_words, width - step), combine)
+
+
 def _repeated_words(all_words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that occurs twice or more.
 
@@ -212,7 +232,6 @@ def _repeated_words(all_words: Column, width: int) -> Column:
 
     def count(ws: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(ws) - width + 1)
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(ws, start, width)))
         windows = F.transform(
             starts,
             lambda start: F.struct(
@@ -221,7 +240,7 @@ def _repeated_words(all_words: Column, width: int) -> Column:
         )
         return (
             F.when(F.size(ws) <= width, 0)
-            .when(bind(hashes, _count_repeats) == 0, 0)
+            .when(bind(_window_hashes(ws, width), _count_repeats) == 0, 0)
             .otherwise(bind(bind(F.sort_array(windows), repeated_starts), covered))
         )
 
