@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import join_stored
 from crashlens.runtime import materialize
 
 STAR_SCHEMA = "node long, root long"
@@ -39,14 +39,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         forest = materialize(local.mapInArrow(_reduce_to_stars, STAR_SCHEMA))
         if _is_settled(forest):
             return forest
-        parents = forest.groupBy("node").agg(F.min("root").alias("root"))
+        parents = materialize(forest.groupBy("node").agg(F.min("root").alias("root")))
         edges = with_root(forest, parents, "root", "root").select("node", "root")
 
 
 def with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
-    """Set column ``name`` to the root of the node in column ``node``."""
+    """Set column ``name`` to the root that the stored ``components`` give column ``node``."""
     roots = components.select(F.col("node").alias(node), F.col("root").alias("_root"))
-    joined = lookup_join(rows, roots, [node])
+    joined = join_stored(rows, roots, [node])
     return joined.withColumn(name, F.coalesce("_root", node)).drop("_root")
 
 

@@ -18,7 +18,7 @@ from crashlens.llm.batches import per_text, valid_text
 from crashlens.llm.components import STAR_SCHEMA, connected_components, stars, with_root
 from crashlens.llm.minhash import SKETCH_SCHEMA, Similarity
 from crashlens.llm.text import attach, row_key
-from crashlens.operators.joins import lookup_join
+from crashlens.operators.joins import join_stored, lookup_join
 from crashlens.operators.ranking import top_k_per_group
 from crashlens.runtime import materialize
 
@@ -38,6 +38,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     shingle counts as one. ``component_id`` is the smallest id reachable over links, and ``kept``
     says whether that is the row's own. A null or wordless text is linked with nothing. Each row
     stands for itself, also under a repeated id. A null id is a component's only if it has no other.
+    Texts are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     doc_id, component_id = F.col("row_key.doc_id"), F.col("keeper.doc_id")
     return _keepers(docs, similarity).select(
@@ -190,8 +191,10 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         left, right = similarity.links(tile["text"].combine_chunks())
         return stars(nodes[left], nodes[right])
 
-    filled = tiles.join(texts.select("node", "text"), "node")
-    return filled.groupBy("tile").applyInArrow(link, STAR_SCHEMA)
+    # Texts are never broadcast. The pivot of a huge group is in many tiles, which makes it hot.
+    filled = join_stored(materialize(tiles), texts.select("node", "text"), ["node"], limit_bytes=0)
+    # Stored first, or each task would hold a second Python worker for the step that follows.
+    return materialize(filled.groupBy("tile").applyInArrow(link, STAR_SCHEMA))
 
 
 def _unsettled(candidates: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
