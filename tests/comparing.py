@@ -1,17 +1,16 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in Python."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from crashlens.sources.tables import SCHEMAS
-
 
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
