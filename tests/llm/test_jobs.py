@@ -4,14 +4,13 @@ import random
 import runpy
 import zlib
 
-import duckdb
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from crashlens.llm import jobs, jobs_sql
-from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.llm.corpus import SCHEMAS, odd_rows, prose, with_changes, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.llm.corpus import odd_rows, prose, with_changes, write_tables
 
 JOBS = [
     jobs.source_mix,
@@ -64,13 +63,7 @@ def test_empty_tables_give_empty_results(start, no_rows, job):
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_statement(start, medium_dir, job):
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(STATEMENTS[job]).to_arrow_table()
-    found = start(job, medium_dir).result()
-    assert found.columns == expected.column_names
-    assert_same_rows(found, rows_of(expected))
+    assert_matches_sql(start(job, medium_dir).result(), medium_dir, STATEMENTS[job])
 
 
 def test_the_command_line_runs_a_corpus_job(spark, small_dir, monkeypatch, capsys):
