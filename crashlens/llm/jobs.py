@@ -15,7 +15,7 @@ from crashlens.llm.lm_scoring import read_pieces, score_documents
 from crashlens.llm.mixing import cycled_weights, mix_sources
 from crashlens.llm.near_duplicates import find_near_duplicates
 from crashlens.llm.quality_classifier import fit_quality_model
-from crashlens.llm.quality_rules import apply_quality_rules, learn_references
+from crashlens.llm.quality_rules import apply_quality_rules
 from crashlens.llm.text import in_fold
 from crashlens.llm.toxicity import fit_toxicity_model
 from crashlens.sources.tables import table_path
@@ -61,8 +61,7 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is long and varied enough, and resembles its language."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return apply_quality_rules(docs, learn_references(docs))
+    return apply_quality_rules(read_corpus_table(spark, data_dir, "documents"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

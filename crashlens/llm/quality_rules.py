@@ -1,6 +1,7 @@
 """Quality rules that compare a document's histograms with those of its language.
 
-Everything here is built-in Spark expressions, and no text is shuffled.
+Everything here is built-in Spark expressions, and no text is shuffled. Texts are read twice: for
+each language's common words, and for each document's counts. Windows of words are compared by hash.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.literals import constant
 from crashlens.llm.text import bind, words
-from crashlens.operators.joins import join_stored
+from crashlens.operators.joins import join_stored, lookup_join
 from crashlens.operators.ranking import top_k_per_group
 from crashlens.runtime import materialize
 
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 # The character classes are these five, white space, and lower-case or caseless letters.
 SYMBOLS = r"#*$%&|<>"
 _PUNCTUATION = r".,;:'\"()\-"
@@ -48,103 +51,100 @@ class Rules:
     min_words_to_compare: int = 50
     min_reference_documents: int = 10
 
-
-@dataclass(frozen=True)
-class References:
-    """What ordinary text looks like.
-
-    ``languages`` has ``lang``, ``char_reference``, ``common`` and ``word_reference``, whose last
-    bin is for all other words. ``all_characters`` is the character reference of the whole corpus.
-    """
-
-    languages: DataFrame
-    all_characters: list[float]
-
-
-def learn_references(docs: DataFrame, rules: Rules = Rules()) -> References:
-    """Each language's references, from all its documents.
-
-    The character reference holds each class's median share, which junk in the corpus barely moves.
-    The word reference counts the commonest alphabetic words; ties go to the first by code point.
-    """
-    texts = docs.select("lang", "text").where(F.col("text") != "")
-    counted = _with_character_classes(texts).select("lang", "chars", F.posexplode_outer("classes"))
-    share = F.round(F.col("col") / F.col("chars") * _SHARE_STEPS).alias("share")
-    shares = materialize(counted.groupBy("lang", "pos", share).count())
-    median = F.percentile("share", 0.5, F.col("count")).alias("median")
-    characters = (
-        shares.groupBy("lang", "pos")
-        .agg(median, F.sum("count").alias("documents"))
-        .where(F.col("documents") >= rules.min_reference_documents)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "median"))).alias("bins"))
-        .select("lang", F.col("bins.median").alias("char_reference"))
-    )
-    overall = [row.median for row in sorted(shares.groupBy("pos").agg(median).collect())]
-    return References(materialize(characters.join(_common_words(texts, rules), "lang")), overall)
-
-
-def _common_words(texts: DataFrame, rules: Rules) -> DataFrame:
-    tokens = texts.select("lang", F.explode(words(F.col("text"))).alias("word"))
-    counts = tokens.groupBy("lang", "word").agg(F.count("*").alias("n"))
-    alphabetic = F.col("word").rlike(r"^[\p{L}\p{M}]+\z")
-    order = [alphabetic.desc(), F.desc("n"), "word"]
-    ranked = top_k_per_group(counts, ["lang"], order, rules.common_words)
-    entry = F.when(alphabetic, F.struct("position", "word", "n"))
-    top = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(entry)).alias("top"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    return top.join(totals, "lang").select(
-        "lang",
-        F.col("top.word").alias("common"),
-        _with_rest(F.col("top.n"), F.col("total")).alias("word_reference"),
-    )
+    def __post_init__(self):
+        if not 1 <= self.common_words <= 255:
+            raise ValueError("common_words must be from 1 to 255.")
 
 
 def apply_quality_rules(
-    docs: DataFrame, references: References, rules: Rules = Rules()
+    docs: DataFrame, rules: Rules = Rules(), reference_docs: DataFrame | None = None
 ) -> DataFrame:
     """For each row: ``doc_id``, its base counts, ``base_failed``, ``kept`` and both distances.
 
+    A language's references come from all its ``reference_docs``, by default ``docs`` themselves.
+    For characters, that is each class's median share, which junk in the corpus barely moves. For
+    words, it is the counts of the ``common_words``, and of all others together.
+
     A null text counts as empty, fails the base rules and has null distances. A document whose
     language is null or has no reference is compared with the characters of the whole corpus, and
     its ``word_distance`` is null. A distance equal to its limit passes. Texts are read whole,
     repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", "lang", text.alias("text"))
-    split = join_stored(rows, references.languages, ["lang"]).withColumn("words", words(text))
-    all_characters = constant(references.all_characters, "array<double>")
-    char_reference = F.coalesce("char_reference", all_characters)
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.col("word_chars"),
-        "n_symbols": F.col("classes")[0],
-        "n_dup_lines": bind(lines, _count_repeats),
-        "n_repeat_words": _repeated_words(F.col("words"), rules.repeat_window),
+    reference_docs = docs if reference_docs is None else reference_docs
+    common = materialize(common_words(reference_docs, rules.common_words))
+    measured = _measure(docs, common, rules)
+    ordinary = measured if reference_docs is docs else _measure(reference_docs, common, rules)
+    distances = {
+        "char_distance": js_distance(F.col("classes"), F.col("char_reference")),
+        "word_distance": js_distance(F.col("word_counts"), F.col("word_reference")),
     }
-    measured = _with_character_classes(split).select(
-        "doc_id",
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        js_distance(F.col("classes"), char_reference).alias("char_distance"),
-        js_distance(_word_histogram(), F.col("word_reference")).alias("word_distance"),
-    )
+    compared = _with_references(measured, ordinary, rules).withColumns(distances)
+
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | too_repetitive
-    char_limit = _limit(rules.max_char_distance, len(_MARKED_CLASSES) + 2, F.col("word_chars"))
-    word_limit = _limit(rules.max_word_distance, rules.common_words + 1, n_words)
+    char_limit = _limit(rules.max_char_distance, F.size("classes"), F.col("word_chars"))
+    word_limit = _limit(rules.max_word_distance, F.size("word_counts"), n_words)
     diverges = (F.col("char_distance") > char_limit) | (
         (n_words >= rules.min_words_to_compare) & (F.col("word_distance") > word_limit)
     )
-    return measured.select(
-        "doc_id",
-        *counts,
-        base_failed.alias("base_failed"),
-        (~base_failed & ~diverges.eqNullSafe(True)).alias("kept"),
-        "char_distance",
-        "word_distance",
+    kept = ~base_failed & ~diverges.eqNullSafe(True)
+    return compared.select(
+        "doc_id", *BASE_COUNTS, base_failed.alias("base_failed"), kept.alias("kept"), *distances
+    )
+
+
+def common_words(docs: DataFrame, count: int) -> DataFrame:
+    """Each ``lang`` with its ``common`` alphabetic words; ties go to the first by code point."""
+    tokens = docs.select("lang", F.explode(words(F.col("text"))).alias("word"))
+    alphabetic = F.col("word").rlike(r"^[\p{L}\p{M}]+\z")
+    # As a filter, the pattern would be pushed below the count and run on every token.
+    order = [alphabetic.desc(), F.desc("count"), "word"]
+    ranked = top_k_per_group(tokens.groupBy("lang", "word").count(), ["lang"], order, count)
+    entries = F.sort_array(F.collect_list(F.when(alphabetic, F.struct("position", "word"))))
+    return ranked.groupBy("lang").agg(entries["word"].alias("common"))
+
+
+def _measure(docs: DataFrame, common: DataFrame, rules: Rules) -> DataFrame:
+    """A stored row of counts for each document, from which everything else follows."""
+    rows = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    listed = common.withColumn("common", F.concat_ws(",", "common"))
+    split = join_stored(rows, listed, ["lang"]).withColumn("words", words(F.col("text")))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    counts = (
+        F.size("words"),
+        F.col("word_chars"),
+        F.col("classes")[0],
+        bind(lines, _count_repeats),
+        _repeated_words(F.col("words"), rules.repeat_window),
+    )
+    measured = _with_character_classes(split).select(
+        *("doc_id", "lang", "chars", "classes"),
+        *(count.cast("long").alias(name) for name, count in zip(BASE_COUNTS, counts, strict=True)),
+        _word_histogram(rules.common_words).alias("word_counts"),
     )
+    return materialize(measured)
+
+
+def _with_references(measured: DataFrame, ordinary: DataFrame, rules: Rules) -> DataFrame:
+    ordinary = ordinary.where(F.col("chars") > 0)
+    counted = ordinary.select("lang", "chars", F.posexplode("classes").alias("class", "n"))
+    share = F.round(F.col("n") / F.col("chars") * _SHARE_STEPS).alias("share")
+    shares = materialize(counted.groupBy("lang", "class", share).count())
+    median = F.percentile("share", 0.5, F.col("count")).alias("median")
+    medians = F.sort_array(F.collect_list(F.struct("class", "median")))["median"]
+    (overall,) = shares.groupBy("class").agg(median).agg(medians).first()
+    by_language = shares.groupBy("lang", "class").agg(median).groupBy("lang")
+
+    totals = F.array(*(F.sum(F.col("word_counts")[i]) for i in range(rules.common_words + 1)))
+    references = (
+        ordinary.groupBy("lang")
+        .agg(totals.alias("word_reference"), F.count("*").alias("documents"))
+        .where(F.col("documents") >= rules.min_reference_documents)
+        .join(by_language.agg(medians.alias("char_reference")), "lang")
+    )
+    char_reference = F.coalesce("char_reference", constant(overall, "array<double>"))
+    return lookup_join(measured, references, ["lang"]).withColumn("char_reference", char_reference)
 
 
 def js_distance(left: Column, right: Column) -> Column:
@@ -168,9 +168,9 @@ def _shares(histogram: Column) -> Column:
     return bind(histogram, divide)
 
 
-def _limit(distance: float, bins: int, n: Column) -> Column:
+def _limit(distance: float, bins: Column, n: Column) -> Column:
     """Sampling ``n`` items adds about ``bins / (5.5 n)`` to the squared distance; allow 3 times."""
-    return F.sqrt(distance**2 + F.try_divide(F.lit(3 * bins / 5.5), n))
+    return F.sqrt(distance**2 + F.try_divide(3 * bins / 5.5, n))
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
@@ -196,15 +196,19 @@ def _with_character_classes(texts: DataFrame) -> DataFrame:
     )
 
 
-def _word_histogram() -> Column:
-    """How often each common word occurs, and then all other words."""
+def _word_histogram(bins: int) -> Column:
+    """How often each word of the list ``common`` occurs, and then all other words.
+
+    Each common word becomes one letter, since Spark counts in a string far faster than in an array.
+    """
+    places = F.transform("words", lambda word: F.find_in_set(word, F.coalesce("common", F.lit(""))))
+    letters = F.concat_ws("", F.transform(F.array_remove(places, 0), lambda place: F.char(place)))
 
-    def count(hits: Column) -> Column:
-        total = F.size(hits)
-        return F.transform("common", lambda _, i: total - F.size(F.array_remove(hits, i + 1)))
+    def count(spelt: Column) -> Column:
+        others = (F.replace(spelt, F.lit(chr(place))) for place in range(1, bins + 1))
+        return F.array(*(F.length(spelt) - F.length(rest) for rest in others))
 
-    places = F.transform("words", lambda word: F.array_position("common", word).cast("int"))
-    return _with_rest(bind(F.array_remove(places, 0), count), F.size("words"))
+    return _with_rest(bind(letters, count), F.size("words"))
 
 
 def _count_repeats(values: Column) -> Column:
@@ -225,34 +229,23 @@ def _window_hashes(all_words: Column, width: int) -> Column:
 
 
 def _repeated_words(all_words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that occurs twice or more.
+    """How many words lie in a window of ``width`` words that occurs twice or more."""
 
-    Equal windows have equal hashes, so only a text with a repeated hash has its windows sorted.
-    """
+    def count(windows: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(windows))
+        ordered = F.sort_array(F.arrays_zip(windows.alias("hash"), starts.alias("start")))
+        repeated = bind(bind(ordered, repeated_starts), covered)
+        return F.when(_count_repeats(windows) == 0, 0).otherwise(repeated)
 
-    def count(ws: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(ws) - width + 1)
-        windows = F.transform(
-            starts,
-            lambda start: F.struct(
-                F.concat_ws(" ", F.slice(ws, start, width)).alias("words"), start.alias("start")
-            ),
-        )
-        return (
-            F.when(F.size(ws) <= width, 0)
-            .when(bind(_window_hashes(ws, width), _count_repeats) == 0, 0)
-            .otherwise(bind(bind(F.sort_array(windows), repeated_starts), covered))
-        )
-
-    def repeated_starts(windows: Column) -> Column:
+    def repeated_starts(ordered: Column) -> Column:
         def is_repeated(window: Column, i: Column) -> Column:
-            neighbours = (F.get(windows, i + step)["words"] for step in (-1, 1))
-            return window["words"].isin(*neighbours)
+            return window["hash"].isin(*(F.get(ordered, i + step)["hash"] for step in (-1, 1)))
 
-        return F.sort_array(F.filter(windows, is_repeated)["start"])
+        return F.sort_array(F.filter(ordered, is_repeated)["start"])
 
     def covered(starts: Column) -> Column:
         new = F.transform(starts, lambda s, i: F.least(s - F.get(starts, i - 1), F.lit(width)))
         return _total(new)
 
-    return bind(all_words, count)
+    all_windows = _window_hashes(all_words, width)
+    return F.when(F.size(all_words) <= width, 0).otherwise(bind(all_windows, count))

@@ -6,18 +6,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.llm.quality_rules import apply_quality_rules, js_distance, learn_references
+from crashlens.llm.quality_rules import apply_quality_rules, common_words, js_distance
 from crashlens.runtime import constant_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 
 @pytest.fixture(scope="module")
-def references(spark):
+def ordinary(spark):
     rows = [(n, prose(200, n, lang), lang, None) for n, lang in enumerate(["aa", "bb"] * 20)]
     # Junk made up for the test: a third of one language.
     rows += [(n, "$$$ ### " * 30, "aa", None) for n in range(100, 110)]
-    return learn_references(documents(spark, rows=[*rows, (200, prose(30, 0), "rare", None)]))
+    return documents(spark, rows=[*rows, (200, prose(30, 0), "rare", None)])
 
 
 def base_counts(text):
@@ -36,7 +36,7 @@ def base_counts(text):
     )
 
 
-def test_base_counts(spark, references):
+def test_base_counts(spark):
     passage = prose(9, "passage")
     texts = [
         *("w " * n for n in (7, 8, 9, 5000)),
@@ -46,14 +46,14 @@ def test_base_counts(spark, references):
         "ab c d e f g h i a bc d e f g h i",
     ]
     docs = documents(spark, texts, odd_rows())
-    found = apply_quality_rules(docs, references)
+    found = apply_quality_rules(docs)
     expected = [(doc_id, *base_counts(text)) for doc_id, text, *_ in rows_of(docs)]
     assert_same_rows(found.select(found.columns[:7]), expected)
     assert found.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
     assert "Python" not in plan_of(found) and "hashpartitioning" not in plan_of(found)
 
 
-def test_texts_unlike_their_language_are_rejected(spark, references):
+def test_texts_unlike_their_language_are_rejected(spark, ordinary):
     text = prose(300, "new")
     cases = [
         (text, "aa", True),
@@ -66,14 +66,14 @@ def test_texts_unlike_their_language_are_rejected(spark, references):
         (" ".join(map(str, range(100))), "aa", False),
     ]
     docs = documents(spark, rows=[(n, *case[:2], None) for n, case in enumerate(cases)])
-    found = sorted(apply_quality_rules(docs, references).collect())
+    found = sorted(apply_quality_rules(docs, reference_docs=ordinary).collect())
     assert [(row.base_failed, row.kept) for row in found] == [(False, case[2]) for case in cases]
     assert [row.word_distance is None for row in found[:3]] == [False, True, True]
 
 
-def test_references_hold_the_commonest_words(references):
-    common = dict(references.languages.select("lang", F.slice("common", 1, 5)).collect())
-    assert common.keys() == {"aa", "bb"}
+def test_common_words_are_alphabetic(ordinary):
+    common = dict(common_words(ordinary, 5).collect())
+    assert common.keys() == {"aa", "bb", "rare"}
     assert set(common["aa"]) == {"the", "of", "and", "to", "in"}
 
 
