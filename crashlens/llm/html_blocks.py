@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_QUALIFIERS = re.compile(r"\b(has|with|no|tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,}")
 _UNTIDY_SPACE = re.compile(r" [ \t-\r]+|[\t-\r][ \t-\r]*")
@@ -176,9 +177,7 @@ class _BlockReader(HTMLParser):
 
 
 def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-    # Names on these two describe the whole page, as in "has-sidebar".
-    words = set() if tag in ("html", "body") else {w.lower() for w in _NAME_WORDS.findall(names)}
+    words = _name_words(tag, attributes)
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     unread = parent.unread or tag in _UNREAD or bool(is_hidden)
     is_block, claim = tag in _BLOCKS and not unread, _claim_of(tag, attributes, words)
@@ -193,12 +192,21 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> E
         furniture=parent.furniture,
         holds_main_part=claim == Claim.MAIN or tag == "h1",
     )
-    is_page_header = (tag == "header" or "header" in words) and not element.claim
+    in_content = parent.claim or (words & _CONTENT_WORDS) - {"main"}
+    is_page_header = (tag == "header" or "header" in words) and not in_content
     if is_page_header or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         element.furniture = element
     return element
 
 
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words that say what an element is. Names on the whole page say only what it has."""
+    if not attributes or tag in ("html", "body"):
+        return set()
+    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+    return {word.lower() for word in _NAME_WORDS.findall(_QUALIFIERS.sub("", names))}
+
+
 def _claim_of(tag: str, attributes: dict[str, str | None], words: set[str]) -> Claim:
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return Claim.ARTICLE

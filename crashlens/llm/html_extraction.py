@@ -138,11 +138,13 @@ def _shapes(blocks: Sequence[Block]) -> np.ndarray:
 
 
 def _markup_evidence(blocks: Sequence[Block]) -> list[float]:
-    """Trust the firmest claim that covers a fifth of the prose; a mere teaser covers less."""
+    """Trust the firmest claim that covers a headline or a fifth of the prose, as no teaser does."""
     prose: Counter[Claim] = Counter()
     for block in blocks:
         prose[block.claim] += len(block.text) * (1 - block.link_share) * (not block.in_furniture)
-    trusted = max(claim for claim in Claim if 5 * prose[claim] >= prose.total())
+    headed = (b.claim for b in blocks if b.tag == "h1" and not (b.link_share or b.in_furniture))
+    wordy = (claim for claim in Claim if 5 * prose[claim] >= prose.total())
+    trusted = max([*wordy, *(claim for claim in headed if claim >= Claim.MAIN)])
 
     def evidence(block: Block) -> float:
         if block.in_furniture:

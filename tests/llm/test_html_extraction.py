@@ -30,6 +30,8 @@ LAYOUTS = {
     "unmarked comments": f"<h1>Site</h1><main><article>{STORY}<span class=ad>Buy</span></article>"
     f"<div><h3>Readers say</h3><p>{NOISE}<p>{NOISE}<p>{NOISE}</div></main>",
     "a teaser": f"<div id=story>{STORY}</div><div><article><a href=/x>Read on</a></article></div>",
+    "misleading names": f"<div id=main-header><h1>Site</h1></div><aside>{NOISE * 3}</aside>"
+    f"<div class='post has-comments tag-social'>{STORY}</div>",
     "one big form": f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>Site</footer></form>",
     "clutter in the article": f"<article><header><h1>The title</h1></header><p>{FIRST}</p>"
     f"<div class=ad>{NOISE}</div><p>Short.<button>Like</button></p><p hidden>{NOISE}</p>"
@@ -60,6 +62,11 @@ def test_references_white_space_and_broken_markup():
     assert Extractor().main_text(f"<article>a &#{'9' * 5000}; b") == "a \N{REPLACEMENT CHARACTER} b"
 
 
+def test_a_short_article_beats_long_unmarked_text():
+    html = f"<div>{STORY}</div><article><h1>News</h1><p>Just in.</article>"
+    assert Extractor().main_text(html) == "News\nJust in."
+
+
 def test_neighbours_pull_a_doubtful_block_along():
     html = f"<div><p>{FIRST}<p>See <a href=/x>this</a> too<p>{SECOND}</div>"
     assert Extractor(smoothness=0).main_text(html) == f"{FIRST}\n{SECOND}"
