@@ -147,9 +147,12 @@ def fit_embedding_bag(sample: pa.Table, featurize: Featurizer, training: Trainin
     if training.focus:
         rates *= _relevance(texts, labels, featurize, training.bits) ** training.focus
     descent = _Descent(model, rates, training.output_rate)
-    steps_per_epoch = math.ceil(len(labels) / training.batch_size)
+    # The rarer label is repeated, so both weigh alike in small corpora as they do in large ones.
+    by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
+    epoch = np.concatenate([np.resize(rows, max(map(len, by_label))) for rows in by_label])
+    steps_per_epoch = math.ceil(len(epoch) / training.batch_size)
     for _ in range(min(training.epochs, math.ceil(training.enough_steps / steps_per_epoch))):
-        for rows in np.array_split(random.permutation(len(labels)), steps_per_epoch):
+        for rows in np.array_split(random.permutation(epoch), steps_per_epoch):
             descent.step(featurize(texts.take(rows), training.bits), labels[rows])
     return model
 
