@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,9 @@ from crashlens.runtime import materialize
 
 STAR_SCHEMA = "node long, root long"
 
+# Some 16 MB of edges, which a task reduces in memory.
+EDGES_PER_TASK = 2**20
+
 
 def stars(left: np.ndarray, right: np.ndarray) -> pa.Table:
     """The components of some edges: every ``node`` but the smallest, with that ``root``."""
@@ -30,12 +34,15 @@ def stars(left: np.ndarray, right: np.ndarray) -> pa.Table:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node that it can reach, its ``root``; roots get no row.
 
-    ``edges`` has two long columns. In each pass, tasks reduce the edges they hold to stars, a
-    node's stars meet and are reduced again, and every root is replaced by its own root. A node
-    sends at most one edge per task into the shuffle, so a hub loads no single task.
+    ``edges`` is a stored table of two long columns. In each pass, tasks reduce the edges they hold
+    to stars, a node's stars meet and are reduced again, and every root is replaced by its own root.
+    A node sends at most one edge per task into the shuffle, so a hub loads no single task. The
+    number of tasks follows the edges: fuller tasks need fewer passes.
     """
+    tasks = max(math.ceil(edges.count() / EDGES_PER_TASK), 1)
     while True:
-        local = edges.mapInArrow(_reduce_to_stars, STAR_SCHEMA).repartition("node")
+        local = edges.coalesce(tasks).mapInArrow(_reduce_to_stars, STAR_SCHEMA)
+        local = local.repartition(tasks, "node")
         forest = materialize(local.mapInArrow(_reduce_to_stars, STAR_SCHEMA))
         if _is_settled(forest):
             return forest

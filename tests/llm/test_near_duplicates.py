@@ -7,8 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from crashlens.llm import near_duplicates
-from crashlens.llm.components import connected_components
+from crashlens.llm import components, near_duplicates
 from crashlens.llm.minhash import Similarity
 from crashlens.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from crashlens.runtime import constant_table
@@ -69,6 +68,7 @@ def test_the_threshold_is_inclusive_and_only_ascii_case_is_folded(spark):
 @pytest.mark.parametrize("pivots_per_node", [0, 2])
 def test_no_link_is_lost_between_tiles(spark, monkeypatch, pivots_per_node):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2**13)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
     monkeypatch.setattr(near_duplicates, "_PIVOTS_PER_NODE", pivots_per_node)
     docs = documents(spark, tangled_texts(), odd_rows())
     assert_same_rows(find_near_duplicates(docs), all_pairs_classes(docs))
@@ -95,14 +95,11 @@ def test_sketches_meet_as_often_as_the_formula_says(n_changes):
     assert abs(met - expected) <= 1 + 4 * (expected * (1 - expected / 600)) ** 0.5
 
 
-def test_components_of_a_long_path_and_a_hub_over_many_partitions(spark):
+def test_components_of_a_long_path_and_a_hub_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 120)
     path = random.Random(0).sample(range(500), 500)
     edges = [*pairwise(path), *((2000, leaf) for leaf in range(1000, 1400)), (3000, 3000)]
     graph = constant_table(spark, edges, "a long, b long").repartition(8)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        found = connected_components(graph)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = components.connected_components(graph)
     star = [(node, 1000) for node in (*range(1001, 1400), 2000)]
     assert_same_rows(found, [(node, 0) for node in range(1, 500)] + star)
