@@ -22,7 +22,7 @@ JOBS = {name: job for name, job in find_jobs().items() if _statement(job)}
 @pytest.fixture(scope="module", autouse=True)
 def head_start(request, start):
     for item in request.session.items:
-        if item.originalname == "test_job_matches_its_statement":
+        if item.function is test_job_matches_its_statement:
             case = item.callspec.params
             start(JOBS[case["name"]], request.getfixturevalue(f"{case['data_dir']}_dir"))
 
