@@ -33,7 +33,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words in class, id and role attributes, by which authors mark page furniture.
+# Tags, and words in the attributes that name an element, by which authors mark page furniture.
 _FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs "
@@ -177,7 +177,8 @@ class _BlockReader(HTMLParser):
 
 
 def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
-    words = _name_words(tag, attributes)
+    # Names inside a code listing colour its syntax; its "comment" is not a reader's.
+    words = set() if parent.block_tag == "pre" else _name_words(tag, attributes)
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     unread = parent.unread or tag in _UNREAD or bool(is_hidden)
     is_block, claim = tag in _BLOCKS and not unread, _claim_of(tag, attributes, words)
@@ -194,16 +195,22 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> E
     )
     in_content = parent.claim or (words & _CONTENT_WORDS) - {"main"}
     is_page_header = (tag == "header" or "header" in words) and not in_content
-    if is_page_header or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+    # An article inside another is how the HTML standard marks up a reader's comment.
+    is_reply = tag == "article" and parent.claim == Claim.ARTICLE
+    if is_page_header or is_reply or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         element.furniture = element
     return element
 
 
 def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    """The words that say what an element is. Names on the whole page say only what it has."""
+    """The words that say what an element is.
+
+    Names on the whole page say only what it has, and a heading's id only repeats its text.
+    """
     if not attributes or tag in ("html", "body"):
         return set()
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    names = " ".join(attributes.get(key) or "" for key in keys)
     return {word.lower() for word in _NAME_WORDS.findall(_QUALIFIERS.sub("", names))}
 
 

@@ -142,7 +142,7 @@ def _markup_evidence(blocks: Sequence[Block]) -> list[float]:
     prose: Counter[Claim] = Counter()
     for block in blocks:
         prose[block.claim] += len(block.text) * (1 - block.link_share) * (not block.in_furniture)
-    headed = (b.claim for b in blocks if b.tag == "h1" and not (b.link_share or b.in_furniture))
+    headed = {b.claim for b in blocks if b.tag == "h1" and not (b.link_share or b.in_furniture)}
     wordy = (claim for claim in Claim if 5 * prose[claim] >= prose.total())
     trusted = max([*wordy, *(claim for claim in headed if claim >= Claim.MAIN)])
 
@@ -150,7 +150,7 @@ def _markup_evidence(blocks: Sequence[Block]) -> list[float]:
         if block.in_furniture:
             return _IN_FURNITURE
         if block.claim < trusted:
-            is_headline = block.claim and block.tag == "h1"
+            is_headline = block.claim and block.tag == "h1" and trusted not in headed
             return _INSIDE_CLAIM[block.claim] if is_headline else _BESIDE_CLAIM
         return _INSIDE_CLAIM[trusted] * (1 if block.tag in HEADINGS else 1 - block.link_share**2)
 

@@ -29,6 +29,12 @@ LAYOUTS = {
     "a table": f"<table><tr><td>{MENU}<td>{STORY}<td><b>Weather</b><p>Sunny today</table>",
     "unmarked comments": f"<h1>Site</h1><main><article>{STORY}<span class=ad>Buy</span></article>"
     f"<div><h3>Readers say</h3><p>{NOISE}<p>{NOISE}<p>{NOISE}</div></main>",
+    "nested comments": f"<article>{STORY}<section><article><p>{NOISE}</article>"
+    f"<article><p>{NOISE}</article></section></article>",
+    "an article in an article": f"<article><nav>{MENU}</nav><article>{STORY}</article></article>",
+    "microdata": f"<article>{STORY}<div itemprop=comment><p>{NOISE}</div></article>",
+    "a header in a wrapper": f"<div id=main><header><h1>Site</h1><p>{NOISE}</header>"
+    f"<article>{STORY}</article></div>",
     "a teaser": f"<div id=story>{STORY}</div><div><article><a href=/x>Read on</a></article></div>",
     "misleading names": f"<div id=main-header><h1>Site</h1></div><aside>{NOISE * 3}</aside>"
     f"<div class='post has-comments tag-social'>{STORY}</div>",
@@ -62,6 +68,19 @@ def test_references_white_space_and_broken_markup():
     assert Extractor().main_text(f"<article>a &#{'9' * 5000}; b") == "a \N{REPLACEMENT CHARACTER} b"
 
 
+def test_anchors_and_highlighted_code_are_not_furniture():
+    html = (
+        f"<article>{STORY}<h2 id=side-effects>Side effects</h2>"
+        "<pre>x = 1 <span class=comment># the longest part</span></pre></article>"
+    )
+    assert Extractor().main_text(html) == f"{STORY_TEXT}\nSide effects\nx = 1 # the longest part"
+
+
+def test_an_unmarked_story_keeps_the_header_that_holds_its_title():
+    html = f"<div id=content>{STORY.replace('<h1>', '<header><h1>').replace('<p>', '</header><p>')}"
+    assert Extractor().main_text(html) == STORY_TEXT
+
+
 def test_a_short_article_beats_long_unmarked_text():
     html = f"<div>{STORY}</div><article><h1>News</h1><p>Just in.</article>"
     assert Extractor().main_text(html) == "News\nJust in."
