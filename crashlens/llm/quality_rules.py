@@ -221,9 +221,15 @@ def _window_hashes(all_words: Column, width: int) -> Column:
         return F.transform(all_words, lambda word: F.xxhash64(word))
     step = width // 2
 
+    def merge(first: Column, second: Column) -> Column:
+        # A shift is cheaper than a hash, but loses words if the halves overlap or are long.
+        if width in (2, 4, 8):
+            return first.bitwiseXOR(F.shiftleft(second, step))
+        return F.xxhash64(first, second)
+
     def combine(halves: Column) -> Column:
         firsts, seconds = (F.slice(halves, start, F.size(halves) - step) for start in (1, step + 1))
-        return F.zip_with(firsts, seconds, lambda a, b: a.bitwiseXOR(F.shiftleft(b, step)))
+        return F.zip_with(firsts, seconds, merge)
 
     return bind(_window_hashes(all_words, width - step), combine)
 

@@ -1,15 +1,16 @@
 """Quality rules, against plain counting in Python."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.llm.quality_rules import apply_quality_rules, common_words, js_distance
+from crashlens.llm.quality_rules import Rules, apply_quality_rules, common_words, js_distance
 from crashlens.runtime import constant_table
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.corpus import documents, odd_rows, prose, with_changes, words_of
 
 
 @pytest.fixture(scope="module")
@@ -20,12 +21,12 @@ def ordinary(spark):
     return documents(spark, rows=[*rows, (200, prose(30, 0), "rare", None)])
 
 
-def base_counts(text):
+def base_counts(text, width=8):
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    windows = [tuple(words[i : i + width]) for i in range(len(words) - width + 1)]
     times = Counter(windows)
-    repeated = {i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(8)}
+    repeated = {i + k for i, held in enumerate(windows) if times[held] > 1 for k in range(width)}
     return (
         len(words),
         sum(map(len, words)),
@@ -53,6 +54,16 @@ def test_base_counts(spark):
     assert "Python" not in plan_of(found) and "hashpartitioning" not in plan_of(found)
 
 
+@pytest.mark.parametrize("width", [3, 6, 70])
+def test_every_word_of_a_window_counts_at_any_width(spark, width):
+    passage = prose(width, "passage")
+    texts = [f"{passage} {with_changes(passage, [place])}" for place in range(width)]
+    texts += [f"{passage} {passage}", " ".join(random.Random(0).choices("abc", k=80))]
+    found = apply_quality_rules(documents(spark, texts), Rules(repeat_window=width))
+    expected = [(doc_id, *base_counts(text, width)) for doc_id, text in enumerate(texts)]
+    assert_same_rows(found.select(found.columns[:7]), expected)
+
+
 def test_texts_unlike_their_language_are_rejected(spark, ordinary):
     text = prose(300, "new")
     cases = [
