@@ -1 +1 @@
-"""Feature encoding and injury models: fitted by MLlib, scored as column expressions."""
+"""Feature encoding and injury models: fitted to counted cells, scored as column expressions."""

@@ -7,13 +7,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.models import polynomial
 from crashlens.models.encoding import Encoding
+from crashlens.models.newton import LogLoss, Newton
 from crashlens.models.persistence import load_document, save_document
 from crashlens.models.scorecard import add_linear_scores
 from crashlens.models.settings import DEFAULTS, Settings
@@ -21,10 +22,10 @@ from crashlens.models.term_layout import TermLayout
 from crashlens.operators.evaluation import apply_threshold
 from crashlens.operators.joins import local_lookup
 from crashlens.operators.sampling import MAX_CLASSES
-from crashlens.runtime import collect_bounded, materialize, run_together, task_count
+from crashlens.runtime import collect_bounded, run_together, task_count
 
-# The fewest cells worth a task, and the most: at 1 KB of terms each, these fill 200 MB.
-_CELLS_PER_TASK = (16_000, 200_000)
+# The fewest cells worth a task, and the most: at 100 bytes each, merging these takes 50 MB.
+_CELLS_PER_TASK = (100_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,7 @@ def fit_logistic_path(
     penalties: Sequence[float],
     multinomial: bool = False,
 ) -> list[LogisticModel]:
-    """``fit_logistic`` for each of ``penalties``, sharing the expanded terms."""
+    """``fit_logistic`` for each of ``penalties``, sharing the merged cells and their moments."""
     summary = _TrainingSummary.of(cells, encoding)
     classes, variants = summary.classes, [replace(settings, penalty=p) for p in penalties]
     # Terms that never vary are left out: rounding could give them a tiny spread to be divided by.
@@ -128,25 +129,21 @@ def fit_logistic_path(
         no_slopes = [[] for _ in odds]
         return [LogisticModel(encoding, v, classes or [0], odds, [], no_slopes) for v in variants]
 
-    class_index = F.array_position(F.lit(classes), F.col("label")) - 1
+    if not all(value >= 0 for value in (*penalties, settings.max_iterations)):
+        raise ValueError("The penalty and the limit of iterations must not be negative.")
+    if len(classes) > 2 and not multinomial:
+        raise ValueError(f"Found {len(classes)} classes, which need a multinomial model.")
+
     tasks = task_count(cells.sparkSession, summary.cells, *_CELLS_PER_TASK)
-    examples = layout.expand(cells.repartition(tasks, *encoding.columns))
-    mass = F.col("count") * F.col("weight")
-    # Each fit reads its input twice before it keeps a copy, and would expand it each time.
-    examples = materialize(examples.select("terms", class_index.alias("label"), mass.alias("mass")))
+    masses = dict(zip(classes, summary.masses))
+    solver = Newton(LogLoss(cells, layout, masses, summary.origins, tasks))
+    # At the minimum, the slopes of all classes of a multinomial model sum to 0. This is the sum of
+    # their squares, written in their differences from the first class.
+    squares = np.eye(len(classes) - 1) - (1 / len(classes) if multinomial else 0)
 
     def fit(variant: Settings) -> LogisticModel:
-        fitted = LogisticRegression(
-            featuresCol="terms",
-            weightCol="mass",
-            regParam=variant.penalty * summary.penalty_correction,
-            maxIter=variant.max_iterations,
-            family="multinomial" if multinomial else "binomial",
-        ).fit(examples)
-        intercepts = fitted.interceptVector.toArray()
-        slopes = fitted.coefficientMatrix.toArray()
-        if multinomial:
-            intercepts, slopes = intercepts[1:] - intercepts[0], slopes[1:] - slopes[0]
+        ridge = variant.penalty * summary.penalty_correction * squares
+        intercepts, slopes = solver.minimum(ridge, variant.max_iterations)
         fitted_parts = intercepts.tolist(), layout.terms, slopes.tolist()
         return LogisticModel(encoding, variant, classes, *fitted_parts)
 
@@ -155,16 +152,19 @@ def fit_logistic_path(
 
 @dataclass(frozen=True)
 class _TrainingSummary:
-    """What has to be known of the cells before MLlib sees them.
+    """What has to be known of the cells before the solver sees them.
 
-    MLlib takes each cell for one heavy row. That leaves means and squared deviations as they are,
-    but changes the divisor of every variance by the same factor. ``penalty_correction`` undoes it.
+    The solver divides squared deviations by sum(w), and the model by sum(w) - sum(w²) / sum(w) over
+    single rows. That is the same factor in every variance, and ``penalty_correction`` supplies it.
+    ``origins`` holds the point nearest 0 in each numeric column's range. Measured from there, a
+    narrow range of large values does not lose its spread to rounding.
     """
 
     cells: int
     classes: list[int]
     masses: list[float]
     constant_columns: set[str]
+    origins: dict[str, float]
     penalty_correction: float
 
     def varies(self, columns: Sequence[str]) -> bool:
@@ -177,21 +177,20 @@ class _TrainingSummary:
             F.count("*").alias("cells"),
             F.sum(mass).alias("mass"),
             F.sum(mass * F.col("weight")).alias("row_squares"),
-            F.sum(mass * mass).alias("cell_squares"),
             F.array(*(F.array(F.min(c), F.max(c)) for c in encoding.numeric)).alias("ranges"),
         )
         rows = sorted(collect_bounded(by_class, MAX_CLASSES, "classes"))
         squared_mass = sum(row.mass for row in rows) ** 2
         row_divisor = squared_mass - sum(row.row_squares for row in rows)
-        cell_divisor = squared_mass - sum(row.cell_squares for row in rows)
+        bounds = {
+            column: {bound for row in rows for bound in row.ranges[i]}
+            for i, column in enumerate(encoding.numeric)
+        }
         return cls(
             cells=sum(row.cells for row in rows),
             classes=[row.label for row in rows],
             masses=[row.mass for row in rows],
-            constant_columns={
-                column
-                for i, column in enumerate(encoding.numeric)
-                if len({bound for row in rows for bound in row.ranges[i]}) == 1
-            },
-            penalty_correction=cell_divisor / row_divisor if len(rows) > 1 else 1.0,
+            constant_columns={column for column, ends in bounds.items() if len(ends) == 1},
+            origins={c: min(max(min(ends), 0), max(ends)) for c, ends in bounds.items() if ends},
+            penalty_correction=squared_mass / row_divisor if len(rows) > 1 else 1.0,
         )

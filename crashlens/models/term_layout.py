@@ -29,6 +29,9 @@ class TermLayout:
     A term is the ascending positions of its inputs in the encoding. Cells with the same levels
     have the same terms, so only the distinct combinations of levels are fetched. Like the model
     that will be fitted, they grow with the levels and not with the rows.
+
+    Within one of those ``combinations``, a term equals one of the ``monomials`` of the numeric
+    columns. ``occurrences`` lists this in three arrays of numbers: combination, term and monomial.
     """
 
     def __init__(
@@ -55,16 +58,27 @@ class TermLayout:
         ]
 
         numbers = [tuple(c for c in shape if c not in encoding.levels) for shape in shapes]
-        self._monomials = list(dict.fromkeys([(), *numbers]))
-        monomials = np.array([self._monomials.index(n) for n in numbers], np.int16)[row_shapes]
+        self.monomials = [(), *polynomial.products(encoding.numeric, degree)]
+        monomials = np.array([self.monomials.index(n) for n in numbers], np.int16)[row_shapes]
+        self.combinations, self.occurrences = len(found), (rows, indices, monomials)
         offsets = np.searchsorted(rows, np.arange(len(found) + 1)).astype(np.int32)
         self._by_levels = found.append_column(
             "_indices", pa.ListArray.from_arrays(offsets, indices.astype(np.int32))
         ).append_column("_monomials", pa.ListArray.from_arrays(offsets, monomials))
 
+    def number_combinations(self, cells: DataFrame) -> DataFrame:
+        """Add ``combination``, counted from 0, to the cells that the layout was made from."""
+        numbers = pa.array(np.arange(self.combinations, dtype=np.int32))
+        table = self._by_levels.select(list(self._positions)).append_column("combination", numbers)
+        return (
+            cells.withColumns(self._positions)
+            .join(local_lookup(cells.sparkSession, table), list(self._positions))
+            .select(*cells.columns, "combination")
+        )
+
     def expand(self, cells: DataFrame) -> DataFrame:
         """Add ``terms``, a sparse MLlib vector, to the cells that the layout was made from."""
-        products = (" * ".join(["1D", *(f"`{c}`" for c in m)]) for m in self._monomials)
+        products = (" * ".join(["1D", *(f"`{c}`" for c in m)]) for m in self.monomials)
         values = F.transform("_monomials", lambda number: F.col("_products")[number])
         return (
             cells.withColumns(self._positions | {"_products": F.array(*map(F.expr, products))})

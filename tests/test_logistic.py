@@ -10,6 +10,7 @@ import pytest
 from crashlens.models.encoding import CATEGORICAL_FEATURES
 from crashlens.models.settings import Settings
 from crashlens.plans import model_quality, predictions, tuning
+from crashlens.plans.register import Register
 from crashlens.rules import SEVERITIES
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
@@ -68,6 +69,39 @@ def test_heavy_cells_and_a_constant_time_give_the_same_model_as_single_rows(spar
     assert_predictions_are_exact(spark, write_tables(tmp_path, collisions=collisions))
 
 
+def test_eight_iterations_reach_the_minimum(spark, odd_dir):
+    expected = expected_scores(*exact(odd_dir), "collision_id", "label")
+    settings = Settings(max_iterations=8)
+    scored = predictions.weighted_logistic_predictions(spark, odd_dir, settings=settings)
+    assert_same_rows(scored, expected, 1e-7)
+
+
+@pytest.mark.parametrize("times", [("0:00", "0:00", "0:01", "17:45"), ("23:58", "23:59") * 2])
+def test_terms_that_are_zero_or_barely_vary(spark, tmp_path, times):
+    vehicles = ("Bike", "Bike", "Bus", "Sedan")
+    collisions = [
+        record(i, time_text=times[i % 4], vehicle=vehicles[i % 4], injured=int(i % 12 in (0, 4, 7)))
+        for i in range(120)
+    ]
+    assert_predictions_are_exact(spark, write_tables(tmp_path, collisions=collisions))
+
+
+def test_without_a_penalty_each_cell_gets_its_weighted_share(spark, tmp_path):
+    kinds = list(itertools.product(["Bike", "Bus"], ["3:10", "18:40"]))
+    collisions = [
+        record(i, vehicle=vehicle, time_text=time, injured=int(i % 7 <= i % 4))
+        for i, (vehicle, time) in enumerate(kinds * 50)
+    ]
+    data_dir = write_tables(tmp_path, collisions=collisions)
+    train, test = brute_force.sides(brute_force.stage(data_dir))
+    cells = train.groupby(train["collision_id"] % 4)
+    shares = {cell: float(np.average(r["label"], weights=r["weight"])) for cell, r in cells}
+    settings = Settings(penalty=0.0)
+    scored = predictions.weighted_logistic_predictions(spark, data_dir, settings=settings)
+    expected = [(number, shares[number % 4]) for number in test["collision_id"]]
+    assert_same_rows(scored.select("collision_id", "probability"), expected, TOLERANCE)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_label_is_predicted_with_certainty(spark, tmp_path, label):
     data_dir = write_tables(tmp_path, collisions=[record(i, injured=label) for i in range(30)])
