quality_rules: find common words without shuffling the vocabulary

Symptom: quality_rules wrote and read 330 MB of shuffle for 0.51 GB of documents (649 MB per GB).
Evidence: 329 MB and 17.4 million rows came from the count by language and word, which sent each task's whole vocabulary to keep 16 words a language.
Fix: Sum long words by hash bucket, and count them singly, in one more scan, only if a bucket reaches the last listed short word; the lists stay exact.
Effect: at 0.6 GB of input CPU 537 -> 524 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 134 -> 34 MB; at 6 GB of input CPU 3871 -> 3468 s, shuffle 1.83 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 57 -> 59 s, peak JVM execution memory of a task 235 -> 34 MB; with hot keys, at 0.6 GB of input CPU 294 -> 330 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 84 -> 34 MB.

@@ -1,7 +1,8 @@
 """Quality rules that compare a document's histograms with those of its language.
 
 Everything here is built-in Spark expressions, and no text is shuffled. Texts are read twice: for
-each language's common words, and for each document's counts. Windows of words are compared by hash.
+each language's common words, and for each document's counts. They are read once more if a long word
+might be among the common ones. Windows of words are compared by hash.
 """
 
 from __future__ import annotations
@@ -30,6 +31,13 @@ _MARKED_CLASSES = (SYMBOLS, r"\p{Lu}", r"\p{N}", _PUNCTUATION, _OTHER)
 # Shares are rounded to thousandths, so that their exact median needs a bounded histogram.
 _SHARE_STEPS = 1000
 
+# Frequent words tend to be this short, while most distinct words are longer.
+_SHORT_WORD_CHARS = 5
+
+# By Zipf's law the k-th commonest word has a share near 1 / (10 k); buckets should hold far less.
+_BUCKETS_PER_COMMON_WORD = 64
+_NO_BUCKET = -1
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -95,16 +103,61 @@ def apply_quality_rules(
 
 
 def common_words(docs: DataFrame, count: int) -> DataFrame:
-    """Each ``lang`` with its ``common`` alphabetic words; ties go to the first by code point."""
-    tokens = docs.select("lang", F.explode(words(F.col("text"))).alias("word"))
+    """Each ``lang`` with its ``common`` alphabetic words; ties go to the first by code point.
+
+    The lists are exact, yet most of the vocabulary is never shuffled: long words are first counted
+    only by hash bucket. No word is more frequent than its bucket, so they need counts of their own
+    only in the buckets that reach the ``count``-th short word.
+    """
     alphabetic = F.col("word").rlike(r"^[\p{L}\p{M}]+\z")
     # As a filter, the pattern would be pushed below the count and run on every token.
     order = [alphabetic.desc(), F.desc("count"), "word"]
-    ranked = top_k_per_group(tokens.groupBy("lang", "word").count(), ["lang"], order, count)
+    n_buckets = count * _BUCKETS_PER_COMMON_WORD
+    is_short = F.col("bucket") == _NO_BUCKET
+
+    short_word = F.when(is_short, F.col("word")).otherwise("").alias("word")
+    tokens = _bucketed_words(docs.select("lang", "text"), n_buckets)
+    totals = materialize(tokens.groupBy("lang", "bucket", short_word).count())
+    leaders = materialize(top_k_per_group(totals.where(is_short), ["lang"], order, count))
+    last_listed = leaders.where(alphabetic & (F.col("position") == count))
+    contenders = materialize(_buckets_reaching(totals.where(~is_short), last_listed))
+
+    counts = leaders.select("lang", "word", "count")
+    if not contenders.isEmpty():
+        counts = counts.unionByName(_count_long_words(docs, contenders, n_buckets))
+    ranked = top_k_per_group(counts, ["lang"], order, count)
     entries = F.sort_array(F.collect_list(F.when(alphabetic, F.struct("position", "word"))))
     return ranked.groupBy("lang").agg(entries["word"].alias("common"))
 
 
+def _bucketed_words(texts: DataFrame, n_buckets: int) -> DataFrame:
+    """A row for each ``word`` of ``text``, with its hash ``bucket`` if it is a long word."""
+    bucket = F.when(F.length("word") > _SHORT_WORD_CHARS, F.pmod(F.hash("word"), n_buckets))
+    tokens = texts.withColumn("word", F.explode(words(F.col("text")))).drop("text")
+    return tokens.withColumn("bucket", bucket.otherwise(_NO_BUCKET))
+
+
+def _lang_key() -> Column:
+    """Structs compare null fields as equal, so joins on this key match the null language too."""
+    return F.struct("lang").alias("lang_key")
+
+
+def _buckets_reaching(totals: DataFrame, last_listed: DataFrame) -> DataFrame:
+    """Each language's ``buckets`` that reach its ``last_listed`` word; all if it has none."""
+    needed = last_listed.select(_lang_key(), F.col("count").alias("needed"))
+    compared = join_stored(totals.select(_lang_key(), "bucket", "count"), needed, ["lang_key"])
+    reaching = compared.where(F.col("count") >= F.zeroifnull("needed"))
+    return reaching.groupBy("lang_key").agg(F.collect_list("bucket").alias("buckets"))
+
+
+def _count_long_words(docs: DataFrame, contenders: DataFrame, n_buckets: int) -> DataFrame:
+    """Count the words in each language's ``buckets``; texts of other languages are not split."""
+    texts = join_stored(docs.select(_lang_key(), "lang", "text"), contenders, ["lang_key"])
+    tokens = _bucketed_words(texts.where(F.col("buckets").isNotNull()), n_buckets)
+    wanted = tokens.where(F.array_contains("buckets", F.col("bucket")))
+    return wanted.groupBy("lang", "word").count()
+
+
 def _measure(docs: DataFrame, common: DataFrame, rules: Rules) -> DataFrame:
     """A stored row of counts for each document, from which everything else follows."""
     rows = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))

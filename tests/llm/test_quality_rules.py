@@ -1,5 +1,6 @@
 """Quality rules, against plain counting in Python."""
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm.quality_rules import Rules, apply_quality_rules, common_words, js_distance
-from crashlens.runtime import constant_table
+from crashlens.runtime import constant_table, materialize
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_changes, words_of
 
@@ -88,6 +89,68 @@ def test_common_words_are_alphabetic(ordinary):
     assert set(common["aa"]) == {"the", "of", "and", "to", "in"}
 
 
+def commonest(rows, count):
+    counts = {}
+    for _, text, lang, _ in rows:
+        counts.setdefault(lang, Counter()).update(words_of(text))
+    return {
+        lang: sorted(filter(str.isalpha, times), key=lambda word: (-times[word], word))[:count]
+        for lang, times in counts.items()
+        if times
+    }
+
+
+@pytest.mark.parametrize("count", [2, 16])
+def test_common_words_are_exact_at_any_length(spark, count):
+    # Texts and languages made up for the test.
+    texts = {
+        "long": f"{'kuitenkin esimerkiksi ' * 400} {prose(3000, 'long')}",
+        "tied": "x x x zz zz aardvark aardvark",
+        "junk first": f"{'1 2 3 -------- ' * 9} a longest",
+        "no letters": "123 ... 1234567",
+        "no words": " ",
+        "flat": " ".join(map("".join, itertools.product("abcd", repeat=6))),
+        None: f"{'который ' * 9} {'и в не ' * 3}",
+    }
+    rows = [*odd_rows(), *((1, text, lang, None) for lang, text in texts.items())]
+    found = common_words(documents(spark, rows=rows), count).collect()
+    expected = commonest(rows, count)
+    assert len(found) == len(expected) and dict(found) == expected
+
+
+def test_no_documents_have_no_common_words(spark):
+    assert common_words(documents(spark), 16).isEmpty()
+
+
+def shuffled_rows(plan):
+    """The rows that the exchanges of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+@pytest.mark.parametrize("frequent", ["the", "kuitenkin"])
+def test_rare_words_are_not_shuffled(spark, monkeypatch, frequent):
+    stored = []
+
+    def store(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("crashlens.llm.quality_rules.materialize", store)
+    rare = list(map("".join, itertools.product("abcde", repeat=6)))
+    docs = documents(spark, [" ".join(rare), f"{frequent} of {frequent} to " * 1000])
+    found = common_words(docs, 2)
+    assert dict(found.collect()) == {"aa": [frequent, "of"]}
+    plans = [rows._jdf.queryExecution().executedPlan() for rows in (*stored, found)]
+    assert 0 < sum(map(shuffled_rows, plans)) < len(rare) / 10
+    assert ("Generate" in plan_of(found)) == (frequent == "kuitenkin")
+
+
 def test_jensen_shannon_distance(spark):
     pairs = [([1, 3], [2, 6]), ([5, 0], [0, 1]), ([2, 0], [1, 1]), ([0, 0], [1, 1]), ([1], None)]
     histograms = constant_table(spark, pairs, "p array<double>, q array<double>")
